@@ -18,7 +18,7 @@ from tallyspark.operators import maintenance as M
 from tallyspark.operators import quality as Q
 from tallyspark.operators import reports as R
 from tallyspark.operators import sessions as S
-from tallyspark.operators.facts import vote_facts
+from tallyspark.operators import facts as FA
 from tallyspark.plans import dashboard, extracts, incremental, publishing
 from tallyspark.plans.storage import run_folder
 from tallyspark.sources import legacy
@@ -60,9 +60,9 @@ def overall_kpis(spark, data_dir):
     return R.overall_kpis(t.votes, t.sessions, t.classes, t.session_logs)
 
 
-def vote_facts_job(spark, data_dir):
+def vote_facts(spark, data_dir):
     t = _t(spark, data_dir)
-    return vote_facts(t.votes, t.sessions, t.classes)
+    return FA.vote_facts(t.votes, t.sessions, t.classes)
 
 
 def closed_sessions(spark, data_dir):
