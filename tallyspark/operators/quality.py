@@ -8,6 +8,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 
 from tallyspark.functions.exprs import is_open
 from tallyspark.functions.labels import PHASES, VOTE_LABELS
@@ -62,7 +63,7 @@ def session_quality_report(sessions: DataFrame, classes: DataFrame) -> DataFrame
     )
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def normalized_name(names: pd.Series) -> pd.Series:
     """Class name stripped of Unicode white space, put in NFC form, then case-folded.
 
