@@ -1,6 +1,6 @@
 """Stored values with a fixed meaning in the poll data.
 
-The poll stores German labels. These strings are part of the data contract
+The poll stores German labels. These strings are part of the stored data
 and must match the stored values exactly (case and spaces matter).
 """
 

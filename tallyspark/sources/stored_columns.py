@@ -1,4 +1,4 @@
-"""Column names of the original application's tables, mapped to ours.
+"""Column names used by the kiosk application's own databases, mapped to ours.
 
 The application stores ``id`` in every table; we name each id after its
 table so that joins can use column lists. ``timestamp`` of the legacy
