@@ -373,3 +373,14 @@ def live_board_stream(spark, data_dir):
     board = ST.board_rows(state, classes)
     latest = read_latest(spark, f"{folder}/log", board.schema, ["school_id", "session_id"])
     return latest.where(F.col("active")).drop("active")
+
+
+# ---------------------------------------------------------------- further reports
+
+
+def session_duration_profile(spark, data_dir):
+    return R.session_duration_profile(read_table(spark, data_dir, "sessions"))
+
+
+late_vote_report = _facts_report(R.late_vote_report)
+class_monthly_trend = _facts_report(R.class_monthly_trend)

@@ -680,3 +680,62 @@ def approx_voting_classes_per_month(
             F.greatest(F.col("estimate"), F.lit(1)).cast("bigint").alias("classes_estimate"),
         )
     )
+
+
+# ---------------------------------------------------------------- further reports
+
+
+def session_duration_profile(sessions: DataFrame) -> DataFrame:
+    """Per school and phase: closed sessions with a sane length, and their median and p90 minutes.
+
+    Length is whole minutes from start to end (rounded down); sessions
+    without a start or ending before they began are left out. ``percentile``
+    is exact; it keeps one counter per distinct length, and lengths in whole
+    minutes take few distinct values.
+    """
+    minutes = F.timestamp_diff("MINUTE", F.col("started_at"), F.col("ended_at"))
+    timed = sessions.where(
+        is_closed() & F.col("started_at").isNotNull() & (F.col("ended_at") >= F.col("started_at"))
+    ).select("school_id", "phase", minutes.alias("minutes"))
+    return timed.groupBy("school_id", "phase").agg(
+        F.count(F.lit(1)).alias("sessions"),
+        F.percentile("minutes", F.lit(0.5)).alias("median_minutes"),
+        F.percentile("minutes", F.lit(0.9)).alias("p90_minutes"),
+        F.max("minutes").alias("max_minutes"),
+    )
+
+
+def late_vote_report(votes: DataFrame, sessions: DataFrame, classes: DataFrame) -> DataFrame:
+    """Per school and day: facts cast after their session had ended, and how late.
+
+    Votes meet only the ended sessions that report facts (not discarded, class
+    present), in one join on the session key.
+    """
+    ended = (
+        sessions.where(is_closed())
+        .select("school_id", "session_id", "class_id", "ended_at")
+        .join(classes.select("school_id", "class_id"), CLASS_KEY, "left_semi")
+        .drop("class_id")
+    )
+    late = (
+        votes.where(F.col("voted_at").isNotNull())
+        .join(ended, SESSION_KEY, "inner")
+        .where(F.col("voted_at") > F.col("ended_at"))
+    )
+    return late.groupBy("school_id", F.to_date("voted_at").alias("date")).agg(
+        F.count(F.lit(1)).alias("late_votes"),
+        F.count_distinct("session_id").alias("late_sessions"),
+        F.max(F.timestamp_diff("MINUTE", F.col("ended_at"), F.col("voted_at"))).alias("max_minutes_late"),
+    )
+
+
+def class_monthly_trend(votes: DataFrame, sessions: DataFrame, classes: DataFrame) -> DataFrame:
+    """Per class name and month: label counts and good and bad shares, the class view over time."""
+    return (
+        fact_counts(_timed(votes), sessions, classes, by={"month": month_start("voted_at")})
+        .groupBy("school_id", "class_name", "month")
+        .agg(*summed_counts())
+        .withColumn("total_votes", known_total())
+        .withColumn("pct_gut", share("gut_count", "total_votes"))
+        .withColumn("pct_schlecht", share("schlecht_count", "total_votes"))
+    )
