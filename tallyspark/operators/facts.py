@@ -60,6 +60,20 @@ def vote_facts(votes: DataFrame, sessions: DataFrame, classes: DataFrame) -> Dat
     )
 
 
+def per_session_counts(votes: DataFrame) -> DataFrame:
+    """Per (school_id, session_id): exact-label counts and ``all_votes`` of any label.
+
+    Every per-session count in the library comes from this one aggregate, so
+    a query that needs it twice shuffles the votes once (the exchange is
+    reused).
+    """
+    return (
+        votes.where(F.col("session_id").isNotNull())
+        .groupBy("school_id", "session_id")
+        .agg(*label_counts(), F.count(F.lit(1)).alias("all_votes"))
+    )
+
+
 def fact_counts(
     votes: DataFrame,
     sessions: DataFrame,
@@ -74,22 +88,20 @@ def fact_counts(
     ``all_votes`` (any label), any ``extra`` aggregates, then ``class_id,
     phase, session_start, class_name``. Callers re-aggregate with sums.
     """
-    by = by or {}
-    grouping = [F.col("school_id"), F.col("session_id")] + [
-        expr.alias(name) for name, expr in by.items()
-    ]
-    per_session = (
-        votes.where(F.col("session_id").isNotNull())
-        .groupBy(*grouping)
-        .agg(*label_counts(), F.count(F.lit(1)).alias("all_votes"), *(extra or []))
-    )
+    if not by and not extra:
+        per_session = per_session_counts(votes)
+    else:
+        grouping = [F.col("school_id"), F.col("session_id")] + [
+            expr.alias(name) for name, expr in (by or {}).items()
+        ]
+        per_session = (
+            votes.where(F.col("session_id").isNotNull())
+            .groupBy(*grouping)
+            .agg(*label_counts(), F.count(F.lit(1)).alias("all_votes"), *(extra or []))
+        )
     return per_session.join(fact_sessions(sessions, classes), SESSION_KEY, "inner")
 
 
 def session_vote_totals(votes: DataFrame) -> DataFrame:
     """Per (school_id, session_id): the three exact-label counts and ``total_votes`` of all rows."""
-    return (
-        votes.where(F.col("session_id").isNotNull())
-        .groupBy("school_id", "session_id")
-        .agg(*label_counts(), F.count(F.lit(1)).alias("total_votes"))
-    )
+    return per_session_counts(votes).withColumnRenamed("all_votes", "total_votes")

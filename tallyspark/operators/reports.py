@@ -442,7 +442,8 @@ def rolling_week_share(votes: DataFrame, sessions: DataFrame, classes: DataFrame
     """Per school and day with facts: shares over the seven calendar days ending that day.
 
     Each day's counts are sent to the seven days whose window contains it,
-    then summed per target day; days without facts of their own are dropped.
+    then summed per target day; a target day is kept only if one of the rows
+    it received is its own (offset 0), so the facts are read once.
     This keeps the work split by (school, day) instead of one window task per
     school.
     """
@@ -453,12 +454,19 @@ def rolling_week_share(votes: DataFrame, sessions: DataFrame, classes: DataFrame
     )
     spread = daily.select(
         "school_id",
-        F.explode(F.sequence(F.col("date"), F.date_add("date", 6))).alias("target"),
+        "date",
+        F.explode(F.sequence(F.lit(0), F.lit(6))).alias("offset"),
+        *COUNT_COLUMNS,
+    ).select(
+        "school_id",
+        F.date_add("date", F.col("offset")).alias("date"),
+        (F.col("offset") == 0).alias("own_day"),
         *COUNT_COLUMNS,
     )
-    window_counts = spread.groupBy("school_id", F.col("target").alias("date")).agg(*summed_counts())
     return (
-        window_counts.join(daily.select("school_id", "date"), ["school_id", "date"], "left_semi")
+        spread.groupBy("school_id", "date")
+        .agg(*summed_counts(), F.bool_or("own_day").alias("has_facts"))
+        .where(F.col("has_facts"))
         .withColumn("window_votes", known_total())
         .select(
             "school_id",
@@ -643,11 +651,7 @@ def approx_session_size_quantiles(sessions: DataFrame, votes: DataFrame) -> Data
     split across tasks; its default accuracy bounds the rank error at 0.01%.
     """
     closed = sessions.where(is_closed()).select("school_id", "session_id", "phase")
-    sizes = (
-        votes.join(closed.select(*SESSION_KEY), SESSION_KEY, "left_semi")
-        .groupBy(*SESSION_KEY)
-        .agg(F.count(F.lit(1)).alias("size"))
-    )
+    sizes = session_vote_totals(votes).select(*SESSION_KEY, F.col("total_votes").alias("size"))
     return (
         closed.join(sizes, SESSION_KEY, "left")
         .withColumn("size", F.coalesce("size", F.lit(0)))

@@ -140,10 +140,8 @@ def class_status(classes: DataFrame, sessions: DataFrame, votes: DataFrame) -> D
         F.col("w.session_id").alias("session_id"),
         F.col("w.phase").alias("phase"),
     )
-    winner_votes = votes.join(winners.select(*SESSION_KEY), SESSION_KEY, "left_semi").groupBy(
-        *SESSION_KEY
-    ).agg(F.count(F.lit(1)).alias("total_votes"))
-    status = winners.join(winner_votes, SESSION_KEY, "left").select(
+    counts = session_vote_totals(votes).select(*SESSION_KEY, "total_votes")
+    status = winners.join(counts, SESSION_KEY, "left").select(
         "school_id",
         "class_name",
         "phase",
@@ -186,11 +184,7 @@ def session_state() -> F.Column:
 def orphan_sessions(sessions: DataFrame, classes: DataFrame, votes: DataFrame) -> DataFrame:
     """Sessions whose class is NULL or gone, with state and number of vote rows."""
     orphans = sessions.join(classes.select(*CLASS_KEY), CLASS_KEY, "left_anti")
-    counts = (
-        votes.join(orphans.select(*SESSION_KEY), SESSION_KEY, "left_semi")
-        .groupBy(*SESSION_KEY)
-        .agg(F.count(F.lit(1)).alias("vote_rows"))
-    )
+    counts = session_vote_totals(votes).select(*SESSION_KEY, F.col("total_votes").alias("vote_rows"))
     return orphans.join(counts, SESSION_KEY, "left").select(
         "school_id",
         "session_id",
