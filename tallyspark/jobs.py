@@ -325,15 +325,16 @@ def ingest_votes_stream(spark, data_dir):
 def stream_session_tallies(spark, data_dir):
     folder = run_folder(spark, "session_tallies")
     agg = ST.session_tallies(ST.vote_stream(spark, data_dir, "votes.parquet"))
-    _drain(ST.to_changelog(agg, f"{folder}/log", f"{folder}/_checkpoint"))
-    return read_latest(spark, f"{folder}/log", agg.schema, ["school_id", "session_id"])
+    keys = ["school_id", "session_id"]
+    _drain(ST.to_changelog(agg, f"{folder}/log", f"{folder}/_checkpoint", keys=keys))
+    return read_latest(spark, f"{folder}/log", agg.schema, keys)
 
 
 def stream_school_kpis(spark, data_dir):
     t = _t(spark, data_dir)
     folder = run_folder(spark, "school_kpis")
     agg = ST.school_kpis(ST.vote_stream(spark, data_dir, "votes.parquet"), t.sessions, t.classes)
-    _drain(ST.to_changelog(agg, f"{folder}/log", f"{folder}/_checkpoint"))
+    _drain(ST.to_changelog(agg, f"{folder}/log", f"{folder}/_checkpoint", keys=["school_id"]))
     return read_latest(spark, f"{folder}/log", agg.schema, ["school_id"])
 
 
@@ -341,8 +342,9 @@ def stream_daily_counts(spark, data_dir):
     t = _t(spark, data_dir)
     folder = run_folder(spark, "daily_counts")
     agg = ST.daily_counts(ST.vote_stream(spark, data_dir, "votes.parquet"), t.sessions, t.classes)
-    _drain(ST.to_changelog(agg, f"{folder}/log", f"{folder}/_checkpoint"))
-    return read_latest(spark, f"{folder}/log", agg.schema, ["school_id", "date", "vote"])
+    keys = ["school_id", "date", "vote"]
+    _drain(ST.to_changelog(agg, f"{folder}/log", f"{folder}/_checkpoint", keys=keys))
+    return read_latest(spark, f"{folder}/log", agg.schema, keys)
 
 
 def stream_vote_facts(spark, data_dir):
@@ -356,7 +358,7 @@ def stream_vote_facts(spark, data_dir):
 def stream_open_session_count(spark, data_dir):
     folder = run_folder(spark, "open_session_count")
     state = ST.session_lifecycle(ST.event_stream(spark, data_dir, "poll_events.parquet"))
-    _drain(ST.to_changelog(state, f"{folder}/log", f"{folder}/_checkpoint"))
+    _drain(ST.to_changelog(state, f"{folder}/log", f"{folder}/_checkpoint", keys=["school_id", "session_id"]))
     latest = read_latest(spark, f"{folder}/log", state.schema, ["school_id", "session_id"])
     return ST.open_session_counts(latest)
 
@@ -367,7 +369,11 @@ def live_board_stream(spark, data_dir):
     state = ST.live_board_state(ST.event_stream(spark, data_dir, "poll_events.parquet"))
     _drain(
         ST.to_changelog(
-            state, f"{folder}/log", f"{folder}/_checkpoint", prepare=lambda b: ST.board_rows(b, classes)
+            state,
+            f"{folder}/log",
+            f"{folder}/_checkpoint",
+            prepare=lambda b: ST.board_rows(b, classes),
+            keys=["school_id", "session_id"],
         )
     )
     board = ST.board_rows(state, classes)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
 
 from tallyspark.operators.reports import daily_vote_counts
-from tallyspark.streaming.changelog import read_latest, write_batch
+from tallyspark.streaming.changelog import log_batch, read_latest
 
 DAILY_COUNTS = StructType(
     [
@@ -29,9 +29,15 @@ DAILY_KEY = ["school_id", "date", "vote"]
 
 
 def merge_daily_batch(
-    spark: SparkSession, new_votes: DataFrame, sessions: DataFrame, classes: DataFrame, store: str, batch_id: int
+    spark: SparkSession,
+    new_votes: DataFrame,
+    sessions: DataFrame,
+    classes: DataFrame,
+    store: str,
+    batch_id: int,
+    base_every: int | None = 50,
 ) -> None:
-    """Fold one batch of new votes into the stored counts."""
+    """Fold one batch of new votes into the stored counts (a full base every ``base_every`` batches)."""
     delta = daily_vote_counts(new_votes, sessions, classes)
     before = read_latest(spark, store, DAILY_COUNTS, DAILY_KEY, before_batch=batch_id)
     touched = before.join(delta.select(*DAILY_KEY), DAILY_KEY, "left_semi")
@@ -40,7 +46,7 @@ def merge_daily_batch(
         .groupBy(*DAILY_KEY)
         .agg(F.sum("vote_count").cast("bigint").alias("vote_count"))
     )
-    write_batch(merged, store, batch_id)
+    log_batch(spark, merged, store, batch_id, DAILY_KEY, base_every)
 
 
 def refresh_daily_counts(

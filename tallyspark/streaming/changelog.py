@@ -3,7 +3,14 @@
 Each batch writes only the rows whose key changed, under ``batch=<id>``;
 rewriting the same batch id replaces its folder, so a batch replayed after
 a failure leaves the same state. The current table is the latest row per
-key. :func:`compact` folds the log into one base batch so reads stay cheap.
+key.
+
+Every so often a batch is written as a *base*: the whole current table,
+plus a one-row marker under ``_bases/batch=<id>``. Readers take the latest
+base before the point they read at and only read batches from there on;
+the filter is on the partition column, so older batch folders are pruned
+from the scan and reads stay proportional to the data since the last base.
+Nothing is deleted.
 
 This is how update-mode streaming aggregates and incremental refreshes are
 stored on plain Parquet, which has no MERGE.
@@ -17,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 BATCH = "batch"
+BASES = "_bases"
 
 
 def batch_path(path: str, batch_id: int) -> str:
@@ -32,14 +40,31 @@ def _log_schema(schema: StructType) -> StructType:
     return StructType(list(schema.fields) + [StructField(BATCH, LongType(), True)])
 
 
-def read_log(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """All logged rows with their batch id; an absent log reads as empty."""
+def _read_or_none(spark: SparkSession, path: str, schema: StructType) -> DataFrame | None:
     try:
-        return spark.read.schema(_log_schema(schema)).parquet(path)
+        return spark.read.schema(schema).parquet(path)
     except AnalysisException as err:
         if "PATH_NOT_FOUND" not in str(err):
             raise
+        return None
+
+
+def read_log(
+    spark: SparkSession, path: str, schema: StructType, before_batch: int | None = None
+) -> DataFrame:
+    """Logged rows with their batch id, from the latest base on; an absent log reads as empty."""
+    log = _read_or_none(spark, path, _log_schema(schema))
+    if log is None:
         return spark.createDataFrame([], _log_schema(schema))
+    if before_batch is not None:
+        log = log.where(F.col(BATCH) < F.lit(before_batch))
+    bases = _read_or_none(spark, f"{path.rstrip('/')}/{BASES}", StructType([StructField(BATCH, LongType())]))
+    if bases is not None:
+        if before_batch is not None:
+            bases = bases.where(F.col(BATCH) < F.lit(before_batch))
+        latest_base = bases.select(F.coalesce(F.max(BATCH), F.lit(-1))).scalar()
+        log = log.where(F.col(BATCH) >= latest_base)
+    return log
 
 
 def read_latest(
@@ -50,22 +75,48 @@ def read_latest(
     before_batch: int | None = None,
 ) -> DataFrame:
     """The table as of the latest batch (or as of just before ``before_batch``)."""
-    log = read_log(spark, path, schema)
-    if before_batch is not None:
-        log = log.where(F.col(BATCH) < F.lit(before_batch))
+    log = read_log(spark, path, schema, before_batch)
     values = [f.name for f in schema.fields if f.name not in keys]
     if not values:
         return log.select(*keys).distinct()
-    latest = log.groupBy(*keys).agg(
-        F.max_by(F.struct(*values), F.col(BATCH)).alias("_row")
-    )
+    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH)).alias("_row"))
     return latest.select(*keys, *[F.col(f"_row.{v}").alias(v) for v in values]).select(
         *[f.name for f in schema.fields]
     )
 
 
-def compact(spark: SparkSession, path: str, schema: StructType, keys: list[str], into: str) -> DataFrame:
-    """Write the current table to ``into`` as a single base batch and return it."""
-    current = read_latest(spark, path, schema, keys)
-    write_batch(current, into, 0)
-    return read_latest(spark, into, schema, keys)
+def write_base(
+    spark: SparkSession,
+    changed: DataFrame,
+    path: str,
+    batch_id: int,
+    schema: StructType,
+    keys: list[str],
+) -> None:
+    """Write batch ``batch_id`` as the whole table after applying ``changed``, and mark it a base."""
+    prior = read_latest(spark, path, schema, keys, before_batch=batch_id)
+    whole = prior.join(changed.select(*keys), keys, "left_anti").unionByName(changed.select(*prior.columns))
+    write_batch(whole, path, batch_id)
+    spark.createDataFrame([(batch_id,)], StructType([StructField(BATCH, LongType())])).write.mode(
+        "overwrite"
+    ).parquet(f"{path.rstrip('/')}/{BASES}/{BATCH}={batch_id}")
+
+
+def log_batch(
+    spark: SparkSession,
+    changed: DataFrame,
+    path: str,
+    batch_id: int,
+    keys: list[str],
+    base_every: int | None = None,
+) -> None:
+    """Log one batch of changed rows, writing a base every ``base_every`` batches."""
+    if base_every and batch_id > 0 and batch_id % base_every == 0:
+        write_base(spark, changed, path, batch_id, changed.schema, keys)
+    else:
+        write_batch(changed, path, batch_id)
+
+
+def compact(spark: SparkSession, path: str, schema: StructType, keys: list[str], batch_id: int) -> None:
+    """Write the current table as a base at ``batch_id`` (above every logged batch)."""
+    write_base(spark, spark.createDataFrame([], schema), path, batch_id, schema, keys)

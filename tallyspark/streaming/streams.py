@@ -18,7 +18,7 @@ from tallyspark.functions.exprs import known_total, label_counts
 from tallyspark.functions.labels import COUNT_COLUMNS, UNKNOWN_CLASS, VOTE_LABELS
 from tallyspark.operators.facts import CLASS_KEY, SESSION_KEY, fact_sessions, vote_facts
 from tallyspark.sources.schemas import POLL_EVENTS, VOTES
-from tallyspark.streaming.changelog import write_batch
+from tallyspark.streaming.changelog import log_batch, write_batch
 
 # How often the live board refreshes by default: the kiosk screens re-read every 10 seconds.
 LIVE_REFRESH = "10 seconds"
@@ -53,16 +53,28 @@ def _trigger(writer, trigger: dict | None):
 
 
 def to_changelog(
-    df: DataFrame, path: str, checkpoint: str, trigger: dict | None = None, prepare=None
+    df: DataFrame,
+    path: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+    prepare=None,
+    keys: list[str] | None = None,
+    base_every: int | None = 50,
 ) -> StreamingQuery:
     """Run an aggregating stream in update mode, logging each batch's changed rows.
 
     ``prepare`` may reshape a micro-batch (for example join a dimension
-    table) before it is written.
+    table) before it is written. With ``keys`` given, every ``base_every``-th
+    batch is written as a base (see :mod:`tallyspark.streaming.changelog`),
+    so readers never scan more than that many batches.
     """
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write_batch(prepare(batch) if prepare else batch, path, batch_id)
+        rows = prepare(batch) if prepare else batch
+        if keys:
+            log_batch(batch.sparkSession, rows, path, batch_id, keys, base_every)
+        else:
+            write_batch(rows, path, batch_id)
 
     writer = (
         df.writeStream.outputMode("update")

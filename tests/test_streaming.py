@@ -171,3 +171,23 @@ def test_replayed_batch_does_not_add_twice(spark, tiny_dir, scratch):
     incremental.merge_daily_batch(spark, rest, t.sessions, t.classes, store, 1)  # replay after a failure
     got = sorted(map(tuple, incremental.stored_daily_counts(spark, store).collect()))
     assert got == sorted(map(tuple, R.daily_vote_counts(t.votes, t.sessions, t.classes).collect()))
+
+
+def test_bases_bound_what_readers_scan(spark, tiny_dir, scratch):
+    """Batches logged with a base every two batches read the same as a plain log."""
+    from tallyspark.streaming import changelog
+
+    t = load_tables(spark, tiny_dir)
+    parts = [t.votes.where(F.pmod(F.col("vote_id"), F.lit(5)) == i) for i in range(5)]
+    plain, based = f"{scratch}/plain", f"{scratch}/based"
+    for i, part in enumerate(parts):
+        incremental.merge_daily_batch(spark, part, t.sessions, t.classes, plain, i, base_every=None)
+        incremental.merge_daily_batch(spark, part, t.sessions, t.classes, based, i, base_every=2)
+    a = sorted(map(tuple, incremental.stored_daily_counts(spark, plain).collect()))
+    b = sorted(map(tuple, incremental.stored_daily_counts(spark, based).collect()))
+    want = sorted(map(tuple, R.daily_vote_counts(t.votes, t.sessions, t.classes).collect()))
+    assert a == b == want
+    scanned = changelog.read_log(spark, based, incremental.DAILY_COUNTS).select("batch").distinct().collect()
+    assert sorted(r.batch for r in scanned) == [4]
+    changelog.compact(spark, based, incremental.DAILY_COUNTS, incremental.DAILY_KEY, 5)
+    assert sorted(map(tuple, incremental.stored_daily_counts(spark, based).collect())) == want
