@@ -117,27 +117,36 @@ def overall_kpis(
     )
 
 
+def label_shares(counts: DataFrame, keys: list[str]) -> DataFrame:
+    """Each label's share of the three-label sum, for any frame with the three count columns.
+
+    Three rows (``vote``, ``vote_count``, ``share``) per input row whose sum is
+    above 0; a label with count 0 still has its row.
+    """
+    total = known_total()
+    return (
+        counts.where(total > 0)
+        .select(
+            *keys,
+            total.alias("_total"),
+            F.inline(
+                F.array(
+                    *[
+                        F.struct(F.lit(lbl).alias("vote"), F.col(c).alias("vote_count"))
+                        for lbl, c in zip((GUT, MITTEL, SCHLECHT), COUNT_COLUMNS)
+                    ]
+                )
+            ),
+        )
+        .select(*keys, "vote", "vote_count", share("vote_count", "_total").alias("share"))
+    )
+
+
 def vote_shares(
     votes: DataFrame, sessions: DataFrame, classes: DataFrame, session_logs: DataFrame
 ) -> DataFrame:
     """Each label's share of the three-label total per school; no rows for a zero total."""
-    counts = school_label_counts(votes, sessions, classes, session_logs).where(
-        F.col("total_votes") > 0
-    )
-    return counts.select(
-        "school_id",
-        "total_votes",
-        F.inline(
-            F.array(
-                *[
-                    F.struct(F.lit(lbl).alias("vote"), F.col(c).alias("vote_count"))
-                    for lbl, c in zip((GUT, MITTEL, SCHLECHT), COUNT_COLUMNS)
-                ]
-            )
-        ),
-    ).select(
-        "school_id", "vote", "vote_count", share("vote_count", "total_votes").alias("share")
-    )
+    return label_shares(school_label_counts(votes, sessions, classes, session_logs), ["school_id"])
 
 
 def school_ranking(
@@ -263,9 +272,7 @@ def daily_vote_counts(
     end_date: date | None = None,
 ) -> DataFrame:
     """Facts per day and stored label; the range applies only when both ends are given."""
-    timed = _timed(votes)
-    if start_date is not None and end_date is not None:
-        timed = timed.where(_in_date_range(start_date, end_date))
+    timed = filter_dates(_timed(votes), start_date, end_date)
     return (
         fact_counts(timed, sessions, classes, by={"date": F.to_date("voted_at"), "vote": F.col("vote")})
         .groupBy("school_id", "date", "vote")
@@ -572,6 +579,27 @@ def filter_options(votes: DataFrame, sessions: DataFrame, classes: DataFrame) ->
     )
 
 
+def filter_dates(facts: DataFrame, start_date: date | None, end_date: date | None) -> DataFrame:
+    """Facts whose vote date is within [start, end], both ends included.
+
+    Unless both ends are given nothing is filtered. The bound is written on
+    ``voted_at`` itself so that it reaches the Parquet scan.
+    """
+    if start_date is None or end_date is None:
+        return facts
+    return facts.where(_in_date_range(start_date, end_date))
+
+
+def filter_selection(
+    facts: DataFrame, class_names: list[str] | None = None, phases: list[str] | None = None
+) -> DataFrame:
+    """Facts of the selected class names and phases, compared exactly.
+
+    ``None`` selects every non-null value; an empty list selects nothing.
+    """
+    return facts.where(_selected("class_name", class_names) & _selected("phase", phases))
+
+
 def vote_date_filter(
     votes: DataFrame,
     sessions: DataFrame,
@@ -580,11 +608,8 @@ def vote_date_filter(
     end_date: date | None = None,
 ) -> DataFrame:
     """Facts whose vote date is within [start, end]; everything when a bound is missing."""
-    if start_date is not None and end_date is not None:
-        votes = votes.where(_in_date_range(start_date, end_date))
-    return vote_facts(votes, sessions, classes).select(
-        "school_id", "vote_id", "vote", "voted_at", "date"
-    )
+    facts = vote_facts(filter_dates(votes, start_date, end_date), sessions, classes)
+    return facts.select("school_id", "vote_id", "vote", "voted_at", "date")
 
 
 def class_phase_selection(
@@ -595,10 +620,8 @@ def class_phase_selection(
     phases: list[str] | None = None,
 ) -> DataFrame:
     """Facts of the selected class names and phases, by exact comparison."""
-    return (
-        vote_facts(votes, sessions, classes)
-        .where(_selected("class_name", class_names) & _selected("phase", phases))
-        .select("school_id", "vote_id", "class_name", "phase", "vote")
+    return filter_selection(vote_facts(votes, sessions, classes), class_names, phases).select(
+        "school_id", "vote_id", "class_name", "phase", "vote"
     )
 
 

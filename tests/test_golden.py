@@ -160,3 +160,19 @@ def test_vote_shares_and_rounding(t):
     got = rows(R.vote_shares(t.votes, t.sessions, t.classes, t.session_logs), "school_id", "vote", "vote_count", "share")
     assert ("a", "Gut", 5, 31.2) in got and ("a", "Mittel", 6, 37.5) in got
     assert not [r for r in got if r[0] == "c"]
+
+
+def test_label_shares_on_any_counts_frame(spark):
+    counts = spark.createDataFrame([("x", 5, 6, 5), ("y", 0, 0, 0), ("z", 0, 2, 0)],
+                                   "k string, gut_count bigint, mittel_count bigint, schlecht_count bigint")
+    got = rows(R.label_shares(counts, ["k"]), "k", "vote", "vote_count", "share")
+    assert got == sorted([("x", "Gut", 5, 31.2), ("x", "Mittel", 6, 37.5), ("x", "Schlecht", 5, 31.2),
+                          ("z", "Gut", 0, 0.0), ("z", "Mittel", 2, 100.0), ("z", "Schlecht", 0, 0.0)])
+
+
+def test_filters_on_facts(t):
+    facts = FA.vote_facts(t.votes, t.sessions, t.classes)
+    assert R.filter_dates(facts, date(2024, 3, 5), None).count() == facts.count()
+    assert rows(R.filter_dates(facts, date(2024, 3, 5), date(2024, 3, 6)), "vote_id") == [(7,), (8,)]
+    assert R.filter_selection(facts, [], None).count() == 0
+    assert rows(R.filter_selection(facts, ["10b"], [ARR]), "vote_id") == [(7,)]
