@@ -191,3 +191,21 @@ def test_bases_bound_what_readers_scan(spark, tiny_dir, scratch):
     assert sorted(r.batch for r in scanned) == [4]
     changelog.compact(spark, based, incremental.DAILY_COUNTS, incremental.DAILY_KEY, 5)
     assert sorted(map(tuple, incremental.stored_daily_counts(spark, based).collect())) == want
+
+
+def test_live_board_runs_on_a_processing_time_trigger(spark, tiny_dir, scratch):
+    events = read_table(spark, tiny_dir, "poll_events")
+    classes = read_table(spark, tiny_dir, "classes")
+    landing = f"{scratch}/landing"
+    events.write.parquet(landing)
+    state = ST.live_board_state(ST.file_stream(spark, landing, schemas.POLL_EVENTS))
+    query = ST.to_changelog(
+        state, f"{scratch}/board", f"{scratch}/ckpt", trigger={"processingTime": "1 second"},
+        prepare=lambda b: ST.board_rows(b, classes), keys=["school_id", "session_id"],
+    )
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    board = read_latest(spark, f"{scratch}/board", ST.board_rows(state, classes).schema, ["school_id", "session_id"])
+    assert diff(board.where("active").drop("active"), tiny_dir, SQL["live_board_stream"]) is None
