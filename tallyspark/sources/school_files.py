@@ -12,6 +12,7 @@ from __future__ import annotations
 import re
 import sqlite3
 from collections.abc import Iterator
+from datetime import datetime
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -63,8 +64,13 @@ def _decode(table: str):
     return decode, schema
 
 
-def read_school_files(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """One table from every ``stimmung_<school>.db`` file under ``folder``, in the declared schema."""
+def read_school_files(
+    spark: SparkSession, folder: str, table: str, now: datetime | None = None
+) -> DataFrame:
+    """One table from every ``stimmung_<school>.db`` file under ``folder``, in the declared schema.
+
+    ``now`` fills time columns a file's table lacks (see ``to_declared``).
+    """
     files = (
         spark.read.format("binaryFile")
         .option("pathGlobFilter", FILE_PATTERN)
@@ -75,9 +81,9 @@ def read_school_files(spark: SparkSession, folder: str, table: str) -> DataFrame
     decode, schema = _decode(table)
     spark_schema = ", ".join(f"{f.name} string" for f in schema)
     raw = files.mapInArrow(decode, spark_schema)
-    return to_declared(raw, table).where(F.col("school_id").isNotNull())
+    return to_declared(raw, table, now).where(F.col("school_id").isNotNull())
 
 
-def load_school_files(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+def load_school_files(spark: SparkSession, folder: str, now: datetime | None = None) -> dict[str, DataFrame]:
     """The four core tables consolidated from all per-school files."""
-    return {t: read_school_files(spark, folder, t) for t in STORED_COLUMNS}
+    return {t: read_school_files(spark, folder, t, now) for t in STORED_COLUMNS}

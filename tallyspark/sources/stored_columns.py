@@ -7,6 +7,8 @@ table becomes ``logged_at``.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,19 +23,34 @@ RENAMED = {
 }
 
 
-def to_declared(df: DataFrame, table: str) -> DataFrame:
+# Columns the stored tables fill themselves when a row leaves them out:
+# creation and event times default to the time of writing, the discard flag
+# to false and legacy counts to 0.
+NOW_DEFAULTS = {"created_at", "started_at", "voted_at", "logged_at"}
+VALUE_DEFAULTS = {"is_discarded": False, "gut_count": 0, "mittel_count": 0, "schlecht_count": 0}
+
+
+def to_declared(df: DataFrame, table: str, now: datetime | None = None) -> DataFrame:
     """Rename stored columns and cast them to the declared schema.
 
     Casts use ``try_cast``, so unparseable values become NULL instead of
-    failing the load; a column the source lacks reads as NULL. The discard
-    flag is stored as an integer: any non-zero value is true.
+    failing the load. A column the source lacks gets the stored table's
+    default (``now`` for times, when given; false for the discard flag; 0
+    for counts) or NULL. The discard flag is stored as an integer: any
+    non-zero value is true.
     """
     renamed = RENAMED.get(table, {})
     cols = []
     for field in TABLES[table].fields:
         source = renamed.get(field.name, field.name)
         if source not in df.columns:
-            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
+            if field.name in NOW_DEFAULTS and now is not None:
+                default = F.lit(now.isoformat(sep=" ")).cast(field.dataType)
+            elif field.name in VALUE_DEFAULTS:
+                default = F.lit(VALUE_DEFAULTS[field.name]).cast(field.dataType)
+            else:
+                default = F.lit(None).cast(field.dataType)
+            cols.append(default.alias(field.name))
         elif field.name == "is_discarded":
             flag = F.col(source).cast("string")
             cols.append(

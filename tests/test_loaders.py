@@ -39,3 +39,13 @@ def test_votes_take_the_tenant_of_their_session(spark):
                                   schemas.VOTES)
     got = sorted((r.vote_id, r.school_id) for r in tenant_votes(votes, sessions).collect())
     assert got == [(10, "a"), (11, "b"), (12, None)]
+
+
+def test_absent_columns_get_stored_defaults(spark):
+    raw = spark.createDataFrame([("a", "7", "2", "Ankunft in der Schule")],
+                                "school_id string, id string, class_id string, phase string")
+    now = ts("2024-03-08 09:00:00")
+    row = to_declared(raw, "sessions", now).first()
+    assert row.started_at == now and row.ended_at is None and row.is_discarded is False
+    logs = spark.createDataFrame([("a", "1", "Nach Hause gehen")], "school_id string, id string, phase string")
+    assert tuple(to_declared(logs, "session_logs").first())[-3:] == (0, 0, 0)
