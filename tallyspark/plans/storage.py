@@ -33,8 +33,12 @@ def run_folder(spark: SparkSession, job: str) -> str:
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Write a table to ``path``; a retried write replaces its own partial output."""
-    writer = df.write.mode("overwrite")
+    """Write a table to a new ``path``; an existing folder is never replaced.
+
+    Spark's commit protocol discards the output of failed task attempts, so
+    a lost executor leaves no partial files behind.
+    """
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
