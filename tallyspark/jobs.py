@@ -390,3 +390,9 @@ def session_duration_profile(spark, data_dir):
 
 late_vote_report = _facts_report(R.late_vote_report)
 class_monthly_trend = _facts_report(R.class_monthly_trend)
+phase_gap_by_class = _facts_report(R.phase_gap_by_class)
+
+
+def class_participation_trend(spark, data_dir):
+    t = _t(spark, data_dir)
+    return R.class_participation_trend(t.sessions, t.classes, t.votes)

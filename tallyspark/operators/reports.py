@@ -23,7 +23,7 @@ from tallyspark.functions.exprs import (
     share_or_zero,
     summed_counts,
 )
-from tallyspark.functions.labels import COUNT_COLUMNS, GUT, MITTEL, SCHLECHT
+from tallyspark.functions.labels import ARRIVAL, COUNT_COLUMNS, GOING_HOME, GUT, MITTEL, SCHLECHT
 from tallyspark.operators.facts import (
     CLASS_KEY,
     SESSION_KEY,
@@ -766,3 +766,60 @@ def class_monthly_trend(votes: DataFrame, sessions: DataFrame, classes: DataFram
         .withColumn("pct_gut", share("gut_count", "total_votes"))
         .withColumn("pct_schlecht", share("schlecht_count", "total_votes"))
     )
+
+
+def school_year_start(ts: str | Column) -> Column:
+    """First day of the school year (starting 1 August) that a timestamp falls in."""
+    c = F.col(ts) if isinstance(ts, str) else ts
+    year = F.year(c) - F.when(F.month(c) < 8, 1).otherwise(0)
+    return F.make_date(year, F.lit(8), F.lit(1))
+
+
+def phase_gap_by_class(votes: DataFrame, sessions: DataFrame, classes: DataFrame) -> DataFrame:
+    """Per class name: bad share on arrival, bad share going home, and the difference.
+
+    A positive ``gap`` means the class leaves school in a worse mood than it
+    arrived. Only the two standard phases count; a share is NULL without
+    votes in that phase, and so is the gap.
+    """
+    per_phase = (
+        fact_counts(votes, sessions, classes)
+        .where(F.col("phase").isin(ARRIVAL, GOING_HOME))
+        .groupBy("school_id", "class_name")
+        .agg(
+            *[
+                F.coalesce(F.sum(F.when(F.col("phase") == p, F.col(c))), F.lit(0)).cast("bigint").alias(f"{tag}_{c}")
+                for p, tag in ((ARRIVAL, "arrival"), (GOING_HOME, "home"))
+                for c in COUNT_COLUMNS
+            ]
+        )
+    )
+    arrival_total = sum((F.col(f"arrival_{c}") for c in COUNT_COLUMNS), F.lit(0))
+    home_total = sum((F.col(f"home_{c}") for c in COUNT_COLUMNS), F.lit(0))
+    return per_phase.select(
+        "school_id",
+        "class_name",
+        arrival_total.alias("arrival_votes"),
+        home_total.alias("home_votes"),
+        share("arrival_schlecht_count", arrival_total).alias("arrival_pct_schlecht"),
+        share("home_schlecht_count", home_total).alias("home_pct_schlecht"),
+    ).withColumn("gap", F.round(F.col("home_pct_schlecht") - F.col("arrival_pct_schlecht"), 1))
+
+
+def class_participation_trend(sessions: DataFrame, classes: DataFrame, votes: DataFrame) -> DataFrame:
+    """Per class name and school year: closed sessions, their vote rows and votes per session."""
+    closed = (
+        sessions.where(is_closed() & F.col("started_at").isNotNull())
+        .select("school_id", "session_id", "class_id", school_year_start("started_at").alias("school_year"))
+        .join(classes.select("school_id", "class_id", "class_name"), CLASS_KEY)
+    )
+    counts = session_vote_totals(votes).select(*SESSION_KEY, "total_votes")
+    return (
+        closed.join(counts, SESSION_KEY, "left")
+        .groupBy("school_id", "class_name", "school_year")
+        .agg(
+            F.count(F.lit(1)).alias("closed_sessions"),
+            F.coalesce(F.sum("total_votes"), F.lit(0)).cast("bigint").alias("vote_rows"),
+        )
+        .withColumn("avg_votes", F.col("vote_rows").cast("double") / F.col("closed_sessions"))
+    )
