@@ -1,8 +1,10 @@
 """Nightly dashboard refresh: every school's figures in one run, written as tables.
 
-The facts are counted once per (school, session, day, label), written to
-the run folder (which also cuts the lineage), and every count table is
-derived from that copy. KPIs are read back from what was written.
+Votes, the largest table, are read once: they are counted per (school,
+session, day, label), written to the run folder (which also cuts the
+lineage), and every output is derived from that much smaller copy. Joined
+to the fact sessions it gives the report counts; summed per session it
+gives the closed-session history. KPIs are read back from what was written.
 """
 
 from __future__ import annotations
@@ -12,9 +14,8 @@ from pyspark.sql import functions as F
 
 from tallyspark.functions.exprs import is_closed, known_total, share_or_zero, summed_counts
 from tallyspark.functions.labels import COUNT_COLUMNS, VOTE_LABELS
-from tallyspark.operators.facts import fact_counts
+from tallyspark.operators.facts import CLASS_KEY, SESSION_KEY, fact_sessions
 from tallyspark.operators.reports import legacy_school_counts, legacy_summary
-from tallyspark.operators.sessions import closed_sessions
 from tallyspark.plans.storage import cut_lineage, write_table
 from tallyspark.sources.tables import PollTables
 
@@ -57,13 +58,15 @@ def dashboard_refresh(spark: SparkSession, tables: PollTables, out_dir: str) ->
 
     Returns the KPI table as written.
     """
-    counts = fact_counts(
-        tables.votes,
-        tables.sessions,
-        tables.classes,
-        by={"date": F.to_date("voted_at"), "vote": F.col("vote")},
+    by_day_label = (
+        tables.votes.where(F.col("session_id").isNotNull())
+        .groupBy("school_id", "session_id", F.to_date("voted_at").alias("date"), "vote")
+        .agg(F.count(F.lit(1)).alias("all_votes"))
+    )
+    by_day_label = cut_lineage(spark, by_day_label, f"{out_dir}/_votes_by_day_label")
+    counts = by_day_label.join(
+        fact_sessions(tables.sessions, tables.classes), SESSION_KEY, "inner"
     ).select("school_id", "session_id", "date", "vote", "all_votes", "phase", "class_name")
-    counts = cut_lineage(spark, counts, f"{out_dir}/_fact_counts")
 
     def count_table(*keys: str, where=None) -> DataFrame:
         src = counts.where(where) if where is not None else counts
@@ -72,10 +75,34 @@ def dashboard_refresh(spark: SparkSession, tables: PollTables, out_dir: str) ->
     write_table(count_table("date", "vote", where=F.col("date").isNotNull()), f"{out_dir}/daily_counts")
     write_table(count_table("phase", "vote"), f"{out_dir}/phase_counts")
     write_table(count_table("class_name", "vote"), f"{out_dir}/class_counts")
-    write_table(
-        closed_sessions(tables.sessions, tables.classes, tables.votes), f"{out_dir}/session_history"
-    )
+    write_table(session_history(by_day_label, tables.sessions, tables.classes), f"{out_dir}/session_history")
     write_table(legacy_summary(tables.session_logs), f"{out_dir}/legacy_summary")
     kpis = kpis_from_counts(counts, tables.sessions, tables.session_logs)
     write_table(kpis, f"{out_dir}/kpis")
     return spark.read.schema(kpis.schema).parquet(f"{out_dir}/kpis")
+
+
+def session_history(by_day_label: DataFrame, sessions: DataFrame, classes: DataFrame) -> DataFrame:
+    """Closed sessions with class name and counts, from per-(session, day, label) vote counts."""
+    per_session = by_day_label.groupBy(*SESSION_KEY).agg(
+        *_label_sums(by_day_label), F.sum("all_votes").cast("bigint").alias("total_votes")
+    )
+    closed = sessions.where(is_closed()).select(
+        "school_id", "session_id", "class_id", "phase", "started_at", "ended_at"
+    )
+    return (
+        closed.join(classes.select("school_id", "class_id", "class_name"), CLASS_KEY, "left")
+        .join(per_session, SESSION_KEY, "left")
+        .fillna(0, subset=[*COUNT_COLUMNS, "total_votes"])
+        .select(
+            "school_id",
+            "session_id",
+            "phase",
+            "started_at",
+            "ended_at",
+            F.to_date("started_at").alias("date"),
+            "class_name",
+            *COUNT_COLUMNS,
+            "total_votes",
+        )
+    )

@@ -115,3 +115,23 @@ def test_school_extracts_round_trip(spark, scratch):
     fewer = PollTables(t.classes, t.sessions, t.votes.where("vote_id <> 1"), t.session_logs)
     extracts.write_school_extracts(fewer, out)
     assert extracts.read_school_extract(spark, out, "0017").count() == 8
+
+
+def test_dashboard_refresh_tables_equal_their_reports(spark, small_dir, scratch):
+    from tallyspark.operators import reports as R
+    from tallyspark.operators import sessions as S
+    from tallyspark.plans import dashboard
+    from tallyspark.sources.tables import load_tables
+
+    t = load_tables(spark, small_dir)
+    out = f"{scratch}/dash"
+    kpis = dashboard.dashboard_refresh(spark, t, out)
+
+    def same(written, report):
+        assert sorted(map(tuple, written.collect())) == sorted(map(tuple, report.select(*written.columns).collect()))
+
+    same(kpis, R.overall_kpis(t.votes, t.sessions, t.classes, t.session_logs))
+    same(spark.read.parquet(f"{out}/session_history"), S.closed_sessions(t.sessions, t.classes, t.votes))
+    same(spark.read.parquet(f"{out}/daily_counts"), R.daily_vote_counts(t.votes, t.sessions, t.classes))
+    same(spark.read.parquet(f"{out}/class_counts"), R.class_vote_counts(t.votes, t.sessions, t.classes))
+    same(spark.read.parquet(f"{out}/legacy_summary"), R.legacy_summary(t.session_logs))
