@@ -396,3 +396,8 @@ phase_gap_by_class = _facts_report(R.phase_gap_by_class)
 def class_participation_trend(spark, data_dir):
     t = _t(spark, data_dir)
     return R.class_participation_trend(t.sessions, t.classes, t.votes)
+
+
+def session_first_vote_delay(spark, data_dir):
+    t = _t(spark, data_dir)
+    return R.session_first_vote_delay(t.sessions, t.votes)

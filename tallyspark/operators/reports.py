@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tallyspark.functions.exprs import (
     is_closed,
+    not_discarded,
     known_total,
     month_start,
     share,
@@ -823,3 +824,37 @@ def class_participation_trend(sessions: DataFrame, classes: DataFrame, votes: Da
         )
         .withColumn("avg_votes", F.col("vote_rows").cast("double") / F.col("closed_sessions"))
     )
+
+
+def session_first_vote_delay(sessions: DataFrame, votes: DataFrame) -> DataFrame:
+    """Per school and phase: how long after opening a session its first vote comes.
+
+    Sessions that are not discarded, have a start and at least one timed
+    vote count. Delay is whole seconds from ``started_at`` to the earliest
+    ``voted_at``; a first vote stamped before the start is counted in
+    ``before_start`` and left out of the percentiles (exact ``percentile``,
+    one counter per distinct delay).
+    """
+    first = (
+        votes.where(F.col("session_id").isNotNull() & F.col("voted_at").isNotNull())
+        .groupBy(*SESSION_KEY)
+        .agg(F.min("voted_at").alias("first_vote"))
+    )
+    delays = (
+        sessions.where(not_discarded() & F.col("started_at").isNotNull())
+        .select("school_id", "session_id", "phase", "started_at")
+        .join(first, SESSION_KEY, "inner")
+        .select(
+            "school_id",
+            "phase",
+            (F.col("first_vote") < F.col("started_at")).alias("early"),
+            F.timestamp_diff("SECOND", F.col("started_at"), F.col("first_vote")).alias("delay"),
+        )
+    )
+    in_order = F.when(~F.col("early"), F.col("delay"))
+    return delays.groupBy("school_id", "phase").agg(
+        F.count_if(~F.col("early")).alias("sessions"),
+        F.count_if(F.col("early")).alias("before_start"),
+        F.percentile(in_order, F.lit(0.5)).alias("median_seconds"),
+        F.percentile(in_order, F.lit(0.9)).alias("p90_seconds"),
+    )
