@@ -39,8 +39,7 @@ def merge_daily_batch(
 ) -> None:
     """Fold one batch of new votes into the stored counts (a full base every ``base_every`` batches)."""
     delta = daily_vote_counts(new_votes, sessions, classes)
-    before = read_latest(spark, store, DAILY_COUNTS, DAILY_KEY, before_batch=batch_id)
-    touched = before.join(delta.select(*DAILY_KEY), DAILY_KEY, "left_semi")
+    touched = read_latest(spark, store, DAILY_COUNTS, DAILY_KEY, before_batch=batch_id, only_keys=delta)
     merged = (
         touched.unionByName(delta)
         .groupBy(*DAILY_KEY)

@@ -73,9 +73,17 @@ def read_latest(
     schema: StructType,
     keys: list[str],
     before_batch: int | None = None,
+    only_keys: DataFrame | None = None,
 ) -> DataFrame:
-    """The table as of the latest batch (or as of just before ``before_batch``)."""
+    """The table as of the latest batch (or as of just before ``before_batch``).
+
+    With ``only_keys``, only those keys are looked up: the log is semi-joined
+    with them before the latest row per key is taken, so a batch that touches
+    few keys shuffles only their rows.
+    """
     log = read_log(spark, path, schema, before_batch)
+    if only_keys is not None:
+        log = log.join(only_keys.select(*keys).distinct(), keys, "left_semi")
     values = [f.name for f in schema.fields if f.name not in keys]
     if not values:
         return log.select(*keys).distinct()
