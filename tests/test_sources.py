@@ -60,22 +60,64 @@ def sheet(spark, rows):
 
 
 def test_import_keeps_every_row_and_assigns_new_ids(spark, scratch):
-    logs = spark.createDataFrame([("a", 41, None, None, 1, 1, 1)], schemas.SESSION_LOGS)
+    logs_table = f"{scratch}/session_logs"
+    spark.createDataFrame([("a", 41, None, None, 1, 1, 1)], schemas.SESSION_LOGS).write.parquet(logs_table)
+    before = set(p.name for p in __import__("pathlib").Path(logs_table).iterdir())
     rows = [("a", "Nach Hause gehen", 1, None, -2, "2022-03-14", "5a", "note")] * 2 + [
         ("b", None, 0, 0, 0, "n/a", None, None)]
-    new = publishing.import_legacy_sheet(spark, sheet(spark, rows), logs, scratch).collect()
+    new = publishing.import_legacy_sheet(spark, sheet(spark, rows), logs_table, f"{scratch}/staging").collect()
     ids = [r.log_id for r in new]
     assert len(ids) == 3 == len(set(ids)) and min(ids) > 41
     assert sorted((r.school_id, r.schlecht_count, r.logged_at is None) for r in new) == [
         ("a", -2, False), ("a", -2, False), ("b", 0, True)]
-    assert spark.read.parquet(f"{scratch}/session_logs").count() == 4
+    assert spark.read.parquet(logs_table).count() == 4
+    assert before <= set(p.name for p in __import__("pathlib").Path(logs_table).iterdir())
 
 
 def test_import_fails_on_missing_column(spark, scratch):
     bad = sheet(spark, [("a", "x", 1, 1, 1, "2022-03-14", None, None)]).drop("timestamp")
-    logs = spark.createDataFrame([], schemas.SESSION_LOGS)
+    logs_table = f"{scratch}/session_logs"
+    spark.createDataFrame([], schemas.SESSION_LOGS).write.parquet(logs_table)
     with pytest.raises(ValueError, match="timestamp"):
-        publishing.import_legacy_sheet(spark, bad, logs, scratch)
+        publishing.import_legacy_sheet(spark, bad, logs_table, f"{scratch}/staging")
+    assert spark.read.parquet(logs_table).count() == 0
+
+
+def test_live_merge_appends_in_place_and_reruns_add_nothing(spark, scratch):
+    from golden import ARR, golden_tables
+
+    t = golden_tables(spark)
+    votes_table = f"{scratch}/votes"
+    t.votes.write.parquet(votes_table)
+    # Events made up for the test: one new session with three taps, one discarded session.
+    events = spark.createDataFrame([
+        ("a", 50, "open", 1, ARR, None, ts("2024-03-09 07:58:00")),
+        ("a", 50, "vote", None, None, "Gut", ts("2024-03-09 08:00:00")),
+        ("a", 50, "vote", None, None, "Gut", ts("2024-03-09 08:00:00")),
+        ("a", 50, "vote", None, None, "Mittel", ts("2024-03-09 08:01:00")),
+        ("a", 51, "open", 3, ARR, None, ts("2024-03-09 09:00:00")),
+        ("a", 51, "vote", None, None, "Gut", ts("2024-03-09 09:01:00")),
+        ("a", 51, "discard", None, None, None, ts("2024-03-09 09:05:00")),
+    ], schemas.POLL_EVENTS)
+    made, path = publishing.publish_live_merge(spark, events, t.sessions, votes_table, f"{scratch}/run1")
+    assert path == votes_table and sorted(r.session_id for r in made.collect()) == [50, 51]
+    assert spark.read.parquet(votes_table).count() == 12 + 3
+    sessions1 = spark.read.schema(schemas.SESSIONS).parquet(f"{scratch}/run1/sessions")
+    made2, path2 = publishing.publish_live_merge(spark, events, sessions1, votes_table, f"{scratch}/run2")
+    assert path2 == votes_table and spark.read.parquet(votes_table).count() == 15
+
+
+def test_append_votes_in_place(spark, scratch):
+    from golden import golden_tables
+
+    votes_table = f"{scratch}/votes"
+    golden_tables(spark).votes.write.parquet(votes_table)
+    incoming = spark.createDataFrame([("a", 3, "Gut", ts("2024-03-09 08:00:00"))] * 2,
+                                     "school_id string, session_id bigint, vote string, voted_at timestamp_ntz")
+    new = publishing.append_vote_rows(spark, votes_table, incoming, f"{scratch}/staging").collect()
+    stored = spark.read.parquet(votes_table)
+    assert len(new) == 2 and stored.count() == 14
+    assert stored.select("school_id", "vote_id").distinct().count() == 14
 
 
 def test_validate_sheet_flags(spark, scratch):
