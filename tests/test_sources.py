@@ -60,6 +60,7 @@ def sheet(spark, rows):
 
 
 def test_import_keeps_every_row_and_assigns_new_ids(spark, scratch):
+    # Sheet rows made up for the test, including a negative count and an unreadable time.
     logs_table = f"{scratch}/session_logs"
     spark.createDataFrame([("a", 41, None, None, 1, 1, 1)], schemas.SESSION_LOGS).write.parquet(logs_table)
     before = set(p.name for p in __import__("pathlib").Path(logs_table).iterdir())
@@ -121,6 +122,7 @@ def test_append_votes_in_place(spark, scratch):
 
 
 def test_validate_sheet_flags(spark, scratch):
+    # Sheet rows made up for the test.
     rows = [
         ("a", "Nach Hause gehen", 1, 2, 3, "2022-03-14 07:55:00", None, None),  # clean
         ("a", "Nach Hause gehen", 1, 2, 3, "2022-03-14 07:55:00", None, None),
