@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tallyspark.sources.stored_columns import to_declared
 
 
-def read_shared_table(
+def read_shared_db(
     spark: SparkSession,
     url: str,
     table: str,
@@ -65,7 +65,7 @@ def load_shared_database(
 ) -> dict[str, DataFrame]:
     """The four tables with declared types; votes get their session's tenant."""
     tables = {
-        name: read_shared_table(spark, url, name, properties, id_bounds[name], partitions)
+        name: read_shared_db(spark, url, name, properties, id_bounds[name], partitions)
         for name in ("classes", "sessions", "votes", "session_logs")
     }
     tables["votes"] = tenant_votes(tables["votes"], tables["sessions"])
