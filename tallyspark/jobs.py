@@ -262,33 +262,38 @@ def replay_request_log(spark, data_dir):
     return publishing.publish_outcome(spark, out, "sessions", run_folder(spark, "replay_request_log"))
 
 
-def _writable(spark, data_dir: str, name: str, folder: str) -> str:
-    """A writable copy of a stored table, for jobs that append to it in place."""
-    return publishing.stage_copy(spark, read_table(spark, data_dir, name), f"{folder}/{name}", name)
-
-
 def append_votes(spark, data_dir):
+    """Vote events appended as new votes; the stored files are read-only here, so the
+    new rows go to a fresh folder that, with them, makes up the next votes table."""
     folder = run_folder(spark, "append_votes")
-    votes_table = _writable(spark, data_dir, "votes", folder)
     incoming = M.vote_events(read_table(spark, data_dir, "poll_events"))
-    return publishing.append_vote_rows(spark, votes_table, incoming, f"{folder}/appended")
+    return publishing.append_vote_rows(
+        spark, read_table(spark, data_dir, "votes"), incoming, f"{folder}/votes", f"{folder}/staging"
+    )
 
 
 def merge_live_events(spark, data_dir):
     folder = run_folder(spark, "merge_live_events")
-    votes_table = _writable(spark, data_dir, "votes", folder)
-    events = read_table(spark, data_dir, "poll_events")
     made, _ = publishing.publish_live_merge(
-        spark, events, read_table(spark, data_dir, "sessions"), votes_table, f"{folder}/next"
+        spark,
+        read_table(spark, data_dir, "poll_events"),
+        read_table(spark, data_dir, "sessions"),
+        read_table(spark, data_dir, "votes"),
+        f"{folder}/votes",
+        f"{folder}/next",
     )
     return made
 
 
 def import_legacy_sheet(spark, data_dir):
     folder = run_folder(spark, "import_legacy_sheet")
-    logs_table = _writable(spark, data_dir, "session_logs", folder)
-    sheet = read_table(spark, data_dir, "legacy_import")
-    return publishing.import_legacy_sheet(spark, sheet, logs_table, f"{folder}/appended")
+    return publishing.import_legacy_sheet(
+        spark,
+        read_table(spark, data_dir, "legacy_import"),
+        read_table(spark, data_dir, "session_logs"),
+        f"{folder}/session_logs",
+        f"{folder}/staging",
+    )
 
 
 def validate_legacy_sheet(spark, data_dir):

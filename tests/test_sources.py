@@ -66,7 +66,8 @@ def test_import_keeps_every_row_and_assigns_new_ids(spark, scratch):
     before = set(p.name for p in __import__("pathlib").Path(logs_table).iterdir())
     rows = [("a", "Nach Hause gehen", 1, None, -2, "2022-03-14", "5a", "note")] * 2 + [
         ("b", None, 0, 0, 0, "n/a", None, None)]
-    new = publishing.import_legacy_sheet(spark, sheet(spark, rows), logs_table, f"{scratch}/staging").collect()
+    logs = spark.read.schema(schemas.SESSION_LOGS).parquet(logs_table)
+    new = publishing.import_legacy_sheet(spark, sheet(spark, rows), logs, logs_table, f"{scratch}/staging").collect()
     ids = [r.log_id for r in new]
     assert len(ids) == 3 == len(set(ids)) and min(ids) > 41
     assert sorted((r.school_id, r.schlecht_count, r.logged_at is None) for r in new) == [
@@ -79,8 +80,9 @@ def test_import_fails_on_missing_column(spark, scratch):
     bad = sheet(spark, [("a", "x", 1, 1, 1, "2022-03-14", None, None)]).drop("timestamp")
     logs_table = f"{scratch}/session_logs"
     spark.createDataFrame([], schemas.SESSION_LOGS).write.parquet(logs_table)
+    logs = spark.read.schema(schemas.SESSION_LOGS).parquet(logs_table)
     with pytest.raises(ValueError, match="timestamp"):
-        publishing.import_legacy_sheet(spark, bad, logs_table, f"{scratch}/staging")
+        publishing.import_legacy_sheet(spark, bad, logs, logs_table, f"{scratch}/staging")
     assert spark.read.parquet(logs_table).count() == 0
 
 
@@ -100,11 +102,13 @@ def test_live_merge_appends_in_place_and_reruns_add_nothing(spark, scratch):
         ("a", 51, "vote", None, None, "Gut", ts("2024-03-09 09:01:00")),
         ("a", 51, "discard", None, None, None, ts("2024-03-09 09:05:00")),
     ], schemas.POLL_EVENTS)
-    made, path = publishing.publish_live_merge(spark, events, t.sessions, votes_table, f"{scratch}/run1")
+    stored = spark.read.schema(schemas.VOTES).parquet(votes_table)
+    made, path = publishing.publish_live_merge(spark, events, t.sessions, stored, votes_table, f"{scratch}/run1")
     assert path == votes_table and sorted(r.session_id for r in made.collect()) == [50, 51]
     assert spark.read.parquet(votes_table).count() == 12 + 3
     sessions1 = spark.read.schema(schemas.SESSIONS).parquet(f"{scratch}/run1/sessions")
-    made2, path2 = publishing.publish_live_merge(spark, events, sessions1, votes_table, f"{scratch}/run2")
+    stored = spark.read.schema(schemas.VOTES).parquet(votes_table)
+    made2, path2 = publishing.publish_live_merge(spark, events, sessions1, stored, votes_table, f"{scratch}/run2")
     assert path2 == votes_table and spark.read.parquet(votes_table).count() == 15
 
 
@@ -115,7 +119,8 @@ def test_append_votes_in_place(spark, scratch):
     golden_tables(spark).votes.write.parquet(votes_table)
     incoming = spark.createDataFrame([("a", 3, "Gut", ts("2024-03-09 08:00:00"))] * 2,
                                      "school_id string, session_id bigint, vote string, voted_at timestamp_ntz")
-    new = publishing.append_vote_rows(spark, votes_table, incoming, f"{scratch}/staging").collect()
+    stored = spark.read.schema(schemas.VOTES).parquet(votes_table)
+    new = publishing.append_vote_rows(spark, stored, incoming, votes_table, f"{scratch}/staging").collect()
     stored = spark.read.parquet(votes_table)
     assert len(new) == 2 and stored.count() == 14
     assert stored.select("school_id", "vote_id").distinct().count() == 14
