@@ -209,3 +209,27 @@ def test_live_board_runs_on_a_processing_time_trigger(spark, tiny_dir, scratch):
         query.stop()
     board = read_latest(spark, f"{scratch}/board", ST.board_rows(state, classes).schema, ["school_id", "session_id"])
     assert diff(board.where("active").drop("active"), tiny_dir, SQL["live_board_stream"]) is None
+
+
+def test_vote_arriving_before_its_open_counts(spark, scratch):
+    from golden import ARR, ts
+
+    classes = spark.createDataFrame([("a", 1, "5a", None)], schemas.CLASSES)
+    # Lifecycle events made up for the test, landing in three files out of time order.
+    first = [("a", 7, "vote", None, None, "Gut", ts("2024-03-04 07:51:00")),
+             ("a", 7, "vote", None, None, "Gut", ts("2024-03-04 07:51:00")),
+             ("a", 8, "close", None, None, None, ts("2024-03-04 09:00:00"))]
+    second = [("a", 7, "open", 1, ARR, None, ts("2024-03-04 07:50:00")),
+              ("a", 8, "open", 1, ARR, None, ts("2024-03-04 08:00:00")),
+              ("a", 9, "vote", None, None, "Mittel", ts("2024-03-04 08:05:00"))]
+    third = [("a", 7, "vote", None, None, "gut", ts("2024-03-04 07:52:00"))]
+    landing, log, ckpt = f"{scratch}/landing", f"{scratch}/log", f"{scratch}/ckpt"
+    schema = []
+    for rows in (first, second, third):
+        spark.createDataFrame(rows, schemas.POLL_EVENTS).coalesce(1).write.mode("append").parquet(landing)
+        state = ST.live_board_state(ST.file_stream(spark, landing, schemas.POLL_EVENTS))
+        schema.append(ST.board_rows(state, classes).schema)
+        ST.to_changelog(state, log, ckpt, prepare=lambda b: ST.board_rows(b, classes),
+                        keys=["school_id", "session_id"]).awaitTermination()
+    board = read_latest(spark, log, schema[0], ["school_id", "session_id"]).where("active").collect()
+    assert [(r.session_id, r.gut_count, r.total_votes, r.since) for r in board] == [(7, 2, 3, "2024-03-04 07:50")]
