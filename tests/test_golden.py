@@ -176,3 +176,16 @@ def test_filters_on_facts(t):
     assert rows(R.filter_dates(facts, date(2024, 3, 5), date(2024, 3, 6)), "vote_id") == [(7,), (8,)]
     assert R.filter_selection(facts, [], None).count() == 0
     assert rows(R.filter_selection(facts, ["10b"], [ARR]), "vote_id") == [(7,)]
+
+
+def test_display_orders(t):
+    from tallyspark.operators.ordering import display_order
+
+    history = display_order(R.session_history(t.votes, t.sessions, t.classes), "session_history")
+    assert [r.session_id for r in history.where("school_id = 'a'").collect()] == [9, 2, 1]
+    totals = display_order(R.class_totals(t.votes, t.sessions, t.classes), "class_totals")
+    assert [r.class_name for r in totals.where("school_id = 'a'").collect()] == ["5a", "10b"]
+    listed = display_order(S.class_list(t.classes), "class_list").where("school_id = 'a'")
+    assert [r.class_name for r in listed.collect()] == ["10b", "5a", "5a", "Ö-Kurs"]
+    active = display_order(S.active_sessions(t.sessions, t.classes, t.votes), "active_sessions")
+    assert [r.session_id for r in active.where("school_id = 'a'").collect()] == [8, 4, 3]
