@@ -22,7 +22,7 @@ from tallyspark.operators import facts as FA
 from tallyspark.plans import dashboard, extracts, incremental, publishing
 from tallyspark.plans.storage import run_folder
 from tallyspark.sources import legacy
-from tallyspark.sources.schemas import VOTES
+from tallyspark.sources.schemas import POLL_EVENTS, VOTES
 from tallyspark.sources.tables import PollTables, load_tables, read_table
 from tallyspark.sources.tenants import for_schools
 from tallyspark.streaming import streams as ST
@@ -320,7 +320,7 @@ def incremental_daily_refresh(spark, data_dir):
     """Run the incremental refresh over the stored vote files (a first run processes them all)."""
     t = _t(spark, data_dir)
     folder = run_folder(spark, "daily_refresh")
-    votes = ST.vote_stream(spark, data_dir, "votes.parquet")
+    votes = ST.table_stream(spark, data_dir, "votes", VOTES)
     incremental.refresh_daily_counts(spark, votes, t.sessions, t.classes, f"{folder}/store", f"{folder}/_checkpoint")
     return incremental.stored_daily_counts(spark, f"{folder}/store")
 
@@ -334,13 +334,13 @@ def _drain(query) -> None:
 
 def ingest_votes_stream(spark, data_dir):
     folder = run_folder(spark, "ingest_votes")
-    _drain(ST.ingest_votes(ST.vote_stream(spark, data_dir, "votes.parquet"), f"{folder}/votes", f"{folder}/_checkpoint"))
+    _drain(ST.ingest_votes(ST.table_stream(spark, data_dir, "votes", VOTES), f"{folder}/votes", f"{folder}/_checkpoint"))
     return spark.read.schema(VOTES).parquet(f"{folder}/votes")
 
 
 def stream_session_tallies(spark, data_dir):
     folder = run_folder(spark, "session_tallies")
-    agg = ST.session_tallies(ST.vote_stream(spark, data_dir, "votes.parquet"))
+    agg = ST.session_tallies(ST.table_stream(spark, data_dir, "votes", VOTES))
     keys = ["school_id", "session_id"]
     _drain(ST.to_changelog(agg, f"{folder}/log", f"{folder}/_checkpoint", keys=keys))
     return read_latest(spark, f"{folder}/log", agg.schema, keys)
@@ -349,7 +349,7 @@ def stream_session_tallies(spark, data_dir):
 def stream_school_kpis(spark, data_dir):
     t = _t(spark, data_dir)
     folder = run_folder(spark, "school_kpis")
-    agg = ST.school_kpis(ST.vote_stream(spark, data_dir, "votes.parquet"), t.sessions, t.classes)
+    agg = ST.school_kpis(ST.table_stream(spark, data_dir, "votes", VOTES), t.sessions, t.classes)
     _drain(ST.to_changelog(agg, f"{folder}/log", f"{folder}/_checkpoint", keys=["school_id"]))
     return read_latest(spark, f"{folder}/log", agg.schema, ["school_id"])
 
@@ -357,7 +357,7 @@ def stream_school_kpis(spark, data_dir):
 def stream_daily_counts(spark, data_dir):
     t = _t(spark, data_dir)
     folder = run_folder(spark, "daily_counts")
-    agg = ST.daily_counts(ST.vote_stream(spark, data_dir, "votes.parquet"), t.sessions, t.classes)
+    agg = ST.daily_counts(ST.table_stream(spark, data_dir, "votes", VOTES), t.sessions, t.classes)
     keys = ["school_id", "date", "vote"]
     _drain(ST.to_changelog(agg, f"{folder}/log", f"{folder}/_checkpoint", keys=keys))
     return read_latest(spark, f"{folder}/log", agg.schema, keys)
@@ -366,14 +366,14 @@ def stream_daily_counts(spark, data_dir):
 def stream_vote_facts(spark, data_dir):
     t = _t(spark, data_dir)
     folder = run_folder(spark, "vote_facts")
-    facts = ST.stream_vote_facts(ST.vote_stream(spark, data_dir, "votes.parquet"), t.sessions, t.classes)
+    facts = ST.stream_vote_facts(ST.table_stream(spark, data_dir, "votes", VOTES), t.sessions, t.classes)
     _drain(ST.to_files(facts, f"{folder}/facts", f"{folder}/_checkpoint"))
     return spark.read.schema(facts.schema).parquet(f"{folder}/facts")
 
 
 def stream_open_session_count(spark, data_dir):
     folder = run_folder(spark, "open_session_count")
-    state = ST.session_lifecycle(ST.event_stream(spark, data_dir, "poll_events.parquet"))
+    state = ST.session_lifecycle(ST.table_stream(spark, data_dir, "poll_events", POLL_EVENTS))
     _drain(ST.to_changelog(state, f"{folder}/log", f"{folder}/_checkpoint", keys=["school_id", "session_id"]))
     latest = read_latest(spark, f"{folder}/log", state.schema, ["school_id", "session_id"])
     return ST.open_session_counts(latest)
@@ -382,7 +382,7 @@ def stream_open_session_count(spark, data_dir):
 def live_board_stream(spark, data_dir):
     classes = read_table(spark, data_dir, "classes")
     folder = run_folder(spark, "live_board")
-    state = ST.live_board_state(ST.event_stream(spark, data_dir, "poll_events.parquet"))
+    state = ST.live_board_state(ST.table_stream(spark, data_dir, "poll_events", POLL_EVENTS))
     _drain(
         ST.to_changelog(
             state,

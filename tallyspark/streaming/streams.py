@@ -40,6 +40,20 @@ def file_stream(
     return reader.parquet(source)
 
 
+def table_stream(spark: SparkSession, data_dir: str, name: str, schema, **kw) -> DataFrame:
+    """A stored table read as a file stream.
+
+    A table kept as one file ``<name>.parquet`` is streamed from its folder
+    with a file-name filter (a file stream needs a folder); a table kept as a
+    folder is streamed from that folder, so files added later are picked up.
+    """
+    path = f"{data_dir.rstrip('/')}/{name}.parquet"
+    files = spark.read.schema(schema).parquet(path).inputFiles()
+    if len(files) == 1 and files[0].rstrip("/").endswith(f"/{name}.parquet"):
+        return file_stream(spark, data_dir, schema, f"{name}.parquet", **kw)
+    return file_stream(spark, path, schema, **kw)
+
+
 def vote_stream(spark: SparkSession, source: str, file_glob: str | None = None, **kw) -> DataFrame:
     return file_stream(spark, source, VOTES, file_glob, **kw)
 

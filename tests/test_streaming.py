@@ -233,3 +233,12 @@ def test_vote_arriving_before_its_open_counts(spark, scratch):
                         keys=["school_id", "session_id"]).awaitTermination()
     board = read_latest(spark, log, schema[0], ["school_id", "session_id"]).where("active").collect()
     assert [(r.session_id, r.gut_count, r.total_votes, r.since) for r in board] == [(7, 2, 3, "2024-03-04 07:50")]
+
+
+def test_table_stream_reads_a_file_or_a_folder(spark, tiny_dir, scratch):
+    votes = read_table(spark, tiny_dir, "votes")
+    votes.write.parquet(f"{scratch}/votes.parquet")
+    for folder in (tiny_dir, scratch):
+        out = f"{scratch}/out-{len(folder)}"
+        ST.ingest_votes(ST.table_stream(spark, folder, "votes", schemas.VOTES), out, f"{out}-ckpt").awaitTermination()
+        assert spark.read.schema(schemas.VOTES).parquet(out).count() == votes.count()
