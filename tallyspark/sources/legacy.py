@@ -14,6 +14,20 @@ SHEET_COLUMNS = ("phase", "gut_count", "mittel_count", "schlecht_count", "timest
 SHEET_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?)?$"
 
 
+def read_legacy_sheet(spark, path: str) -> DataFrame:
+    """A raw legacy sheet exported as CSV with a header row, every column read as text.
+
+    Nothing is inferred: counts and times are parsed later, so a bad cell
+    becomes NULL in that row instead of failing the read.
+    """
+    return (
+        spark.read.option("header", True)
+        .option("inferSchema", False)
+        .option("mode", "PERMISSIVE")
+        .csv(path)
+    )
+
+
 def legacy_log_scan(session_logs: DataFrame) -> DataFrame:
     """Every legacy row with its calendar date and the fixed legacy class label."""
     return session_logs.select(
@@ -60,7 +74,7 @@ def sheet_to_logs(sheet: DataFrame, session_logs: DataFrame) -> DataFrame:
     rows = sheet.select(
         F.col("school_id").cast("string").alias("school_id"),
         F.col("phase").cast("string").alias("phase"),
-        *[F.col(c).cast("bigint").alias(c) for c in COUNT_COLUMNS],
+        *[F.col(c).cast("string").try_cast("bigint").alias(c) for c in COUNT_COLUMNS],
         parse_sheet_time(F.col("timestamp").cast("string")).alias("logged_at"),
         (F.monotonically_increasing_id() + F.lit(1)).alias("_n"),
     )
@@ -78,8 +92,14 @@ def validate_legacy_sheet(sheet: DataFrame) -> DataFrame:
 
     Identical input rows give identical output rows.
     """
+    typed = sheet.select(
+        "school_id",
+        "phase",
+        *[F.col(c).cast("string").try_cast("bigint").alias(c) for c in COUNT_COLUMNS],
+        F.col("timestamp").cast("string").alias("timestamp"),
+    )
     counts = [F.col(c) for c in COUNT_COLUMNS]
-    flagged = sheet.select(
+    flagged = typed.select(
         "school_id",
         "phase",
         *COUNT_COLUMNS,

@@ -184,3 +184,18 @@ def test_dashboard_refresh_tables_equal_their_reports(spark, small_dir, scratch)
     same(spark.read.parquet(f"{out}/daily_counts"), R.daily_vote_counts(t.votes, t.sessions, t.classes))
     same(spark.read.parquet(f"{out}/class_counts"), R.class_vote_counts(t.votes, t.sessions, t.classes))
     same(spark.read.parquet(f"{out}/legacy_summary"), R.legacy_summary(t.session_logs))
+
+
+def test_csv_sheet_round_trip(spark, scratch):
+    # A sheet made up for the test, exported as CSV with an unreadable count and time.
+    rows = [("a", "Nach Hause gehen", "3", "1", "x", "2022-03-14 07:55:00", "7b", "ok"),
+            ("b", "Ankunft in der Schule", "2", "2", "2", "14.03.2022", None, None)]
+    spark.createDataFrame(rows, "school_id string, phase string, gut_count string, mittel_count string, "
+                          "schlecht_count string, timestamp string, klasse string, bemerkung string") \
+        .coalesce(1).write.option("header", True).csv(f"{scratch}/sheet")
+    raw = legacy.read_legacy_sheet(spark, f"{scratch}/sheet")
+    new = {r.school_id: r for r in legacy.sheet_to_logs(raw, spark.createDataFrame([], schemas.SESSION_LOGS)).collect()}
+    assert new["a"].gut_count == 3 and new["a"].schlecht_count is None and new["a"].logged_at == ts("2022-03-14 07:55:00")
+    assert new["b"].logged_at is None
+    flags = {r.school_id: (r.bad_time, r.null_count) for r in legacy.validate_legacy_sheet(raw).where("_bad").collect()}
+    assert flags == {"a": (False, True), "b": (True, False)}
