@@ -18,7 +18,12 @@ from tallyspark.sources.schemas import TABLES
 
 def shared_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, as set on the session."""
-    root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    try:
+        root = spark.sparkContext.getCheckpointDir()
+    except Exception:
+        # Sessions without a SparkContext (Spark Connect) only have the setting.
+        root = None
+    root = root or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         raise RuntimeError(
             "set spark.checkpoint.dir (or SparkContext.setCheckpointDir) to a folder "
