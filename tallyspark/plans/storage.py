@@ -20,7 +20,7 @@ def shared_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, as set on the session."""
     try:
         root = spark.sparkContext.getCheckpointDir()
-    except Exception:
+    except (AttributeError, NotImplementedError):
         # Sessions without a SparkContext (Spark Connect) only have the setting.
         root = None
     root = root or spark.conf.get("spark.checkpoint.dir", None)
