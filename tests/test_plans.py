@@ -11,8 +11,20 @@ def plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-REPORTS = ["overall_kpis", "daily_vote_counts", "class_report", "rolling_week_share", "class_status",
-           "data_quality_report", "top_bad_classes", "mood_alert_days", "monthly_trend_with_legacy"]
+# Read-only jobs: building their plan runs nothing.
+REPORTS = [
+    "overall_kpis", "vote_facts", "closed_sessions", "active_sessions", "active_session_count",
+    "session_vote_counts", "session_info", "class_status", "class_list", "orphan_sessions",
+    "stale_open_sessions", "classes_with_several_open", "legacy_summary", "legacy_rows", "legacy_log_scan",
+    "school_filter", "daily_vote_counts", "phase_vote_counts", "class_vote_counts", "class_totals",
+    "vote_date_bounds", "filter_options", "class_phase_selection", "session_history", "class_report",
+    "daily_share_trend", "phase_report", "vote_hour_profile", "weekday_profile", "top_bad_classes",
+    "rolling_week_share", "mood_alert_days", "approx_voting_classes_per_month", "vote_shares",
+    "school_ranking", "legacy_vs_new", "monthly_trend_with_legacy", "vote_date_filter",
+    "class_participation", "approx_session_size_quantiles", "data_quality_report",
+    "session_quality_report", "legacy_repeat_groups", "session_duration_profile", "late_vote_report",
+    "class_monthly_trend", "phase_gap_by_class", "class_participation_trend", "session_first_vote_delay",
+]
 
 
 @pytest.mark.parametrize("name", REPORTS)
@@ -22,6 +34,14 @@ def test_no_python_and_no_cartesian(spark, small_dir, name):
     assert "EvalPython" not in text and "FlatMapGroupsInPandas" not in text
 
 
+@pytest.mark.parametrize("name", ["overall_kpis", "daily_vote_counts", "class_report", "data_quality_report"])
+def test_final_plan_is_code_generated(spark, small_dir, name):
+    df = getattr(jobs, name)(spark, small_dir)
+    df.collect()
+    final = df._jdf.queryExecution().executedPlan().toString()
+    assert "isFinalPlan=true" in final and "*(" in final
+
+
 def test_date_range_reaches_parquet_scan(spark, small_dir):
     text = jobs.vote_date_filter(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(voted_at), GreaterThanOrEqual(voted_at" in text
