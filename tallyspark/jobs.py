@@ -56,48 +56,58 @@ def _latest_start(sessions: DataFrame):
 
 
 def overall_kpis(spark, data_dir):
+    """Headline counts, good and bad shares and session count per school, new and legacy data."""
     t = _t(spark, data_dir)
     return R.overall_kpis(t.votes, t.sessions, t.classes, t.session_logs)
 
 
 def vote_facts(spark, data_dir):
+    """One row per report fact: a vote of a session that is not discarded and whose class exists."""
     t = _t(spark, data_dir)
     return FA.vote_facts(t.votes, t.sessions, t.classes)
 
 
 def closed_sessions(spark, data_dir):
+    """Closed sessions with class name and vote counts."""
     t = _t(spark, data_dir)
     return S.closed_sessions(t.sessions, t.classes, t.votes)
 
 
 def active_sessions(spark, data_dir):
+    """Open sessions with class name (or the unknown-class label) and vote counts."""
     t = _t(spark, data_dir)
     return S.active_sessions(t.sessions, t.classes, t.votes)
 
 
 def active_session_count(spark, data_dir):
+    """Open sessions per school."""
     return S.active_session_count(read_table(spark, data_dir, "sessions"))
 
 
 def session_vote_counts(spark, data_dir):
+    """Label counts of the sessions named by close and discard requests."""
     return S.session_vote_counts(read_table(spark, data_dir, "votes"), _requested_sessions(spark, data_dir))
 
 
 def session_info(spark, data_dir):
+    """The sessions named by close and discard requests, in any state, with class name."""
     t = _t(spark, data_dir)
     return S.session_info(t.sessions, t.classes, _requested_sessions(spark, data_dir))
 
 
 def class_status(spark, data_dir):
+    """Every class with the open session carrying its name, that session's phase and votes."""
     t = _t(spark, data_dir)
     return S.class_status(t.classes, t.sessions, t.votes)
 
 
 def class_list(spark, data_dir):
+    """Classes with their position by name in code point order."""
     return S.class_list(read_table(spark, data_dir, "classes"))
 
 
 def orphan_sessions(spark, data_dir):
+    """Sessions whose class is gone, with state and vote rows."""
     t = _t(spark, data_dir)
     return S.orphan_sessions(t.sessions, t.classes, t.votes)
 
@@ -109,18 +119,22 @@ def stale_open_sessions(spark, data_dir):
 
 
 def classes_with_several_open(spark, data_dir):
+    """Classes with two or more open sessions."""
     return S.classes_with_several_open(read_table(spark, data_dir, "sessions"))
 
 
 def legacy_summary(spark, data_dir):
+    """Legacy totals per school."""
     return R.legacy_summary(read_table(spark, data_dir, "session_logs"))
 
 
 def legacy_rows(spark, data_dir):
+    """Raw legacy rows of known schools."""
     return R.legacy_rows(read_table(spark, data_dir, "session_logs"))
 
 
 def legacy_log_scan(spark, data_dir):
+    """Legacy rows with calendar date and the legacy class label."""
     return legacy.legacy_log_scan(read_table(spark, data_dir, "session_logs"))
 
 
@@ -179,30 +193,36 @@ def vote_date_filter(spark, data_dir):
 
 
 def class_participation(spark, data_dir):
+    """Per class name: closed sessions, their vote rows and votes per session."""
     t = _t(spark, data_dir)
     return R.class_participation(t.sessions, t.classes, t.votes)
 
 
 def approx_session_size_quantiles(spark, data_dir):
+    """Per school and phase: closed sessions and approximate median and p90 of their votes."""
     t = _t(spark, data_dir)
     return R.approx_session_size_quantiles(t.sessions, t.votes)
 
 
 def data_quality_report(spark, data_dir):
+    """Per school: vote rows that reports leave out or treat specially."""
     t = _t(spark, data_dir)
     return Q.data_quality_report(t.votes, t.sessions, t.classes)
 
 
 def session_quality_report(spark, data_dir):
+    """Per school: session rows with special states or values."""
     t = _t(spark, data_dir)
     return Q.session_quality_report(t.sessions, t.classes)
 
 
 def class_name_conflicts(spark, data_dir):
+    """Classes whose names differ only in outer spacing, case or Unicode form."""
     return Q.class_name_conflicts(read_table(spark, data_dir, "classes"))
 
 
 def legacy_repeat_groups(spark, data_dir):
+    """Legacy rows repeated in every value but the id."""
     return Q.legacy_repeat_groups(read_table(spark, data_dir, "session_logs"))
 
 
@@ -210,36 +230,42 @@ def legacy_repeat_groups(spark, data_dir):
 
 
 def create_classes(spark, data_dir):
+    """The next classes table after the create requests; writes it and the refusals."""
     t = _t(spark, data_dir)
     out = M.create_classes(t.classes, t.sessions, read_table(spark, data_dir, "class_requests"))
     return publishing.publish_outcome(spark, out, "classes", run_folder(spark, "create_classes"))
 
 
 def delete_classes(spark, data_dir):
+    """The next classes table after the delete requests; writes it and the refusals."""
     t = _t(spark, data_dir)
     out = M.delete_classes(t.classes, t.sessions, read_table(spark, data_dir, "class_requests"))
     return publishing.publish_outcome(spark, out, "classes", run_folder(spark, "delete_classes"))
 
 
 def apply_class_requests(spark, data_dir):
+    """The next classes table after all class requests; writes it and the refusals."""
     t = _t(spark, data_dir)
     out = M.apply_class_requests(t.classes, t.sessions, read_table(spark, data_dir, "class_requests"))
     return publishing.publish_outcome(spark, out, "classes", run_folder(spark, "apply_class_requests"))
 
 
 def open_sessions(spark, data_dir):
+    """The next sessions table after the open requests; writes it and the refusals."""
     t = _t(spark, data_dir)
     out = M.open_sessions(t.sessions, t.classes, read_table(spark, data_dir, "session_requests"))
     return publishing.publish_outcome(spark, out, "sessions", run_folder(spark, "open_sessions"))
 
 
 def close_sessions(spark, data_dir):
+    """The next sessions table after the close requests; writes it."""
     t = _t(spark, data_dir)
     out = M.close_sessions(t.sessions, read_table(spark, data_dir, "session_requests"))
     return publishing.publish_outcome(spark, out, "sessions", run_folder(spark, "close_sessions"))
 
 
 def discard_sessions(spark, data_dir):
+    """The next sessions table with votes left per session; writes sessions, then votes."""
     t = _t(spark, data_dir)
     out = M.discard_sessions(t.sessions, t.votes, read_table(spark, data_dir, "session_requests"))
     folder = run_folder(spark, "discard_sessions")
@@ -249,6 +275,7 @@ def discard_sessions(spark, data_dir):
 
 
 def apply_session_requests(spark, data_dir):
+    """The next sessions table after all session requests; writes sessions, then votes."""
     t = _t(spark, data_dir)
     out = M.apply_session_requests(
         t.sessions, t.classes, t.votes, read_table(spark, data_dir, "session_requests")
@@ -257,6 +284,7 @@ def apply_session_requests(spark, data_dir):
 
 
 def replay_request_log(spark, data_dir):
+    """Sessions after applying the request log one request at a time; writes them."""
     t = _t(spark, data_dir)
     out = M.replay_request_log(t.sessions, t.classes, read_table(spark, data_dir, "session_requests"))
     return publishing.publish_outcome(spark, out, "sessions", run_folder(spark, "replay_request_log"))
@@ -273,6 +301,7 @@ def append_votes(spark, data_dir):
 
 
 def merge_live_events(spark, data_dir):
+    """Session rows made from the lifecycle events, merged into sessions and votes."""
     folder = run_folder(spark, "merge_live_events")
     made, _ = publishing.publish_live_merge(
         spark,
@@ -286,6 +315,7 @@ def merge_live_events(spark, data_dir):
 
 
 def import_legacy_sheet(spark, data_dir):
+    """The legacy sheet's rows appended to session_logs with new ids."""
     folder = run_folder(spark, "import_legacy_sheet")
     return publishing.import_legacy_sheet(
         spark,
@@ -297,11 +327,13 @@ def import_legacy_sheet(spark, data_dir):
 
 
 def validate_legacy_sheet(spark, data_dir):
+    """Legacy sheet rows that break a rule; writes flagged and clean rows apart."""
     sheet = read_table(spark, data_dir, "legacy_import")
     return publishing.validate_sheet(spark, sheet, run_folder(spark, "validate_legacy_sheet"))
 
 
 def conform_tables(spark, data_dir):
+    """Kept and quarantined rows per core table; writes both sets."""
     return publishing.conform_tables(spark, data_dir, run_folder(spark, "conform_tables"))
 
 
@@ -309,10 +341,12 @@ def conform_tables(spark, data_dir):
 
 
 def dashboard_refresh(spark, data_dir):
+    """Writes every dashboard table for all schools; returns the KPIs as written."""
     return dashboard.dashboard_refresh(spark, _t(spark, data_dir), run_folder(spark, "dashboard_refresh"))
 
 
 def publish_school_extracts(spark, data_dir):
+    """Writes each school's facts to its own folder; returns facts per school as read back."""
     return extracts.publish_school_extracts(spark, _t(spark, data_dir), run_folder(spark, "school_extracts"))
 
 
@@ -333,12 +367,14 @@ def _drain(query) -> None:
 
 
 def ingest_votes_stream(spark, data_dir):
+    """Votes stored exactly once by a file stream; returns the stored rows."""
     folder = run_folder(spark, "ingest_votes")
     _drain(ST.ingest_votes(ST.table_stream(spark, data_dir, "votes", VOTES), f"{folder}/votes", f"{folder}/_checkpoint"))
     return spark.read.schema(VOTES).parquet(f"{folder}/votes")
 
 
 def stream_session_tallies(spark, data_dir):
+    """Running label counts per session from the vote stream."""
     folder = run_folder(spark, "session_tallies")
     agg = ST.session_tallies(ST.table_stream(spark, data_dir, "votes", VOTES))
     keys = ["school_id", "session_id"]
@@ -347,6 +383,7 @@ def stream_session_tallies(spark, data_dir):
 
 
 def stream_school_kpis(spark, data_dir):
+    """Running label counts per school from the vote stream joined to sessions and classes."""
     t = _t(spark, data_dir)
     folder = run_folder(spark, "school_kpis")
     agg = ST.school_kpis(ST.table_stream(spark, data_dir, "votes", VOTES), t.sessions, t.classes)
@@ -355,6 +392,7 @@ def stream_school_kpis(spark, data_dir):
 
 
 def stream_daily_counts(spark, data_dir):
+    """Running fact counts per day and label from the vote stream."""
     t = _t(spark, data_dir)
     folder = run_folder(spark, "daily_counts")
     agg = ST.daily_counts(ST.table_stream(spark, data_dir, "votes", VOTES), t.sessions, t.classes)
@@ -364,6 +402,7 @@ def stream_daily_counts(spark, data_dir):
 
 
 def stream_vote_facts(spark, data_dir):
+    """Report facts of the vote stream, stored exactly once; returns the stored rows."""
     t = _t(spark, data_dir)
     folder = run_folder(spark, "vote_facts")
     facts = ST.stream_vote_facts(ST.table_stream(spark, data_dir, "votes", VOTES), t.sessions, t.classes)
@@ -372,6 +411,7 @@ def stream_vote_facts(spark, data_dir):
 
 
 def stream_open_session_count(spark, data_dir):
+    """Open sessions per school from the lifecycle event stream."""
     folder = run_folder(spark, "open_session_count")
     state = ST.session_lifecycle(ST.table_stream(spark, data_dir, "poll_events", POLL_EVENTS))
     _drain(ST.to_changelog(state, f"{folder}/log", f"{folder}/_checkpoint", keys=["school_id", "session_id"]))
@@ -380,6 +420,7 @@ def stream_open_session_count(spark, data_dir):
 
 
 def live_board_stream(spark, data_dir):
+    """The live board of open sessions with running counts from the lifecycle event stream."""
     classes = read_table(spark, data_dir, "classes")
     folder = run_folder(spark, "live_board")
     state = ST.live_board_state(ST.table_stream(spark, data_dir, "poll_events", POLL_EVENTS))
@@ -401,6 +442,7 @@ def live_board_stream(spark, data_dir):
 
 
 def session_duration_profile(spark, data_dir):
+    """Per school and phase: closed session lengths in minutes."""
     return R.session_duration_profile(read_table(spark, data_dir, "sessions"))
 
 
@@ -410,10 +452,12 @@ phase_gap_by_class = _facts_report(R.phase_gap_by_class)
 
 
 def class_participation_trend(spark, data_dir):
+    """Per class name and school year: closed sessions and votes per session."""
     t = _t(spark, data_dir)
     return R.class_participation_trend(t.sessions, t.classes, t.votes)
 
 
 def session_first_vote_delay(spark, data_dir):
+    """Per school and phase: seconds from opening a session to its first vote."""
     t = _t(spark, data_dir)
     return R.session_first_vote_delay(t.sessions, t.votes)
