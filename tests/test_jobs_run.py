@@ -2,22 +2,14 @@
 
 from __future__ import annotations
 
-import inspect
-
 import pytest
 
 from tallyspark import jobs
+from tallyspark.__main__ import job_names as cli_job_names
 
 
 def job_names() -> list[str]:
-    names = []
-    for name, fn in vars(jobs).items():
-        if name.startswith("_") or not callable(fn) or inspect.isclass(fn):
-            continue
-        params = list(inspect.signature(fn).parameters)
-        if params == ["spark", "data_dir"] and getattr(fn, "__module__", "") == jobs.__name__:
-            names.append(name)
-    return sorted(names)
+    return cli_job_names()
 
 
 def test_every_job_is_found():
