@@ -20,6 +20,7 @@ from tallyspark.operators import reports as R
 from tallyspark.operators import sessions as S
 from tallyspark.operators import facts as FA
 from tallyspark.plans import dashboard, extracts, incremental, publishing
+from tallyspark.functions.exprs import known_total
 from tallyspark.plans.storage import run_folder
 from tallyspark.sources import legacy
 from tallyspark.sources.schemas import POLL_EVENTS, VOTES
@@ -383,22 +384,43 @@ def stream_session_tallies(spark, data_dir):
 
 
 def stream_school_kpis(spark, data_dir):
-    """Running label counts per school from the vote stream joined to sessions and classes."""
+    """Running label counts per school from the vote stream joined to sessions and classes.
+
+    Kept without streaming state: each micro-batch is counted per session,
+    joined inside ``foreachBatch`` and merged into a change log.
+    """
     t = _t(spark, data_dir)
     folder = run_folder(spark, "school_kpis")
-    agg = ST.school_kpis(ST.table_stream(spark, data_dir, "votes", VOTES), t.sessions, t.classes)
-    _drain(ST.to_changelog(agg, f"{folder}/log", f"{folder}/_checkpoint", keys=["school_id"]))
-    return read_latest(spark, f"{folder}/log", agg.schema, ["school_id"])
+    keys = ["school_id"]
+    _drain(
+        ST.to_additive_changelog(
+            ST.table_stream(spark, data_dir, "votes", VOTES),
+            lambda batch: ST.batch_school_counts(batch, t.sessions, t.classes),
+            keys,
+            f"{folder}/log",
+            f"{folder}/_checkpoint",
+        )
+    )
+    schema = ST.batch_school_counts(t.votes, t.sessions, t.classes).schema
+    return read_latest(spark, f"{folder}/log", schema, keys).withColumn("total_votes", known_total())
 
 
 def stream_daily_counts(spark, data_dir):
-    """Running fact counts per day and label from the vote stream."""
+    """Running fact counts per day and label from the vote stream, kept like the school counts."""
     t = _t(spark, data_dir)
     folder = run_folder(spark, "daily_counts")
-    agg = ST.daily_counts(ST.table_stream(spark, data_dir, "votes", VOTES), t.sessions, t.classes)
     keys = ["school_id", "date", "vote"]
-    _drain(ST.to_changelog(agg, f"{folder}/log", f"{folder}/_checkpoint", keys=keys))
-    return read_latest(spark, f"{folder}/log", agg.schema, keys)
+    _drain(
+        ST.to_additive_changelog(
+            ST.table_stream(spark, data_dir, "votes", VOTES),
+            lambda batch: ST.batch_daily_counts(batch, t.sessions, t.classes),
+            keys,
+            f"{folder}/log",
+            f"{folder}/_checkpoint",
+        )
+    )
+    schema = ST.batch_daily_counts(t.votes, t.sessions, t.classes).schema
+    return read_latest(spark, f"{folder}/log", schema, keys)
 
 
 def stream_vote_facts(spark, data_dir):

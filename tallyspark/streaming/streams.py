@@ -16,9 +16,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyspark.functions.exprs import known_total, label_counts
 from tallyspark.functions.labels import COUNT_COLUMNS, UNKNOWN_CLASS, VOTE_LABELS
-from tallyspark.operators.facts import CLASS_KEY, SESSION_KEY, fact_sessions, vote_facts
+from tallyspark.operators.facts import CLASS_KEY, SESSION_KEY, fact_counts, fact_sessions, vote_facts
+from tallyspark.operators.reports import daily_vote_counts
 from tallyspark.sources.schemas import POLL_EVENTS, VOTES
-from tallyspark.streaming.changelog import log_batch, write_batch
+from tallyspark.streaming.changelog import log_batch, read_latest, write_batch
 
 # How often the live board refreshes by default: the kiosk screens re-read every 10 seconds.
 LIVE_REFRESH = "10 seconds"
@@ -98,6 +99,40 @@ def to_changelog(
     return _trigger(writer, trigger).start()
 
 
+def to_additive_changelog(
+    stream: DataFrame,
+    batch_counts,
+    keys: list[str],
+    path: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+    base_every: int | None = 50,
+) -> StreamingQuery:
+    """Keep additive counts without streaming state: each micro-batch is merged into a change log.
+
+    ``batch_counts(batch)`` turns one micro-batch into count rows per key. The
+    stored counts of the keys it touches (as of before the batch) are added
+    and the sums logged for the batch, so a replayed batch gives the same
+    state. Inside ``foreachBatch`` adaptive execution applies, so joins to
+    large stored tables are planned on measured sizes.
+    """
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        delta = batch_counts(batch)
+        values = [c for c in delta.columns if c not in keys]
+        before = read_latest(spark, path, delta.schema, keys, before_batch=batch_id, only_keys=delta)
+        merged = (
+            before.unionByName(delta)
+            .groupBy(*keys)
+            .agg(*[F.sum(c).cast("bigint").alias(c) for c in values])
+        )
+        log_batch(spark, merged, path, batch_id, keys, base_every)
+
+    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(sink)
+    return _trigger(writer, trigger).start()
+
+
 def to_files(df: DataFrame, path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Append a stream to a Parquet folder; the file sink's log makes it exactly once."""
     writer = (
@@ -143,6 +178,22 @@ def daily_counts(stream: DataFrame, sessions: DataFrame, classes: DataFrame) ->
     )
 
 
+def batch_school_counts(votes: DataFrame, sessions: DataFrame, classes: DataFrame) -> DataFrame:
+    """Per-school label counts of the facts among some votes (one micro-batch).
+
+    Votes are counted per session before the join to sessions and classes.
+    ``total_votes`` is added when reading, as the sum of the three.
+    """
+    return fact_counts(votes, sessions, classes).groupBy("school_id").agg(
+        *[F.sum(c).cast("bigint").alias(c) for c in COUNT_COLUMNS]
+    )
+
+
+def batch_daily_counts(votes: DataFrame, sessions: DataFrame, classes: DataFrame) -> DataFrame:
+    """Per (school, day, label) fact counts among some votes (one micro-batch)."""
+    return daily_vote_counts(votes, sessions, classes).withColumn("vote_count", F.col("vote_count").cast("bigint"))
+
+
 def stream_vote_facts(stream: DataFrame, sessions: DataFrame, classes: DataFrame) -> DataFrame:
     """Report facts of arriving votes, for appending to a facts folder."""
     return vote_facts(stream, sessions, classes)

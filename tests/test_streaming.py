@@ -242,3 +242,26 @@ def test_table_stream_reads_a_file_or_a_folder(spark, tiny_dir, scratch):
         out = f"{scratch}/out-{len(folder)}"
         ST.ingest_votes(ST.table_stream(spark, folder, "votes", schemas.VOTES), out, f"{out}-ckpt").awaitTermination()
         assert spark.read.schema(schemas.VOTES).parquet(out).count() == votes.count()
+
+
+def test_additive_changelog_streams_survive_restart(spark, tiny_dir, scratch):
+    from tallyspark.functions.exprs import known_total
+
+    t = load_tables(spark, tiny_dir)
+    for name, counts, keys in [
+        ("stream_school_kpis", ST.batch_school_counts, ["school_id"]),
+        ("stream_daily_counts", ST.batch_daily_counts, ["school_id", "date", "vote"]),
+    ]:
+        folder = f"{scratch}/{name}"
+
+        def start(stream, folder=folder, counts=counts, keys=keys):
+            return ST.to_additive_changelog(
+                stream, lambda b: counts(b, t.sessions, t.classes), keys, f"{folder}/log", f"{folder}/ckpt",
+                base_every=2,
+            )
+
+        run_in_two_goes(spark, t.votes, schemas.VOTES, folder, start)
+        got = read_latest(spark, f"{folder}/log", counts(t.votes, t.sessions, t.classes).schema, keys)
+        if name == "stream_school_kpis":
+            got = got.withColumn("total_votes", known_total())
+        assert diff(got, tiny_dir, SQL[name]) is None, name
