@@ -424,12 +424,22 @@ def stream_daily_counts(spark, data_dir):
 
 
 def stream_vote_facts(spark, data_dir):
-    """Report facts of the vote stream, stored exactly once; returns the stored rows."""
+    """Report facts of the vote stream, stored exactly once; returns the stored rows.
+
+    Each micro-batch is joined to sessions and classes inside ``foreachBatch``.
+    """
     t = _t(spark, data_dir)
     folder = run_folder(spark, "vote_facts")
-    facts = ST.stream_vote_facts(ST.table_stream(spark, data_dir, "votes", VOTES), t.sessions, t.classes)
-    _drain(ST.to_files(facts, f"{folder}/facts", f"{folder}/_checkpoint"))
-    return spark.read.schema(facts.schema).parquet(f"{folder}/facts")
+    _drain(
+        ST.to_batch_files(
+            ST.table_stream(spark, data_dir, "votes", VOTES),
+            lambda batch: ST.stream_vote_facts(batch, t.sessions, t.classes),
+            f"{folder}/facts",
+            f"{folder}/_checkpoint",
+        )
+    )
+    schema = ST.stream_vote_facts(t.votes, t.sessions, t.classes).schema
+    return ST.read_batch_files(spark, f"{folder}/facts", schema)
 
 
 def stream_open_session_count(spark, data_dir):

@@ -19,7 +19,7 @@ from tallyspark.functions.labels import COUNT_COLUMNS, UNKNOWN_CLASS, VOTE_LABEL
 from tallyspark.operators.facts import CLASS_KEY, SESSION_KEY, fact_counts, fact_sessions, vote_facts
 from tallyspark.operators.reports import daily_vote_counts
 from tallyspark.sources.schemas import POLL_EVENTS, VOTES
-from tallyspark.streaming.changelog import log_batch, read_latest, write_batch
+from tallyspark.streaming.changelog import BATCH, log_batch, read_latest, read_log, write_batch
 
 # How often the live board refreshes by default: the kiosk screens re-read every 10 seconds.
 LIVE_REFRESH = "10 seconds"
@@ -133,6 +133,28 @@ def to_additive_changelog(
     return _trigger(writer, trigger).start()
 
 
+def to_batch_files(
+    stream: DataFrame, transform, path: str, checkpoint: str, trigger: dict | None = None
+) -> StreamingQuery:
+    """Append ``transform(batch)`` of every micro-batch under ``batch=<id>``, exactly once.
+
+    A replayed batch overwrites its own folder. The transform runs inside
+    ``foreachBatch``, so its joins are planned by adaptive execution on
+    measured sizes. Read the result with :func:`read_batch_files`.
+    """
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        write_batch(transform(batch), path, batch_id)
+
+    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(sink)
+    return _trigger(writer, trigger).start()
+
+
+def read_batch_files(spark: SparkSession, path: str, schema) -> DataFrame:
+    """All rows written by :func:`to_batch_files`, without the batch column."""
+    return read_log(spark, path, schema).drop(BATCH)
+
+
 def to_files(df: DataFrame, path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Append a stream to a Parquet folder; the file sink's log makes it exactly once."""
     writer = (

@@ -90,15 +90,24 @@ def test_school_kpis_and_daily_counts_survive_restart(spark, tiny_dir, scratch):
 def test_vote_facts_stream_exactly_once(spark, tiny_dir, scratch):
     t = load_tables(spark, tiny_dir)
     out, ckpt = f"{scratch}/facts", f"{scratch}/ckpt"
-    schema = []
 
     def start(stream):
-        facts = ST.stream_vote_facts(stream, t.sessions, t.classes)
-        schema.append(facts.schema)
-        return ST.to_files(facts, out, ckpt)
+        return ST.to_batch_files(stream, lambda b: ST.stream_vote_facts(b, t.sessions, t.classes), out, ckpt)
 
     run_in_two_goes(spark, t.votes, schemas.VOTES, scratch, start)
-    assert diff(spark.read.schema(schema[0]).parquet(out), tiny_dir, SQL["stream_vote_facts"]) is None
+    schema = ST.stream_vote_facts(t.votes, t.sessions, t.classes).schema
+    assert diff(ST.read_batch_files(spark, out, schema), tiny_dir, SQL["stream_vote_facts"]) is None
+
+
+def test_vote_facts_replayed_batch_is_not_doubled(spark, tiny_dir, scratch):
+    t = load_tables(spark, tiny_dir)
+    out = f"{scratch}/facts"
+    from tallyspark.streaming.changelog import write_batch
+
+    facts = ST.stream_vote_facts(t.votes, t.sessions, t.classes)
+    write_batch(facts, out, 0)
+    write_batch(facts, out, 0)  # the same batch again after a failure
+    assert ST.read_batch_files(spark, out, facts.schema).count() == facts.count()
 
 
 def test_live_board_and_open_count_ignore_arrival_order(spark, small_dir, scratch):
