@@ -21,3 +21,19 @@ def test_job_runs_on_odd_rows(spark, data_root, name):
     df = getattr(jobs, name)(spark, f"{data_root}/odd")
     assert df.count() >= 0
     assert len(df.columns) == len(set(df.columns))
+
+
+# Jobs reading a file stream need the source folder to exist, so they are left out.
+READ_ONLY = [
+    n for n in job_names()
+    if not n.startswith(("stream_", "ingest_", "live_board")) and n != "incremental_daily_refresh"
+]
+
+
+@pytest.mark.parametrize("name", READ_ONLY)
+def test_job_on_missing_tables_gives_typed_empty_result(spark, scratch, name):
+    df = getattr(jobs, name)(spark, f"{scratch}/no-tables")
+    if name == "conform_tables":
+        assert sorted((r.kept_rows, r.quarantined_rows) for r in df.collect()) == [(0, 0)] * 4
+    else:
+        assert df.count() == 0
