@@ -119,15 +119,20 @@ def to_additive_changelog(
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        delta = batch_counts(batch)
-        values = [c for c in delta.columns if c not in keys]
-        before = read_latest(spark, path, delta.schema, keys, before_batch=batch_id, only_keys=delta)
-        merged = (
-            before.unionByName(delta)
-            .groupBy(*keys)
-            .agg(*[F.sum(c).cast("bigint").alias(c) for c in values])
-        )
-        log_batch(spark, merged, path, batch_id, keys, base_every)
+        # The batch's counts feed both the key lookup and the merge; keep them
+        # for the length of this batch so the micro-batch is read once.
+        delta = batch_counts(batch).persist()
+        try:
+            values = [c for c in delta.columns if c not in keys]
+            before = read_latest(spark, path, delta.schema, keys, before_batch=batch_id, only_keys=delta)
+            merged = (
+                before.unionByName(delta)
+                .groupBy(*keys)
+                .agg(*[F.sum(c).cast("bigint").alias(c) for c in values])
+            )
+            log_batch(spark, merged, path, batch_id, keys, base_every)
+        finally:
+            delta.unpersist()
 
     writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(sink)
     return _trigger(writer, trigger).start()
