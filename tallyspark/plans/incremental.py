@@ -38,14 +38,19 @@ def merge_daily_batch(
     base_every: int | None = 50,
 ) -> None:
     """Fold one batch of new votes into the stored counts (a full base every ``base_every`` batches)."""
-    delta = daily_vote_counts(new_votes, sessions, classes)
-    touched = read_latest(spark, store, DAILY_COUNTS, DAILY_KEY, before_batch=batch_id, only_keys=delta)
-    merged = (
-        touched.unionByName(delta)
-        .groupBy(*DAILY_KEY)
-        .agg(F.sum("vote_count").cast("bigint").alias("vote_count"))
-    )
-    log_batch(spark, merged, store, batch_id, DAILY_KEY, base_every)
+    # The batch's counts feed both the key lookup and the merge; keep them for
+    # the length of this batch so the new votes are read once.
+    delta = daily_vote_counts(new_votes, sessions, classes).persist()
+    try:
+        touched = read_latest(spark, store, DAILY_COUNTS, DAILY_KEY, before_batch=batch_id, only_keys=delta)
+        merged = (
+            touched.unionByName(delta)
+            .groupBy(*DAILY_KEY)
+            .agg(F.sum("vote_count").cast("bigint").alias("vote_count"))
+        )
+        log_batch(spark, merged, store, batch_id, DAILY_KEY, base_every)
+    finally:
+        delta.unpersist()
 
 
 def refresh_daily_counts(
