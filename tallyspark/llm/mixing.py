@@ -28,7 +28,7 @@ MOST_REPEATS = 2.0
 BLOCK_WORDS = 1024
 SHARD_SLOTS = 4096
 #: Documents of a source whose places are counted together.
-STRETCH_DOCS = 50_000
+STRETCH_DOCS = 5_000
 SEED = 11
 
 
