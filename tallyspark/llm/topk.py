@@ -52,6 +52,7 @@ def _ranked(query: np.ndarray, row: np.ndarray, score: np.ndarray, k: int) -> tu
 def best_of_block(queries: np.ndarray, query_ids: np.ndarray, rows: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
     """Per query its k best rows of a block: query positions, row positions, scores. ``ids`` must rise."""
     sketches = [segment_sketch(rows, n).T for n in SEGMENTS]
+    longest = np.sqrt((rows * rows).sum(axis=1).max(initial=0))
     found = []
     for start in range(0, len(queries), QUERY_ROWS):
         part, own = queries[start : start + QUERY_ROWS], query_ids[start : start + QUERY_ROWS]
@@ -63,16 +64,16 @@ def best_of_block(queries: np.ndarray, query_ids: np.ndarray, rows: np.ndarray,
             scores = np.einsum("qd,qfd->qf", part, rows[first])
             scores[ids[first] == own[:, None]] = -np.inf
             least = np.partition(scores, -k, axis=1)[:, -k]
-        query, row = np.nonzero(ids[None, :] != own[:, None])
+        # Scores are whole numbers; the rest of the slack is for rounding in the bounds.
+        slack = 0.5 + 1e-9 * np.sqrt((part * part).sum(axis=1)) * longest
+        alive = ids[None, :] != own[:, None]
         for segments, sketch in zip(SEGMENTS, sketches, strict=True):
-            bound = (segment_sketch(part, segments) @ sketch)[query, row]
-            reach = bound + 1e-6 * (1 + np.abs(bound)) >= least[query]
-            query, row = query[reach], row[reach]
-        score = np.empty(len(query))
-        for i in range(0, len(query), 65536):
-            score[i : i + 65536] = np.einsum("nd,nd->n", part[query[i : i + 65536]], rows[row[i : i + 65536]])
-        beats = score >= least[query]
-        query, row, score = _ranked(query[beats], row[beats], score[beats], k)
+            alive &= segment_sketch(part, segments) @ sketch >= (least - slack)[:, None]
+        # The survivors' exact scores; rows that no query of this part can use are left out of the product.
+        some = np.flatnonzero(alive.any(axis=0))
+        exact = part @ rows[some].T
+        query, row = np.nonzero(alive[:, some] & (exact >= least[:, None]))
+        query, row, score = _ranked(query, some[row], exact[query, row], k)
         found.append((query + start, row, score))
     return tuple(np.concatenate(x) for x in zip(*found, strict=True))
 
