@@ -33,7 +33,9 @@ _LATIN = "A-Za-zÀ-ÖØ-öø-ÿ"
 #: The same text cut at white space and after plain words only, which is faster; no piece crosses these cuts.
 CHUNKS = re.compile(rf" ?[{_LATIN}]+(?=[{_SPACE}.,;:!?%&$#*|]|\Z)| ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
 #: Chunks whose tokens a worker remembers; twice as many at most.
-REMEMBERED = 400_000
+REMEMBERED = 200_000
+#: Pairs of tokens of which a worker remembers whether they stay apart.
+REMEMBERED_PAIRS = 250_000
 #: Longest chunk that is remembered.
 SHORT_CHUNK = 64
 _NEVER = 1 << 60
@@ -106,7 +108,7 @@ class Vocabulary:
         pair = (left, right)
         known = self.known.get(pair)
         if known is None:
-            if len(self.known) >= 1_000_000:
+            if len(self.known) >= REMEMBERED_PAIRS:
                 self.known.clear()
             known = self.known[pair] = self._first_merge(left, right) == _NEVER
         return known
