@@ -4,7 +4,9 @@ Every function here takes ``(spark, data_dir)``, where ``data_dir`` holds one
 Parquet file per table (``votes.parquet``, ``sessions.parquet``, ...), and
 applies one operator with its standard parameters. Jobs that write take a
 fresh run folder under the session's shared checkpoint folder
-(``spark.checkpoint.dir``).
+(``spark.checkpoint.dir``). Streams, the incremental refresh and the live
+merge keep their progress there in a folder of their own for each data
+folder, so the next run goes on where the last one ended.
 """
 
 from __future__ import annotations
@@ -19,12 +21,13 @@ from tallyspark.operators import quality as Q
 from tallyspark.operators import reports as R
 from tallyspark.operators import sessions as S
 from tallyspark.operators import facts as FA
+from tallyspark.operators.ordering import display_order
 from tallyspark.plans import dashboard, extracts, incremental, publishing
 from tallyspark.functions.exprs import known_total
-from tallyspark.plans.storage import run_folder
+from tallyspark.plans.storage import job_folder, run_folder
 from tallyspark.sources import legacy
 from tallyspark.sources.schemas import POLL_EVENTS, VOTES
-from tallyspark.sources.tables import PollTables, load_tables, read_table
+from tallyspark.sources.tables import PollTables, load_tables, read_table, stored_columns
 from tallyspark.sources.tenants import for_schools
 from tallyspark.streaming import streams as ST
 from tallyspark.streaming.changelog import read_latest
@@ -171,7 +174,14 @@ class_totals = _facts_report(R.class_totals)
 vote_date_bounds = _facts_report(R.vote_date_bounds)
 filter_options = _facts_report(R.filter_options)
 class_phase_selection = _facts_report(R.class_phase_selection)
-session_history = _facts_report(R.session_history)
+
+
+def session_history(spark, data_dir):
+    """Closed sessions of classes with facts and their counts, newest first within a school."""
+    t = _t(spark, data_dir)
+    return display_order(R.session_history(t.votes, t.sessions, t.classes), "session_history")
+
+
 class_report = _facts_report(R.class_report)
 daily_share_trend = _facts_report(R.daily_share_trend)
 phase_report = _facts_report(R.phase_report)
@@ -302,21 +312,23 @@ def append_votes(spark, data_dir):
 
 
 def merge_live_events(spark, data_dir):
-    """Session rows made from the lifecycle events, merged into sessions and votes."""
-    folder = run_folder(spark, "merge_live_events")
-    made, _ = publishing.publish_live_merge(
+    """Session rows made from the lifecycle events, merged into sessions and votes; a rerun adds no vote again."""
+    return publishing.publish_live_merge(
         spark,
         read_table(spark, data_dir, "poll_events"),
         read_table(spark, data_dir, "sessions"),
         read_table(spark, data_dir, "votes"),
-        f"{folder}/votes",
-        f"{folder}/next",
+        f"{job_folder(spark, 'merge_live_events', data_dir)}/merged_votes",
+        run_folder(spark, "merge_live_events"),
     )
-    return made
 
 
 def import_legacy_sheet(spark, data_dir):
-    """The legacy sheet's rows appended to session_logs with new ids."""
+    """The legacy sheet's rows appended to session_logs with new ids; fails if the sheet lacks a required column."""
+    # The declared schema would fill a missing column with NULL.
+    columns = stored_columns(spark, data_dir, "legacy_import")
+    if columns is not None:
+        legacy.check_sheet_columns(columns)
     folder = run_folder(spark, "import_legacy_sheet")
     return publishing.import_legacy_sheet(
         spark,
@@ -354,13 +366,13 @@ def publish_school_extracts(spark, data_dir):
 def incremental_daily_refresh(spark, data_dir):
     """Run the incremental refresh over the stored vote files (a first run processes them all)."""
     t = _t(spark, data_dir)
-    folder = run_folder(spark, "daily_refresh")
+    folder = job_folder(spark, "daily_refresh", data_dir)
     votes = ST.table_stream(spark, data_dir, "votes", VOTES)
     incremental.refresh_daily_counts(spark, votes, t.sessions, t.classes, f"{folder}/store", f"{folder}/_checkpoint")
     return incremental.stored_daily_counts(spark, f"{folder}/store")
 
 
-# ---------------------------------------------------------------- streams, drained once
+# ---------------------------------------------------------------- streams, run until no new file is left
 
 
 def _drain(query) -> None:
@@ -369,14 +381,14 @@ def _drain(query) -> None:
 
 def ingest_votes_stream(spark, data_dir):
     """Votes stored exactly once by a file stream; returns the stored rows."""
-    folder = run_folder(spark, "ingest_votes")
+    folder = job_folder(spark, "ingest_votes", data_dir)
     _drain(ST.ingest_votes(ST.table_stream(spark, data_dir, "votes", VOTES), f"{folder}/votes", f"{folder}/_checkpoint"))
     return spark.read.schema(VOTES).parquet(f"{folder}/votes")
 
 
 def stream_session_tallies(spark, data_dir):
     """Running label counts per session from the vote stream."""
-    folder = run_folder(spark, "session_tallies")
+    folder = job_folder(spark, "session_tallies", data_dir)
     agg = ST.session_tallies(ST.table_stream(spark, data_dir, "votes", VOTES))
     keys = ["school_id", "session_id"]
     _drain(ST.to_changelog(agg, f"{folder}/log", f"{folder}/_checkpoint", keys=keys))
@@ -390,7 +402,7 @@ def stream_school_kpis(spark, data_dir):
     joined inside ``foreachBatch`` and merged into a change log.
     """
     t = _t(spark, data_dir)
-    folder = run_folder(spark, "school_kpis")
+    folder = job_folder(spark, "school_kpis", data_dir)
     keys = ["school_id"]
     _drain(
         ST.to_additive_changelog(
@@ -408,7 +420,7 @@ def stream_school_kpis(spark, data_dir):
 def stream_daily_counts(spark, data_dir):
     """Running fact counts per day and label from the vote stream, kept like the school counts."""
     t = _t(spark, data_dir)
-    folder = run_folder(spark, "daily_counts")
+    folder = job_folder(spark, "daily_counts", data_dir)
     keys = ["school_id", "date", "vote"]
     _drain(
         ST.to_additive_changelog(
@@ -429,7 +441,7 @@ def stream_vote_facts(spark, data_dir):
     Each micro-batch is joined to sessions and classes inside ``foreachBatch``.
     """
     t = _t(spark, data_dir)
-    folder = run_folder(spark, "vote_facts")
+    folder = job_folder(spark, "vote_facts", data_dir)
     _drain(
         ST.to_batch_files(
             ST.table_stream(spark, data_dir, "votes", VOTES),
@@ -444,7 +456,7 @@ def stream_vote_facts(spark, data_dir):
 
 def stream_open_session_count(spark, data_dir):
     """Open sessions per school from the lifecycle event stream."""
-    folder = run_folder(spark, "open_session_count")
+    folder = job_folder(spark, "open_session_count", data_dir)
     state = ST.session_lifecycle(ST.table_stream(spark, data_dir, "poll_events", POLL_EVENTS))
     _drain(ST.to_changelog(state, f"{folder}/log", f"{folder}/_checkpoint", keys=["school_id", "session_id"]))
     latest = read_latest(spark, f"{folder}/log", state.schema, ["school_id", "session_id"])
@@ -454,7 +466,7 @@ def stream_open_session_count(spark, data_dir):
 def live_board_stream(spark, data_dir):
     """The live board of open sessions with running counts from the lifecycle event stream."""
     classes = read_table(spark, data_dir, "classes")
-    folder = run_folder(spark, "live_board")
+    folder = job_folder(spark, "live_board", data_dir)
     state = ST.live_board_state(ST.table_stream(spark, data_dir, "poll_events", POLL_EVENTS))
     _drain(
         ST.to_changelog(

@@ -16,14 +16,15 @@ opened AS (
            f.class_id, f.phase, f.event_time AS started_at, CAST(NULL AS TIMESTAMP) AS ended_at, false AS is_discarded
     FROM firsts f LEFT JOIN base USING (school_id) WHERE f.rk = 1
 ),
-ends AS (
-    SELECT school_id, session_id, max(event_time) AS t, bool_or(action = 'discard') AS d
-    FROM session_requests WHERE action IN ('close', 'discard') AND session_id IS NOT NULL
-    GROUP BY school_id, session_id
-),
 all_ AS (
-    SELECT school_id, session_id, class_id, phase, started_at, ended_at, is_discarded FROM sessions
-    UNION ALL SELECT * FROM opened
+    SELECT school_id, session_id, class_id, phase, started_at, ended_at, is_discarded, false AS fresh FROM sessions
+    UNION ALL SELECT *, true FROM opened
+),
+ends AS (
+    SELECT a.school_id, a.session_id, max(r.event_time) AS t, bool_or(r.action = 'discard') AS d
+    FROM session_requests r JOIN all_ a USING (school_id, session_id)
+    WHERE r.action IN ('close', 'discard') AND (NOT a.fresh OR r.event_time > a.started_at)
+    GROUP BY a.school_id, a.session_id
 )
 SELECT a.school_id, a.session_id, a.class_id, a.phase, a.started_at,
        coalesce(e.t, a.ended_at) AS ended_at,

@@ -7,28 +7,29 @@ broken by id or name so the order is stable.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-NEWEST_SESSION_FIRST = [F.col("school_id"), F.col("started_at").desc_nulls_last(), F.col("session_id")]
+NEWEST_SESSION_FIRST = ["school_id", "-started_at", "session_id"]
 
-# Report name -> sort keys.
-DISPLAY_ORDER: dict[str, list[Column]] = {
-    "class_list": [F.col("school_id"), F.col("position")],
+# Report name -> sort keys; a minus sorts down, with NULL last.
+DISPLAY_ORDER: dict[str, list[str]] = {
+    "class_list": ["school_id", "position"],
     "active_sessions": NEWEST_SESSION_FIRST,
     "closed_sessions": NEWEST_SESSION_FIRST,
     "session_history": NEWEST_SESSION_FIRST,
-    "vote_facts": [F.col("school_id"), F.col("voted_at").desc_nulls_last(), F.col("vote_id")],
-    "class_totals": [F.col("school_id"), F.col("last_voted_at").desc_nulls_last(), F.col("class_name")],
-    "daily_vote_counts": [F.col("school_id"), F.col("date"), F.col("vote")],
-    "phase_vote_counts": [F.col("school_id"), F.col("phase"), F.col("vote")],
-    "class_vote_counts": [F.col("school_id"), F.col("class_name"), F.col("vote")],
-    "filter_options": [F.col("school_id"), F.col("dimension"), F.col("value")],
-    "top_bad_classes": [F.col("school_id"), F.col("rank")],
-    "school_ranking": [F.col("rank"), F.col("school_id")],
+    "vote_facts": ["school_id", "-voted_at", "vote_id"],
+    "class_totals": ["school_id", "-last_voted_at", "class_name"],
+    "daily_vote_counts": ["school_id", "date", "vote"],
+    "phase_vote_counts": ["school_id", "phase", "vote"],
+    "class_vote_counts": ["school_id", "class_name", "vote"],
+    "filter_options": ["school_id", "dimension", "value"],
+    "top_bad_classes": ["school_id", "rank"],
+    "school_ranking": ["rank", "school_id"],
 }
 
 
 def display_order(df: DataFrame, report: str) -> DataFrame:
     """Sort a report for display (a range-partitioned global sort)."""
-    return df.orderBy(*DISPLAY_ORDER[report])
+    keys = DISPLAY_ORDER[report]
+    return df.orderBy(*[F.col(k[1:]).desc_nulls_last() if k[0] == "-" else F.col(k) for k in keys])

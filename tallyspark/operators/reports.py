@@ -155,8 +155,7 @@ def school_ranking(
 ) -> DataFrame:
     """Schools ranked by good share across new and legacy data (dense rank, highest first).
 
-    A rounded share takes at most 1001 values, so the ranks are computed over
-    the distinct shares (a table of at most 1001 rows, safe to broadcast)
+    Ranks are computed over the distinct rounded shares, usually 1001 at most,
     instead of a window over every school in one task.
     """
     counts = school_label_counts(votes, sessions, classes, session_logs).where(
@@ -166,7 +165,7 @@ def school_ranking(
         "pct_gut",
         F.dense_rank().over(Window.orderBy(F.desc("pct_gut"))).cast("int").alias("rank"),
     )
-    return counts.join(F.broadcast(ranks), "pct_gut").select(
+    return counts.join(ranks, "pct_gut").select(
         "school_id", "total_votes", "pct_gut", "rank"
     )
 
@@ -501,11 +500,11 @@ def mood_alert_days(
         .withColumn("day_votes", known_total())
     )
     school = daily.groupBy("school_id").agg(
-        (F.sum("schlecht_count") * F.lit(100) / F.sum("day_votes")).alias("school_pct")
+        F.try_divide(F.sum("schlecht_count") * F.lit(100), F.sum("day_votes")).alias("school_pct")
     )
     return (
         daily.where(F.col("day_votes") >= F.lit(min_votes))
-        .withColumn("day_pct", F.col("schlecht_count") * F.lit(100) / F.col("day_votes"))
+        .withColumn("day_pct", F.try_divide(F.col("schlecht_count") * F.lit(100), F.col("day_votes")))
         .join(school, "school_id")
         .where(F.col("day_pct") >= F.col("school_pct") + F.lit(float(margin)))
         .select("school_id", "date", "day_votes", "day_pct", "school_pct")

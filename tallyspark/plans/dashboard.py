@@ -67,6 +67,8 @@ def dashboard_refresh(spark: SparkSession, tables: PollTables, out_dir: str) ->
     counts = by_day_label.join(
         fact_sessions(tables.sessions, tables.classes), SESSION_KEY, "inner"
     ).select("school_id", "session_id", "date", "vote", "all_votes", "phase", "class_name")
+    # Joined once; every report below reads this copy.
+    counts = cut_lineage(spark, counts, f"{out_dir}/_fact_counts")
 
     def count_table(*keys: str, where=None) -> DataFrame:
         src = counts.where(where) if where is not None else counts

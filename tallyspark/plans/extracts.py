@@ -35,18 +35,16 @@ FACTS = StructType(
 
 
 def write_school_extracts(tables: PollTables, out_dir: str) -> None:
-    """Write every fact once, under ``school_id=<id>``, replacing the extracts of those schools.
+    """Write every fact once, under ``school_id=<id>``, to a new folder.
 
-    Range partitioning on (school_id, vote_id) splits a large school over
-    several tasks and packs small schools together, so no task holds a
-    whole large school and few small files are written. Dynamic partition
-    overwrite replaces exactly the schools written in this run.
+    A run covers all schools, so its folder replaces the last one as a whole
+    and holds no school that has lost its facts. Rebalancing by school splits
+    a large school over several tasks and packs small schools together.
     """
     facts = vote_facts(tables.votes, tables.sessions, tables.classes)
     (
-        facts.repartitionByRange("school_id", "vote_id")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        facts.hint("rebalance", "school_id")
+        .write.mode("errorifexists")
         .partitionBy("school_id")
         .parquet(out_dir)
     )

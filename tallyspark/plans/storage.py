@@ -9,6 +9,7 @@ files it was read from: Parquet has no transactions.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,6 +33,17 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def job_folder(spark: SparkSession, job: str, data_dir: str) -> str:
+    """The folder in which ``job`` keeps its state for one data folder, the same in every application.
+
+    Spark adds a random sub-folder to the checkpoint folder of each
+    application, so the state lies beside those.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None) or shared_root(spark).rpartition("/")[0]
+    place = hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:16]
+    return f"{root.rstrip('/')}/jobs/{job}/{place}"
+
+
 def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared root."""
     return f"{shared_root(spark)}/{job}/{uuid.uuid4().hex}"

@@ -11,7 +11,7 @@ from tallyspark.functions.labels import COUNT_COLUMNS, LEGACY_CLASS, PHASES
 SHEET_COLUMNS = ("phase", "gut_count", "mittel_count", "schlecht_count", "timestamp")
 
 # yyyy-MM-dd, optionally followed by a space or T and HH:mm:ss with an optional fraction.
-SHEET_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?)?$"
+SHEET_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?)?\z"
 
 
 def read_legacy_sheet(spark, path: str) -> DataFrame:
@@ -54,9 +54,9 @@ def parse_sheet_time(text: str | Column) -> Column:
     )
 
 
-def check_sheet_columns(sheet: DataFrame) -> None:
+def check_sheet_columns(columns: list[str]) -> None:
     """Fail before anything is appended if the sheet lacks a required column."""
-    missing = [c for c in SHEET_COLUMNS if c not in sheet.columns]
+    missing = [c for c in SHEET_COLUMNS if c not in columns]
     if missing:
         raise ValueError(f"legacy sheet lacks required columns: {', '.join(missing)}")
 
@@ -69,7 +69,7 @@ def sheet_to_logs(sheet: DataFrame, session_logs: DataFrame) -> DataFrame:
     ``monotonically_increasing_id``: distinct and above every stored id, and
     assigned inside each task, with no global ordering step.
     """
-    check_sheet_columns(sheet)
+    check_sheet_columns(sheet.columns)
     base = session_logs.select(F.coalesce(F.max("log_id"), F.lit(0))).scalar()
     rows = sheet.select(
         F.col("school_id").cast("string").alias("school_id"),

@@ -14,19 +14,34 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def read_or_empty(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read the table ``name`` from ``path`` with its declared schema; a missing path reads as empty."""
+    schema = TABLES[name]
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err):
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one table with its declared schema; a missing table reads as empty.
 
     The schema is never inferred, so a tenant id such as ``0017`` stays text
     and a column missing from a file reads as NULL.
     """
-    schema = TABLES[name]
+    return read_or_empty(spark, table_path(data_dir, name), name)
+
+
+def stored_columns(spark: SparkSession, data_dir: str, name: str) -> list[str] | None:
+    """The columns that a table's files really have; None if there is no table."""
     try:
-        return spark.read.schema(schema).parquet(table_path(data_dir, name))
+        return spark.read.parquet(table_path(data_dir, name)).columns
     except AnalysisException as err:
         if "PATH_NOT_FOUND" not in str(err):
             raise
-        return spark.createDataFrame([], schema)
+        return None
 
 
 @dataclass(frozen=True)

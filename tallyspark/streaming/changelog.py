@@ -1,16 +1,14 @@
 """A keyed table kept as a change log of micro-batches.
 
-Each batch writes only the rows whose key changed, under ``batch=<id>``;
-rewriting the same batch id replaces its folder, so a batch replayed after
+Each batch writes only the rows whose key changed, under
+``since=<base>/batch=<id>``, where the base is the last full one; rewriting the same batch id replaces its folder, so a batch replayed after
 a failure leaves the same state. The current table is the latest row per
 key.
 
 Every so often a batch is written as a *base*: the whole current table,
 plus a one-row marker under ``_bases/batch=<id>``. Readers take the latest
-base before the point they read at and only read batches from there on;
-the filter is on the partition column, so older batch folders are pruned
-from the scan and reads stay proportional to the data since the last base.
-Nothing is deleted.
+base before the point they read at and only list and read its folder, so
+reads stay proportional to the data since the last base. Nothing is deleted.
 
 This is how update-mode streaming aggregates and incremental refreshes are
 stored on plain Parquet, which has no MERGE.
@@ -27,13 +25,13 @@ BATCH = "batch"
 BASES = "_bases"
 
 
-def batch_path(path: str, batch_id: int) -> str:
-    return f"{path.rstrip('/')}/{BATCH}={batch_id}"
+def batch_path(path: str, batch_id: int, base: int = 0) -> str:
+    return f"{path.rstrip('/')}/since={base}/{BATCH}={batch_id}"
 
 
-def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+def write_batch(df: DataFrame, path: str, batch_id: int, base: int = 0) -> None:
     """Store the changed rows of one batch; a rerun of the batch overwrites them."""
-    df.write.mode("overwrite").parquet(batch_path(path, batch_id))
+    df.write.mode("overwrite").parquet(batch_path(path, batch_id, base))
 
 
 def _log_schema(schema: StructType) -> StructType:
@@ -53,18 +51,16 @@ def read_log(
     spark: SparkSession, path: str, schema: StructType, before_batch: int | None = None
 ) -> DataFrame:
     """Logged rows with their batch id, from the latest base on; an absent log reads as empty."""
-    log = _read_or_none(spark, path, _log_schema(schema))
-    if log is None:
-        return spark.createDataFrame([], _log_schema(schema))
-    if before_batch is not None:
-        log = log.where(F.col(BATCH) < F.lit(before_batch))
+    base = 0
     bases = _read_or_none(spark, f"{path.rstrip('/')}/{BASES}", StructType([StructField(BATCH, LongType())]))
     if bases is not None:
         if before_batch is not None:
             bases = bases.where(F.col(BATCH) < F.lit(before_batch))
-        latest_base = bases.select(F.coalesce(F.max(BATCH), F.lit(-1))).scalar()
-        log = log.where(F.col(BATCH) >= latest_base)
-    return log
+        base = bases.agg(F.coalesce(F.max(BATCH), F.lit(0))).first()[0]
+    log = _read_or_none(spark, f"{path.rstrip('/')}/since={base}", _log_schema(schema))
+    if log is None:
+        return spark.createDataFrame([], _log_schema(schema))
+    return log if before_batch is None else log.where(F.col(BATCH) < F.lit(before_batch))
 
 
 def read_latest(
@@ -104,7 +100,7 @@ def write_base(
     """Write batch ``batch_id`` as the whole table after applying ``changed``, and mark it a base."""
     prior = read_latest(spark, path, schema, keys, before_batch=batch_id)
     whole = prior.join(changed.select(*keys), keys, "left_anti").unionByName(changed.select(*prior.columns))
-    write_batch(whole, path, batch_id)
+    write_batch(whole, path, batch_id, base=batch_id)
     spark.createDataFrame([(batch_id,)], StructType([StructField(BATCH, LongType())])).write.mode(
         "overwrite"
     ).parquet(f"{path.rstrip('/')}/{BASES}/{BATCH}={batch_id}")
@@ -122,9 +118,4 @@ def log_batch(
     if base_every and batch_id > 0 and batch_id % base_every == 0:
         write_base(spark, changed, path, batch_id, changed.schema, keys)
     else:
-        write_batch(changed, path, batch_id)
-
-
-def compact(spark: SparkSession, path: str, schema: StructType, keys: list[str], batch_id: int) -> None:
-    """Write the current table as a base at ``batch_id`` (above every logged batch)."""
-    write_base(spark, spark.createDataFrame([], schema), path, batch_id, schema, keys)
+        write_batch(changed, path, batch_id, batch_id - batch_id % base_every if base_every else 0)

@@ -32,8 +32,12 @@ def file_stream(
     file_glob: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Parquet files arriving in ``source`` as a stream, read with a declared schema."""
-    reader = spark.readStream.schema(schema)
+    """Parquet files arriving in ``source`` as a stream, read with a declared schema.
+
+    No file is too old: by default Spark would leave out those dated a week
+    before the newest one.
+    """
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
@@ -87,7 +91,12 @@ def to_changelog(
     def sink(batch: DataFrame, batch_id: int) -> None:
         rows = prepare(batch) if prepare else batch
         if keys:
-            log_batch(batch.sparkSession, rows, path, batch_id, keys, base_every)
+            # A base reads the batch twice.
+            rows = rows.persist()
+            try:
+                log_batch(batch.sparkSession, rows, path, batch_id, keys, base_every)
+            finally:
+                rows.unpersist()
         else:
             write_batch(rows, path, batch_id)
 
@@ -189,22 +198,6 @@ def session_tallies(stream: DataFrame) -> DataFrame:
     )
 
 
-def school_kpis(stream: DataFrame, sessions: DataFrame, classes: DataFrame) -> DataFrame:
-    """Running per-school label counts of facts (votes joined to the stored sessions and classes)."""
-    facts = stream.join(fact_sessions(sessions, classes), SESSION_KEY, "inner")
-    return facts.groupBy("school_id").agg(*label_counts()).withColumn("total_votes", known_total())
-
-
-def daily_counts(stream: DataFrame, sessions: DataFrame, classes: DataFrame) -> DataFrame:
-    """Running fact counts per day and stored label; a late vote updates its own day."""
-    facts = stream.where(F.col("voted_at").isNotNull()).join(
-        fact_sessions(sessions, classes), SESSION_KEY, "inner"
-    )
-    return facts.groupBy("school_id", F.to_date("voted_at").alias("date"), "vote").agg(
-        F.count(F.lit(1)).alias("vote_count")
-    )
-
-
 def batch_school_counts(votes: DataFrame, sessions: DataFrame, classes: DataFrame) -> DataFrame:
     """Per-school label counts of the facts among some votes (one micro-batch).
 
@@ -290,10 +283,25 @@ def board_rows(state: DataFrame, classes: DataFrame) -> DataFrame:
             "class_id",
             "phase",
             "started_at",
-            F.date_format("started_at", "yyyy-MM-dd HH:mm").alias("since"),
+            # Cut from the text: formatting would shift times that a clock change skips.
+            F.substring(F.col("started_at").cast("string"), 1, 16).alias("since"),
             F.coalesce(F.nullif(F.col("class_name"), F.lit("")), F.lit(UNKNOWN_CLASS)).alias("class_name"),
             *COUNT_COLUMNS,
             "total_votes",
             "active",
         )
     )
+
+
+def start_live_board(
+    spark: SparkSession, events: str, classes: DataFrame, path: str, checkpoint: str, refresh: str = LIVE_REFRESH
+) -> StreamingQuery:
+    """Keep the live board of the events arriving in ``events`` up to date until stopped.
+
+    The board is read with :func:`tallyspark.streaming.changelog.read_latest`,
+    keyed by school and session.
+    """
+    return to_changelog(
+        live_board_state(event_stream(spark, events)), path, checkpoint, trigger={"processingTime": refresh},
+        prepare=lambda batch: board_rows(batch, classes), keys=SESSION_KEY,
+    )

@@ -6,7 +6,7 @@ from datetime import date
 
 import pytest
 
-from golden import ARR, DEP, golden_tables
+from golden import ARR, DEP, golden_tables, ts
 from tallyspark.operators import facts as FA
 from tallyspark.operators import reports as R
 from tallyspark.operators import sessions as S
@@ -189,3 +189,18 @@ def test_display_orders(t):
     assert [r.class_name for r in listed.collect()] == ["10b", "5a", "5a", "Ö-Kurs"]
     active = display_order(S.active_sessions(t.sessions, t.classes, t.votes), "active_sessions")
     assert [r.session_id for r in active.where("school_id = 'a'").collect()] == [8, 4, 3]
+
+
+def test_a_school_with_odd_labels_only_raises_no_alert_and_no_error(spark):
+    """Made-up votes: school x has only labels that count nowhere, school y one bad day among good ones."""
+    from tallyspark.operators import reports as R
+    from tallyspark.sources import schemas
+
+    day = lambda d: ts(f"2024-03-{d:02d} 08:00:00")
+    classes = spark.createDataFrame([("x", 1, "1a", None), ("y", 1, "1a", None)], schemas.CLASSES)
+    sessions = spark.createDataFrame([(s, 1, 1, ARR, day(4), day(4), False) for s in "xy"], schemas.SESSIONS)
+    rows = [("x", i, 1, "gut", day(4)) for i in range(30)]
+    rows += [("y", i, 1, "Gut" if i < 80 else "Schlecht", day(4 if i < 80 else 5)) for i in range(100)]
+    votes = spark.createDataFrame(rows, schemas.VOTES)
+    got = R.mood_alert_days(votes, sessions, classes).collect()
+    assert [(r.school_id, str(r.date), r.day_votes, r.day_pct, r.school_pct) for r in got] == [("y", "2024-03-05", 20, 100.0, 20.0)]

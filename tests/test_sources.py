@@ -35,6 +35,7 @@ def test_school_filter_loose_ids(spark):
 
 
 SHEET_TIMES = [
+    ("2022-03-14\n", None),
     ("2022-03-14 07:55:00", ts("2022-03-14 07:55:00")),
     ("2022-03-14T07:55:00", ts("2022-03-14 07:55:00")),
     ("2022-03-14", ts("2022-03-14 00:00:00")),
@@ -86,13 +87,13 @@ def test_import_fails_on_missing_column(spark, scratch):
     assert spark.read.parquet(logs_table).count() == 0
 
 
-def test_live_merge_appends_in_place_and_reruns_add_nothing(spark, scratch):
+def test_live_merge_adds_each_vote_once(spark, scratch):
     from golden import ARR, golden_tables
 
     t = golden_tables(spark)
-    votes_table = f"{scratch}/votes"
-    t.votes.write.parquet(votes_table)
-    # Events made up for the test: one new session with three taps, one discarded session.
+    # Events made up for the test: one new session with three taps, one discarded session,
+    # and a tap equal to a vote that was stored before.
+    old = t.votes.where("school_id = 'a' AND voted_at IS NOT NULL AND session_id IS NOT NULL").first()
     events = spark.createDataFrame([
         ("a", 50, "open", 1, ARR, None, ts("2024-03-09 07:58:00")),
         ("a", 50, "vote", None, None, "Gut", ts("2024-03-09 08:00:00")),
@@ -101,15 +102,25 @@ def test_live_merge_appends_in_place_and_reruns_add_nothing(spark, scratch):
         ("a", 51, "open", 3, ARR, None, ts("2024-03-09 09:00:00")),
         ("a", 51, "vote", None, None, "Gut", ts("2024-03-09 09:01:00")),
         ("a", 51, "discard", None, None, None, ts("2024-03-09 09:05:00")),
+        ("a", old.session_id, "vote", None, None, old.vote, old.voted_at),
     ], schemas.POLL_EVENTS)
-    stored = spark.read.schema(schemas.VOTES).parquet(votes_table)
-    made, path = publishing.publish_live_merge(spark, events, t.sessions, stored, votes_table, f"{scratch}/run1")
-    assert path == votes_table and sorted(r.session_id for r in made.collect()) == [50, 51]
-    assert spark.read.parquet(votes_table).count() == 12 + 3
+    merged = f"{scratch}/merged_votes"
+    made = publishing.publish_live_merge(spark, events, t.sessions, t.votes, merged, f"{scratch}/run1")
+    assert sorted(r.session_id for r in made.collect()) == [50, 51]
+    first = sorted(map(tuple, spark.read.parquet(f"{scratch}/run1/votes").collect()), key=str)
+    assert len(first) == t.votes.count() + 4 and len({(v[0], v[1]) for v in first}) == len(first)
+    # A run that broke off after adding its votes is made good by the next one.
     sessions1 = spark.read.schema(schemas.SESSIONS).parquet(f"{scratch}/run1/sessions")
-    stored = spark.read.schema(schemas.VOTES).parquet(votes_table)
-    made2, path2 = publishing.publish_live_merge(spark, events, sessions1, stored, votes_table, f"{scratch}/run2")
-    assert path2 == votes_table and spark.read.parquet(votes_table).count() == 15
+    publishing.publish_live_merge(spark, events, sessions1, t.votes, merged, f"{scratch}/run2")
+    assert sorted(map(tuple, spark.read.parquet(f"{scratch}/run2/votes").collect()), key=str) == first
+
+
+def test_import_job_fails_on_a_missing_column(spark, scratch):
+    from tallyspark import jobs
+
+    sheet(spark, [("a", "Nach Hause gehen", 1, 2, 3, "2022-03-14", None, None)]).drop("timestamp").write.parquet(f"{scratch}/legacy_import.parquet")
+    with pytest.raises(ValueError, match="timestamp"):
+        jobs.import_legacy_sheet(spark, scratch)
 
 
 def test_append_votes_in_place(spark, scratch):
@@ -160,10 +171,10 @@ def test_school_extracts_round_trip(spark, scratch):
     assert counts == {"0017": 9, "b": 1}
     one = extracts.read_school_extract(spark, out, "0017")
     assert one.count() == 9 and one.first().school_id == "0017"
-    # A second run with fewer facts for a school replaces its old extract entirely.
-    fewer = PollTables(t.classes, t.sessions, t.votes.where("vote_id <> 1"), t.session_logs)
-    extracts.write_school_extracts(fewer, out)
-    assert extracts.read_school_extract(spark, out, "0017").count() == 8
+    # The next run's extracts hold no school that has lost its facts.
+    fewer = PollTables(t.classes, t.sessions, t.votes.where("vote_id <> 1 AND school_id <> 'b'"), t.session_logs)
+    counts = {r.school_id: r.fact_rows for r in extracts.publish_school_extracts(spark, fewer, f"{scratch}/next").collect()}
+    assert counts == {"0017": 8}
 
 
 def test_dashboard_refresh_tables_equal_their_reports(spark, small_dir, scratch):

@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import os
+import time
+from pathlib import Path
+
 from pyspark.sql import functions as F
 
 from compare import diff
+from tallyspark import jobs
 from tallyspark.operators import maintenance as M
 from tallyspark.operators import reports as R
 from tallyspark.plans import incremental
@@ -68,23 +73,36 @@ def test_session_tallies_survive_restart(spark, tiny_dir, scratch):
     assert diff(got, tiny_dir, SQL["stream_session_tallies"]) is None
 
 
-def test_school_kpis_and_daily_counts_survive_restart(spark, tiny_dir, scratch):
-    t = load_tables(spark, tiny_dir)
-    for name, build, keys in [
-        ("stream_school_kpis", ST.school_kpis, ["school_id"]),
-        ("stream_daily_counts", ST.daily_counts, ["school_id", "date", "vote"]),
-    ]:
-        folder = f"{scratch}/{name}"
-        schema = []
+def test_old_files_are_read_too(spark, tiny_dir, scratch):
+    """A file dated a month back that lands after the first batch is stored like any other."""
+    votes, landing = read_table(spark, tiny_dir, "votes"), Path(scratch, "landing")
+    run = lambda: drain(ST.ingest_votes(ST.file_stream(spark, str(landing), schemas.VOTES), f"{scratch}/out", f"{scratch}/ckpt"))
+    votes.where("vote_id % 2 = 0").write.parquet(str(landing))
+    run()
+    before = set(landing.glob("*.parquet"))
+    votes.where("vote_id % 2 = 1").write.mode("append").parquet(str(landing))
+    month_ago = time.time() - 30 * 86400
+    for file in set(landing.glob("*.parquet")) - before:
+        os.utime(file, (month_ago, month_ago))
+    run()
+    assert spark.read.parquet(f"{scratch}/out").count() == votes.count()
 
-        def start(stream, folder=folder, build=build, schema=schema):
-            agg = build(stream, t.sessions, t.classes)
-            schema.append(agg.schema)
-            return ST.to_changelog(agg, f"{folder}/log", f"{folder}/ckpt")
 
-        run_in_two_goes(spark, t.votes, schemas.VOTES, folder, start)
-        got = read_latest(spark, f"{folder}/log", schema[0], keys)
-        assert diff(got, tiny_dir, SQL[name]) is None, name
+def test_jobs_go_on_where_they_stopped(spark, tiny_dir, scratch):
+    """The second run of a job reads only what has landed since, in whichever application it runs."""
+    votes = read_table(spark, tiny_dir, "votes")
+    for name in ("classes", "sessions"):
+        read_table(spark, tiny_dir, name).write.parquet(f"{scratch}/{name}.parquet")
+    votes.where("vote_id % 2 = 0").write.parquet(f"{scratch}/votes.parquet")
+    assert jobs.ingest_votes_stream(spark, scratch).count() == votes.where("vote_id % 2 = 0").count()
+    first = jobs.incremental_daily_refresh(spark, scratch).agg(F.sum("vote_count")).first()[0]
+    spark.sparkContext.setCheckpointDir(spark.sparkContext.getCheckpointDir().rpartition("/")[0])  # as a new application does
+    votes.where("vote_id % 2 = 1").write.mode("append").parquet(f"{scratch}/votes.parquet")
+    stored = jobs.ingest_votes_stream(spark, scratch)
+    assert stored.count() == votes.count()
+    assert len({f.rpartition("/")[0] for f in stored.inputFiles()}) == 1
+    assert jobs.incremental_daily_refresh(spark, scratch).agg(F.sum("vote_count")).first()[0] > first
+    assert diff(jobs.incremental_daily_refresh(spark, scratch), tiny_dir, SQL["daily_vote_counts"]) is None
 
 
 def test_vote_facts_stream_exactly_once(spark, tiny_dir, scratch):
@@ -198,8 +216,9 @@ def test_bases_bound_what_readers_scan(spark, tiny_dir, scratch):
     assert a == b == want
     scanned = changelog.read_log(spark, based, incremental.DAILY_COUNTS).select("batch").distinct().collect()
     assert sorted(r.batch for r in scanned) == [4]
-    changelog.compact(spark, based, incremental.DAILY_COUNTS, incremental.DAILY_KEY, 5)
-    assert sorted(map(tuple, incremental.stored_daily_counts(spark, based).collect())) == want
+    # Only the last base's folder is listed, so damage to older ones goes unnoticed.
+    files = changelog.read_log(spark, based, incremental.DAILY_COUNTS).inputFiles()
+    assert {f.split("since=")[1].split("/")[0] for f in files} == {"4"}
 
 
 def test_live_board_runs_on_a_processing_time_trigger(spark, tiny_dir, scratch):
@@ -274,3 +293,23 @@ def test_additive_changelog_streams_survive_restart(spark, tiny_dir, scratch):
         if name == "stream_school_kpis":
             got = got.withColumn("total_votes", known_total())
         assert diff(got, tiny_dir, SQL[name]) is None, name
+
+
+def test_live_board_starts_with_its_refresh_and_keeps_skipped_times(spark, scratch):
+    from golden import ARR, ts
+
+    classes = spark.createDataFrame([("a", 1, "5a", None)], schemas.CLASSES)
+    # An open event made up for the test, in the hour that the clock change skips in Berlin.
+    events = spark.createDataFrame([("a", 7, "open", 1, ARR, None, ts("2024-03-31 02:30:00"))], schemas.POLL_EVENTS)
+    events.write.parquet(f"{scratch}/landing")
+    spark.conf.set("spark.sql.session.timeZone", "Europe/Berlin")
+    try:
+        query = ST.start_live_board(spark, f"{scratch}/landing", classes, f"{scratch}/board", f"{scratch}/ckpt")
+        assert "10 seconds" in ST.LIVE_REFRESH and query.isActive
+        query.processAllAvailable()
+        query.stop()
+        schema = ST.board_rows(ST.live_board_state(events), classes).schema
+        board = read_latest(spark, f"{scratch}/board", schema, ["school_id", "session_id"]).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert [r.since for r in board] == ["2024-03-31 02:30"]
