@@ -86,3 +86,13 @@ def month_start(ts: str | Column) -> Column:
     """First day of the calendar month of a timestamp."""
     c = F.col(ts) if isinstance(ts, str) else ts
     return F.trunc(F.to_date(c), "month")
+
+
+def whole_units(start: str | Column, end: str | Column, seconds: int) -> Column:
+    """Whole units of ``seconds`` between two wall-clock times, rounded towards zero.
+
+    ``timestamp_diff`` would read them in the session's time zone and gain or
+    lose an hour at a clock change.
+    """
+    a, b = (F.col(c) if isinstance(c, str) else c for c in (start, end))
+    return ((b - a).cast("interval second").cast("decimal(18,6)") / F.lit(seconds)).cast("bigint")

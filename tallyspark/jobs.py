@@ -505,3 +505,13 @@ def session_first_vote_delay(spark, data_dir):
     """Per school and phase: seconds from opening a session to its first vote."""
     t = _t(spark, data_dir)
     return R.session_first_vote_delay(t.sessions, t.votes)
+
+
+def class_silence_report(spark, data_dir):
+    """Classes without a closed session for five school days or more."""
+    return S.class_silence_report(read_table(spark, data_dir, "classes"), read_table(spark, data_dir, "sessions"))
+
+
+def tap_bursts(spark, data_dir):
+    """Bursts of taps on one button within a session."""
+    return Q.tap_bursts(read_table(spark, data_dir, "votes"), read_table(spark, data_dir, "sessions"))

@@ -5,12 +5,12 @@ from __future__ import annotations
 import unicodedata
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import StringType
 
-from tallyspark.functions.exprs import is_open
+from tallyspark.functions.exprs import is_open, not_discarded
 from tallyspark.functions.labels import PHASES, VOTE_LABELS
 from tallyspark.operators.facts import CLASS_KEY, SESSION_KEY
 
@@ -101,3 +101,28 @@ def legacy_repeat_groups(session_logs: DataFrame) -> DataFrame:
         )
         .where(F.col("copies") >= 2)
     )
+
+
+def tap_bursts(votes: DataFrame, sessions: DataFrame, max_gap: float = 2.5, min_taps: int = 5) -> DataFrame:
+    """Runs of at least ``min_taps`` votes of one label in a session, each at most ``max_gap`` seconds after the last.
+
+    The default gap is as long as the kiosk shows its thank-you message.
+    Votes with other labels in between do not end a run; votes without a time
+    count in ``session_votes`` only.
+    """
+    counted = sessions.where(not_discarded()).select(*SESSION_KEY)
+    by_label = Window.partitionBy(*SESSION_KEY, "vote").orderBy("voted_at")
+    gap = F.make_dt_interval(secs=F.lit(max_gap))
+    starts = F.col("voted_at") > F.lag("voted_at").over(by_label) + gap
+    runs = (
+        votes.where(F.col("voted_at").isNotNull())
+        .select(*SESSION_KEY, "vote", "voted_at")
+        .withColumn("_starts", F.coalesce(starts, F.lit(False)).cast("int"))
+        .withColumn("_run", F.sum("_starts").over(by_label))
+        .groupBy(*SESSION_KEY, "vote", "_run")
+        .agg(F.min("voted_at").alias("burst_start"), F.max("voted_at").alias("burst_end"), F.count(F.lit(1)).alias("taps"))
+        .where(F.col("taps") >= min_taps)
+        .join(counted, SESSION_KEY, "left_semi")
+    )
+    totals = votes.groupBy(*SESSION_KEY).agg(F.count(F.lit(1)).alias("session_votes"))
+    return runs.join(totals, SESSION_KEY).select(*SESSION_KEY, "vote", "burst_start", "burst_end", "taps", "session_votes")

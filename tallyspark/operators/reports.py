@@ -17,12 +17,13 @@ from pyspark.sql import functions as F
 
 from tallyspark.functions.exprs import (
     is_closed,
-    not_discarded,
     known_total,
     month_start,
+    not_discarded,
     share,
     share_or_zero,
     summed_counts,
+    whole_units,
 )
 from tallyspark.functions.labels import ARRIVAL, COUNT_COLUMNS, GOING_HOME, GUT, MITTEL, SCHLECHT
 from tallyspark.operators.facts import (
@@ -720,7 +721,7 @@ def session_duration_profile(sessions: DataFrame) -> DataFrame:
     is exact; it keeps one counter per distinct length, and lengths in whole
     minutes take few distinct values.
     """
-    minutes = F.timestamp_diff("MINUTE", F.col("started_at"), F.col("ended_at"))
+    minutes = whole_units("started_at", "ended_at", 60)
     timed = sessions.where(
         is_closed() & F.col("started_at").isNotNull() & (F.col("ended_at") >= F.col("started_at"))
     ).select("school_id", "phase", minutes.alias("minutes"))
@@ -752,7 +753,7 @@ def late_vote_report(votes: DataFrame, sessions: DataFrame, classes: DataFrame)
     return late.groupBy("school_id", F.to_date("voted_at").alias("date")).agg(
         F.count(F.lit(1)).alias("late_votes"),
         F.count_distinct("session_id").alias("late_sessions"),
-        F.max(F.timestamp_diff("MINUTE", F.col("ended_at"), F.col("voted_at"))).alias("max_minutes_late"),
+        F.max(whole_units("ended_at", "voted_at", 60)).alias("max_minutes_late"),
     )
 
 
@@ -847,7 +848,7 @@ def session_first_vote_delay(sessions: DataFrame, votes: DataFrame) -> DataFrame
             "school_id",
             "phase",
             (F.col("first_vote") < F.col("started_at")).alias("early"),
-            F.timestamp_diff("SECOND", F.col("started_at"), F.col("first_vote")).alias("delay"),
+            whole_units("started_at", "first_vote", 1).alias("delay"),
         )
     )
     in_order = F.when(~F.col("early"), F.col("delay"))

@@ -11,7 +11,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyspark.functions.exprs import is_closed, is_open, known_total, label_counts
+from tallyspark.functions.exprs import is_closed, is_open, known_total, label_counts, whole_units
 from tallyspark.functions.labels import COUNT_COLUMNS, UNKNOWN_CLASS
 from tallyspark.operators.facts import CLASS_KEY, SESSION_KEY, session_vote_totals
 
@@ -216,7 +216,7 @@ def stale_open_sessions(
             "class_id",
             "class_name",
             "started_at",
-            F.timestamp_diff("HOUR", F.col("started_at"), as_of_col).cast("bigint").alias("age_hours"),
+            whole_units("started_at", as_of_col, 3600).alias("age_hours"),
         )
     )
 
@@ -234,3 +234,27 @@ def classes_with_several_open(sessions: DataFrame) -> DataFrame:
         )
         .where(F.col("open_count") >= 2)
     )
+
+
+def class_silence_report(classes: DataFrame, sessions: DataFrame, min_days: int = 5) -> DataFrame:
+    """Classes without a closed session on their school's last ``min_days`` or more school days.
+
+    A school day is a date on which the school closed a session of any class,
+    so weekends and holidays do not count. A class that never had one is
+    judged from the day it was created, or over all days if that is unknown.
+    """
+    closed = sessions.where(is_closed() & F.col("started_at").isNotNull()).select(
+        "school_id", "class_id", F.to_date("started_at").alias("date")
+    )
+    # One entry per calendar day and school, so the lists stay short.
+    days = closed.groupBy("school_id").agg(F.collect_set("date").alias("days"))
+    last = closed.groupBy(*CLASS_KEY).agg(F.max("date").alias("last_session_date"))
+    since = F.coalesce("last_session_date", F.to_date("created_at"))
+    return (
+        classes.join(last, CLASS_KEY, "left")
+        .join(days, "school_id")
+        .withColumn("_since", since)
+        .withColumn("silent_days", F.size(F.filter("days", lambda d: F.col("_since").isNull() | (d > F.col("_since")))).cast("bigint"))
+        .where(F.col("silent_days") >= min_days)
+        .select("school_id", "class_id", "class_name", "last_session_date", "silent_days")
+    )

@@ -21,6 +21,7 @@ COLUMNS = {
     "class_participation_trend": "school_id string, class_name string, school_year date, closed_sessions bigint, vote_rows bigint, avg_votes double",
     "class_phase_selection": "school_id string, vote_id bigint, class_name string, phase string, vote string",
     "class_report": "school_id string, class_name string, gut_count bigint, mittel_count bigint, schlecht_count bigint, total_votes bigint, pct_gut double, pct_schlecht double, closed_sessions bigint, last_voted_at timestamp_ntz",
+    "class_silence_report": "school_id string, class_id bigint, class_name string, last_session_date date, silent_days bigint",
     "class_status": "school_id string, class_id bigint, class_name string, is_active boolean, phase string, total_votes bigint",
     "class_totals": "school_id string, class_name string, gut_count bigint, mittel_count bigint, schlecht_count bigint, total_votes bigint, last_voted_at timestamp_ntz",
     "class_vote_counts": "school_id string, class_name string, vote string, vote_count bigint",
@@ -72,6 +73,7 @@ COLUMNS = {
     "stream_school_kpis": "school_id string, gut_count bigint, mittel_count bigint, schlecht_count bigint, total_votes bigint",
     "stream_session_tallies": "school_id string, session_id bigint, gut_count bigint, mittel_count bigint, schlecht_count bigint, total_votes bigint",
     "stream_vote_facts": "school_id string, vote_id bigint, vote string, voted_at timestamp_ntz, phase string, session_start timestamp_ntz, class_name string, class_id bigint, session_id bigint, date date, hour int",
+    "tap_bursts": "school_id string, session_id bigint, vote string, burst_start timestamp_ntz, burst_end timestamp_ntz, taps bigint, session_votes bigint",
     "top_bad_classes": "school_id string, rank int, class_name string, total_votes bigint, pct_schlecht double",
     "validate_legacy_sheet": "school_id string, phase string, gut_count bigint, mittel_count bigint, schlecht_count bigint, timestamp string, bad_time boolean, bad_phase boolean, null_count boolean, negative_count boolean",
     "vote_date_bounds": "school_id string, first_date date, last_date date",
