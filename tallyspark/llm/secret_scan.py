@@ -5,7 +5,9 @@ Unicode escapes are replaced (one new layer), and each base64 run or escaped
 byte string that holds text, or a compressed stream of text, gives a layer of
 its own. That goes on until no layer gives a new one. A layer equal to one it
 came from is not opened again, so self-containing archives end. Findings in
-inner layers are mapped to the part of the original text they came from.
+inner layers are mapped to the part of the original text they came from. A
+layer can be reached before and after the escapes around it are replaced; it is
+opened once for each part of the original text.
 """
 
 from __future__ import annotations
@@ -133,11 +135,17 @@ class Unwrapper:
         self.unopened = 0
 
     def layers(self, text: str):
-        work = [Layer(text)]
+        work, seen = [Layer(text)], set()
         while work:
             layer = work.pop()
             yield layer
-            work += [inner for inner in self._inner(layer) if not layer.inside(inner.text)]
+            for inner in self._inner(layer):
+                if not inner.text:
+                    continue
+                place = (hashlib.sha256(inner.text.encode("utf-8", "surrogatepass")).digest(), *inner.span(0, len(inner.text)))
+                if place not in seen and not layer.inside(inner.text):
+                    seen.add(place)
+                    work.append(inner)
 
     def _blob(self, layer: Layer, raw: bytes, start: int, end: int):
         """A layer for readable bytes found at ``start:end``, through any compression around them."""

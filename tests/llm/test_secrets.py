@@ -54,6 +54,20 @@ def test_layers():
     assert ("assign", inner) in hidden(inner)
 
 
+def test_layers_reached_in_several_ways_are_opened_once():
+    """Each layer can be entered before and after its escapes are replaced, which doubles the ways at every level."""
+    text = SECRET
+    for _ in range(24):
+        text = base64.b64encode(text.encode()).decode() + " %41"
+    opened = list(secret_scan.Unwrapper().layers(text))
+    assert len(opened) <= 2 * 24 + 2
+    assert secret_scan.find_secrets(text)[1] == [("assign", 0, len(text) - 4)]
+
+
+def test_escapes_that_stand_for_nothing():
+    assert secret_scan.find_secrets("&#xD800;") == ([], [], 0)
+
+
 def test_a_stream_beyond_the_room_is_reported():
     bomb = base64.b64encode(zlib.compress(b"\0" * 10_000_000)).decode()
     assert secret_scan.find_secrets(bomb, max_expanded=1 << 20)[2] == 1
