@@ -194,7 +194,7 @@ def score_texts(docs: DataFrame, train: Column, id_col: str = "doc_id", text_col
     The model learns from the rows that ``train`` holds for. ``base_score`` uses
     single words only, each count raised by 0.1; ``score`` uses contexts of up
     to ``order - 1`` words. A null text counts as empty: its only token is the
-    end. Ids must be distinct.
+    end. Ids may be null or repeated; each row is scored alone.
     """
     spark = docs.sparkSession
     rows = docs.select(F.col(id_col).alias("id"), body(text_col).alias("body"), F.coalesce(train, F.lit(False)).alias("train"))
@@ -217,16 +217,16 @@ def score_texts(docs: DataFrame, train: Column, id_col: str = "doc_id", text_col
     scored = rows.select("id", "body").mapInArrow(
         score, f"id {kind}, n_tokens long, n_known long, logs double, path double, rare array<struct<word:binary,n:long>>"
     )
-    scored = cut_lineage(spark, scored, f"{folder}/scored")
+    scored = cut_lineage(spark, scored.withColumn("row", F.monotonically_increasing_id()), f"{folder}/scored")
     # Rare words are below the share by definition, so none of them is a hot key.
-    rare = scored.select("id", F.explode("rare").alias("r")).select("id", "r.word", "r.n")
-    rare = rare.join(counts.select("word", F.col("train").alias("count")), "word").groupBy("id").agg(
+    rare = scored.select("row", F.explode("rare").alias("r")).select("row", "r.word", "r.n")
+    rare = rare.join(counts.select("word", F.col("train").alias("count")), "word").groupBy("row").agg(
         F.sum(F.log10(F.col("count") + ADDED) * F.col("n")).alias("rare_logs"),
         F.sum(F.when(F.col("count") > 0, F.col("n")).otherwise(0)).alias("rare_known"), F.sum("n").alias("rare_n"),
     )
     whole = F.lit(math.log10(all_train + ADDED * (distinct + 1)))
     zero = lambda name: F.coalesce(name, F.lit(0))
-    return scored.join(rare, "id", "left").select(
+    return scored.join(rare, "row", "left").select(
         F.col("id").alias(id_col), "n_tokens", (F.col("n_known") + zero("rare_known")).alias("n_known"),
         F.lit(all_train).cast("long").alias("train_tokens"),
         (F.col("logs") + zero("rare_logs") - F.col("n_tokens") * whole).alias("base_score"),

@@ -6,6 +6,7 @@ import math
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -55,6 +56,13 @@ def test_context_helps_on_unseen_texts(spark):
     assert all(r.score > r.base_score + 10 for r in rows)
 
 
+def test_rows_that_share_an_id_are_scored_alone(spark):
+    texts = ["a b a b c", "rare words", "a b", "a b a rare"]
+    df = lambda ids: spark.createDataFrame(list(zip(ids, texts, strict=True)), "doc_id long, text string")
+    score = lambda ids: sorted((r.n_tokens, r.n_known, r.base_score, r.score) for r in lm.score_texts(df(ids), F.lit(True), share=4).collect())
+    assert np.array(score([1, 1, None, None])) == pytest.approx(np.array(score([1, 2, 3, 4])))
+
+
 def test_no_rows_and_no_training(docs, no_docs):
     assert lm.score_texts(no_docs, F.lit(True)).count() == 0
     assert {r.n_known for r in lm.score_texts(docs, F.lit(False)).collect()} == {0}
