@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyspark.llm.rows import body, without_ids
+from tallyspark.llm.rows import body, numbered, without_rows
 from tallyspark.plans.storage import cut_lineage, run_folder
 
 #: Leading bytes of a text that order the splitters.
@@ -33,9 +33,9 @@ def _mark_runs(largest: bool) -> Callable[[Iterable[pa.RecordBatch]], Iterator[p
 
         def flush(into: list[list], edge: bool) -> None:
             for ids, digest in runs:
-                known = [i for i in ids if i is not None]
-                keep = (max if largest else min)(known, default=None)
-                at = ids.index(keep)
+                # Equal texts are in order of their ids, nulls first.
+                at = len(ids) - 1 if largest else min(ids.count(None), len(ids) - 1)
+                keep = ids[at]
                 into[0] += ids
                 into[1] += [digest] * len(ids)
                 into[2] += [keep] * len(ids)
@@ -114,6 +114,13 @@ def exact_duplicates(
 
 
 def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", keep: str = "smallest") -> DataFrame:
-    """``docs`` with one row left of each group of equal texts; ids must be distinct."""
-    groups = exact_duplicates(docs, id_col, text_col, keep)
-    return without_ids(docs, id_col, groups.filter(~F.col("kept")).select(id_col))
+    """``docs`` with one row left of each group of equal texts.
+
+    That is the row with the smallest or largest id. A row without id stays
+    only if its group has no ids, and of rows that share text and id one stays.
+    """
+    stored, row = numbered(docs, "exact_duplicates_rows")
+    last_choice = F.col(id_col).isNotNull() if keep == "largest" else F.col(id_col).isNull()
+    place = F.struct(last_choice.alias("choice"), F.col(id_col).alias("id"), F.col(row).alias("row"))
+    groups = exact_duplicates(stored.select(place.alias("place"), F.col(text_col).alias("text")), "place", "text", keep)
+    return without_rows(stored, row, groups.filter(~F.col("kept")).select("place.row"))

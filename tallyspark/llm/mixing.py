@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyspark.llm.rows import body, map_rows
+from tallyspark.llm.rows import body, map_rows, numbered
 from tallyspark.plans.storage import cut_lineage, run_folder
 
 WEIGHTS = (3.0, 1.0, 2.0)
@@ -138,22 +138,30 @@ def slots(spark, sources: list[Source], shard_slots: int = SHARD_SLOTS) -> DataF
 def mix(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
     weights: Sequence[float] = WEIGHTS, share: float = SHARE, most: float = MOST_REPEATS, block_words: int = BLOCK_WORDS,
+    row_col: str | None = None,
 ) -> DataFrame:
     """Per row: its id, size, source_size, target (both of its source), taken, and ``ranges``.
 
     Sizes are counts of words between ASCII white space; a null text has none.
     ``ranges`` lists the taken stretches of the row's words: first, end (not
     included), times. No row's words are taken more than ``most`` times,
-    rounded up. Rows that share an id are placed one after the other. The
-    sources, of which a weighted mix has few, are planned on the driver.
+    rounded up. Rows that share an id are placed one after the other;
+    ``row_col``, a number that tells them apart, is returned as ``row`` if
+    given. The sources, of which a weighted mix has few, are planned on the driver.
     """
     spark = docs.sparkSession
     kind = docs.schema[id_col].dataType.simpleString()
     folder = run_folder(spark, "mix")
     sized = map_rows(
-        docs.select(F.struct(F.col(id_col).alias("id"), F.col(source_col).cast("string").alias("source")).alias("row"), body(text_col)),
-        lambda text: (len(text.split()),), f"row struct<id:{kind},source:string>, size long", ["size"], [pa.int64()],
-    ).select("row.id", "row.source", "size")
+        docs.select(
+            F.struct(
+                F.col(id_col).alias("id"), F.col(source_col).cast("string").alias("source"),
+                (F.col(row_col) if row_col else F.monotonically_increasing_id()).alias("row"),
+            ).alias("doc"),
+            body(text_col),
+        ),
+        lambda text: (len(text.split()),), f"doc struct<id:{kind},source:string,row:long>, size long", ["size"], [pa.int64()],
+    ).select("doc.id", "doc.source", "doc.row", "size")
     sized = cut_lineage(spark, sized, f"{folder}/sizes")
     found = sized.groupBy("source").agg(F.sum("size"), F.count(F.lit(1))).collect()
     sizes = {s: n for s, n, _ in found}
@@ -166,14 +174,13 @@ def mix(
     rows = sized.join(F.broadcast(named), F.col("source").eqNullSafe(F.col("name"))).drop("source", "name")
     rows = rows.withColumn("stretch", F.pmod(F.xxhash64("id"), F.lit(stretches)))
     # A source's stream is made of stretches; places are counted within each, then shifted.
-    before = Window.partitionBy("number", "stretch").orderBy("id", "size").rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy("number", "stretch").orderBy("id", "size", "row").rowsBetween(Window.unboundedPreceding, -1)
     shift = Window.partitionBy("number").orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
     shifts = rows.groupBy("number", "stretch").agg(F.sum("size").alias("n")).select(
         "number", "stretch", F.coalesce(F.sum("n").over(shift), F.lit(0)).alias("shift")
     )
     placed = rows.withColumn("start", F.coalesce(F.sum("size").over(before), F.lit(0))).join(shifts, ["number", "stretch"])
-    placed = placed.select("id", "size", "number", "source_size", "target", (F.col("start") + F.col("shift")).alias("start"))
-    placed = placed.withColumn("row", F.monotonically_increasing_id())
+    placed = placed.select("row", "id", "size", "number", "source_size", "target", (F.col("start") + F.col("shift")).alias("start"))
     placed = cut_lineage(spark, placed, f"{folder}/places")
 
     size = F.lit(block_words)
@@ -195,6 +202,7 @@ def mix(
     return placed.join(taken, "row", "left").withColumn("ranges", F.coalesce("ranges", none)).select(
         F.col("id").alias(id_col), "size", "source_size", "target",
         F.aggregate("ranges", F.lit(0).cast("long"), lambda n, r: n + (r["end"] - r["first"]) * r["times"]).alias("taken"), "ranges",
+        *(["row"] if row_col else []),
     )
 
 
@@ -218,8 +226,9 @@ def taken_texts(text: str, ranges: list[tuple[int, int, int]]) -> list[str]:
 
 
 def mixed_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", **options) -> DataFrame:
-    """The mix itself: the columns of ``docs``, a row for each pass over a document, with the text taken in it. Ids must be distinct."""
-    found = mix(docs, id_col, text_col, source_col, **options).select(F.col(id_col).alias("_taken_id"), "ranges").filter(F.size("ranges") > 0)
+    """The mix itself: the columns of ``docs``, a row for each pass over a document, with the text taken in it."""
+    stored, row = numbered(docs, "mix_rows")
+    found = mix(stored, id_col, text_col, source_col, row_col=row, **options).select(F.col("row").alias(row), "ranges").filter(F.size("ranges") > 0)
 
     @F.pandas_udf("array<string>")
     def cut(texts, ranges):
@@ -227,6 +236,5 @@ def mixed_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
         return pd.Series([taken_texts(t or "", [(r["first"], r["end"], r["times"]) for r in rs]) for t, rs in zip(texts, ranges, strict=True)])
 
-    joined = docs.join(found, docs[id_col].eqNullSafe(found["_taken_id"]))
-    texts = joined.withColumn("_taken", F.explode(cut(F.col(text_col), F.col("ranges"))))
-    return texts.select(*[F.col("_taken").alias(text_col) if c == text_col else docs[c] for c in docs.columns])
+    taken = F.explode(cut(stored[text_col], found["ranges"])).alias(text_col)
+    return stored.join(found, row).select(*[taken if c == text_col else stored[c] for c in docs.columns])

@@ -8,8 +8,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: Rows up to which a list of ids is broadcast (16 MB of 64-bit ids); beyond it, joins shuffle.
-BROADCAST_IDS = 2_000_000
+from tallyspark.plans.storage import cut_lineage, run_folder
+
+#: Rows up to which a list of row numbers is broadcast (16 MB of 64-bit numbers); beyond it, joins shuffle.
+BROADCAST_ROWS = 2_000_000
 
 
 def body(text: str | Column) -> Column:
@@ -38,12 +40,25 @@ def map_rows(df: DataFrame, row: Callable[..., tuple], schema: str, names: list[
     return df.mapInArrow(run, schema)
 
 
-def without_ids(docs: DataFrame, id_col: str, dropped: DataFrame) -> DataFrame:
-    """``docs`` without the rows whose id is in ``dropped`` (one column, stored, so cheap to count).
+def numbered(docs: DataFrame, job: str) -> tuple[DataFrame, str]:
+    """``docs`` with a number for each row, and that column's name.
+
+    Ids may be null or repeated, these numbers are neither. The table is
+    stored with them, so they stay the same however often it is read.
+    """
+    name = "_row"
+    while name in map(str.lower, docs.columns):
+        name = f"_{name}"
+    spark = docs.sparkSession
+    return cut_lineage(spark, docs.withColumn(name, F.monotonically_increasing_id()), run_folder(spark, job)), name
+
+
+def without_rows(stored: DataFrame, row_col: str, dropped: DataFrame) -> DataFrame:
+    """A :func:`numbered` table without the numbers in ``dropped`` (one column, cheap to count), and without its numbers.
 
-    A list of at most BROADCAST_IDS ids is broadcast, so the texts are not shuffled.
+    A list of at most BROADCAST_ROWS numbers is broadcast, so the texts are not shuffled.
     """
-    gone = dropped.toDF("_gone")
-    if gone.limit(BROADCAST_IDS + 1).count() <= BROADCAST_IDS:
+    gone = dropped.toDF(row_col)
+    if gone.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS:
         gone = F.broadcast(gone)
-    return docs.join(gone, docs[id_col].eqNullSafe(gone["_gone"]), "left_anti")
+    return stored.join(gone, row_col, "left_anti").drop(row_col)

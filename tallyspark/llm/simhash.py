@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyspark.llm.components import connected
-from tallyspark.llm.rows import body, map_rows, without_ids
+from tallyspark.llm.rows import body, map_rows, numbered, without_rows
 from tallyspark.plans.storage import cut_lineage, run_folder
 
 HASH_SEED = 42
@@ -208,9 +208,15 @@ def near_duplicates(
 def drop_near_duplicates(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 3, most_bits: int = MAX_BITS
 ) -> DataFrame:
-    """``docs`` with one row left of each component, the one with the smallest id; ids must be distinct."""
+    """``docs`` with one row left of each component, the one with the smallest id.
+
+    A row without id stays only if its component has no ids, and of a
+    component's rows that share the smallest id one stays.
+    """
     spark = docs.sparkSession
-    found = near_duplicates(docs, id_col, text_col, shingle_words, most_bits)
-    dropped = found.filter(~F.col(id_col).eqNullSafe(F.col("component_id"))).select(id_col)
-    dropped = cut_lineage(spark, dropped, run_folder(spark, "near_duplicates_dropped"))
-    return without_ids(docs, id_col, dropped)
+    stored, row = numbered(docs, "near_duplicates_rows")
+    place = F.struct(F.col(id_col).isNull().alias("choice"), F.col(id_col).alias("id"), F.col(row).alias("row"))
+    placed = stored.select(place.alias("place"), F.col(text_col).alias("text"))
+    found = near_duplicates(placed, "place", "text", shingle_words, most_bits)
+    dropped = found.filter(F.col("place.row") != F.col("component_id.row")).select("place.row")
+    return without_rows(stored, row, cut_lineage(spark, dropped, run_folder(spark, "near_duplicates_dropped")))

@@ -60,6 +60,19 @@ def test_drops_keep_all_columns(docs, texts):
     assert near.count() == len({r.component_id for r in simhash.near_duplicates(docs).collect()})
 
 
+@pytest.mark.parametrize("keep", ["smallest", "largest"])
+def test_drops_tell_rows_with_one_id_apart(spark, keep):
+    """One row of each text stays, whatever ids its rows share with other texts."""
+    same, other, third = ("one two three four", "five six seven eight nine", "ten eleven twelve")
+    rows = [(5, same), (5, same), (5, other), (7, same), (None, other), (None, third), (None, third), (1, same)]
+    df = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    pick = min if keep == "smallest" else max
+    exact = sorted(exact_dedup.drop_exact_duplicates(df, keep=keep).collect(), key=lambda r: r.text)
+    assert exact == [(5, other), (pick(1, 7), same), (None, third)]
+    near = sorted(simhash.drop_near_duplicates(df).collect(), key=lambda r: r.text)
+    assert near == [(5, other), (1, same), (None, third)]
+
+
 def plain_fingerprint(text: str | None, k: int = 3) -> int:
     words = (text or "").encode().lower().split()
     if not words:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import numpy as np
 import pytest
 
@@ -57,6 +59,16 @@ def test_mixed_documents(docs, texts):
     assert got == taken
 
 
+def test_mixed_documents_with_repeated_ids(spark):
+    """Each row's own text is taken, at most twice."""
+    rows = [(1, f"a{i} b{i} c{i}", "s") for i in range(20)] + [(None, f"n{i}", "s") for i in range(5)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(3)
+    got = Counter((r.doc_id, r.text) for r in mixing.mixed_documents(df).collect())
+    assert sum(len(text.split()) * n for (_, text), n in got.items()) == round(1.5 * 65)
+    whole = {(i, t) for i, t, _ in rows}
+    assert all(n <= 2 and any(i == j and text in t for j, t in whole) for (i, text), n in got.items())
+
+
 def test_no_rows(no_docs):
     assert mixing.mix(no_docs).count() == 0
     assert mixing.mixed_documents(no_docs).count() == 0
