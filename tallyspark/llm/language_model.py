@@ -6,8 +6,9 @@ context, at a cost. A text is read once from left to right.
 
 Counts cover the whole corpus. Words and n-grams that make up at least a
 2^-20th of all tokens become arcs; there can be no more than 2^20 of them for
-each length, so the automaton fits every executor at any input size. The
-counts of all rarer words, which the root state needs too, are joined.
+each length, so the automaton fits every executor at any input size. All rarer
+words and n-grams stay in a distributed table. It holds what each adds to the
+automaton's path, and is joined to the texts, so every count has its effect.
 """
 
 from __future__ import annotations
@@ -16,15 +17,19 @@ import math
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyspark.llm.rows import body
-from tallyspark.plans.storage import cut_lineage, run_folder
+from tallyspark.llm.rows import body, map_rows
+from tallyspark.plans.storage import cut_lineage, run_folder, write_table
 
+#: Distinct n-grams that a task counts before it hands them on, which bounds its memory.
+COUNTED_AT_ONCE = 1 << 19
 #: The token after a text's last word; no word can hold this byte.
 END = b"\n"
 #: Added to each count of a single word.
@@ -34,6 +39,8 @@ DISCOUNT = 0.75
 #: One over the share of all tokens from which words and n-grams become arcs.
 ARC_SHARE = 1 << 20
 _WORD_BITS = 21
+#: Bytes of a common word's code in an n-gram; a rare word's code is longer.
+_CODE_BYTES = 3
 
 
 def tokens(text: bytes) -> list[bytes]:
@@ -61,25 +68,39 @@ def word_counts(docs: DataFrame) -> DataFrame:
     return found.groupBy("word").agg(F.sum("train").alias("train"), F.sum("total").alias("total"))
 
 
+def word_codes(text_tokens: list[bytes], codes: dict[bytes, bytes]) -> list[bytes]:
+    """Each word's code: short if common, else the word itself between marks. No code begins another, so n-grams can join them."""
+    return [codes.get(t) or b"\xff\xff" + t + b" " for t in text_tokens]
+
+
+def ngrams(parts: list[bytes], length: int) -> Iterator[bytes]:
+    """The n-grams of one length in a text's word codes."""
+    return map(b"".join, zip(*(parts[i:] for i in range(length)), strict=False))
+
+
 @dataclass
 class Automaton:
     """States, arcs and failure arcs of the model. State 0 knows no context.
 
     ``arcs`` maps ``state << 21 | word`` to the next state and the arc's log10
-    probability; ``fail`` and ``penalty`` give a state's failure arc.
+    probability; ``fail`` and ``penalty`` give a state's failure arc. ``codes``
+    are the common words' codes, ``with_arc`` all n-grams that have an arc.
     """
 
     words: dict[bytes, int]
-    log_count: list[float]
+    log_word: list[float]
     known: list[bool]
     arcs: dict[int, tuple[int, float]]
+    codes: dict[bytes, bytes]
+    with_arc: set[bytes]
+    order: int
     fail: list[int] = field(default_factory=lambda: [0])
     penalty: list[float] = field(default_factory=lambda: [0.0])
 
     def score(self, text: bytes) -> tuple[int, int, float, float, Counter]:
-        """Tokens, known tokens, sums of the words' log counts and of the path, and the words without an arc.
+        """Tokens, known tokens, sums of the words' own log10 probabilities and of the path, and the n-grams without an arc.
 
-        Those words' own probabilities are still to be added to both sums.
+        What those add to both sums is still to be joined.
         """
         words, arcs, fail, penalty = self.words, self.arcs, self.fail, self.penalty
         text_tokens = tokens(text)
@@ -96,10 +117,11 @@ class Automaton:
                 state = fail[state]
             state = arc[0]
             path += arc[1]
-        rare = Counter(t for t, w in zip(text_tokens, found, strict=True) if w is None) if None in found else Counter()
+        parts, with_arc = word_codes(text_tokens, self.codes), self.with_arc
+        rare = Counter(g for length in range(1, self.order + 1) for g in ngrams(parts, length) if g not in with_arc)
         common = Counter(found)
         del common[None]
-        logs = sum(self.log_count[w] * n for w, n in common.items())
+        logs = sum(self.log_word[w] * n for w, n in common.items())
         return len(found), sum(n for w, n in common.items() if self.known[w]), logs, path, rare
 
     def log_prob(self, state: int, word: int) -> float:
@@ -117,77 +139,111 @@ class Automaton:
         return arc[0]
 
 
-def _context_states(ids: np.ndarray, kept: list[np.ndarray]) -> np.ndarray:
-    """Per position the number of the kept n-gram that ends there, or -1. ``kept``: sorted keys by length, from two."""
-    at = ids
-    for keys in kept:
-        key = np.where((at[:-1] >= 0) & (ids[1:] >= 0), at[:-1] << _WORD_BITS | ids[1:], -1)
-        place = np.minimum(np.searchsorted(keys, key), max(len(keys) - 1, 0))
-        hit = keys[place] == key if len(keys) else np.zeros(len(key), bool)
-        at = np.concatenate([[-1], np.where(hit, place, -1)])
-    return at
+def _cuts(gram: bytes, length: int) -> tuple[int, int]:
+    """Where an n-gram's second and last word begin."""
+    if len(gram) == _CODE_BYTES * length:
+        return _CODE_BYTES, len(gram) - _CODE_BYTES
+    starts, at = [], 0
+    while at < len(gram):
+        starts.append(at)
+        at = gram.index(b" ", at + 2) + 1 if gram[at] == 0xFF else at + _CODE_BYTES
+    return starts[1], starts[-1]
 
 
-def ngram_counts(docs: DataFrame, words: dict[bytes, int], kept: list[np.ndarray]) -> DataFrame:
-    """Counts of the training rows' n-grams one word longer than ``kept``, if all their parts are arcs.
+def ngram_counts(docs: DataFrame, codes: Broadcast, length: int) -> DataFrame:
+    """Counts of all the training rows' n-grams of one length: gram, second and last (where those words begin), n."""
+    types = {"gram": pa.binary(), "second": pa.int32(), "last": pa.int32(), "n": pa.int64()}
 
-    A rarer part would make the whole too rare. ``key``: the context's number, then the word's.
-    """
-    shared = docs.sparkSession.sparkContext.broadcast((words, kept))
+    def listed(counts: Counter) -> pa.RecordBatch:
+        second, last = zip(*(_cuts(g, length) for g in counts), strict=True) if counts else ((), ())
+        columns = zip((counts.keys(), second, last, counts.values()), types.values(), strict=True)
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in columns], list(types))
 
     def count(source: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, kept = shared.value
+        counts = Counter()
         for batch in source:
-            keys = []
             for text in batch.column(0).to_pylist():
-                ids = np.array([words.get(t, -1) for t in tokens(text)], np.int64)
-                context = _context_states(ids, kept)[:-1]
-                both = (context >= 0) & (ids[1:] >= 0)
-                keys.append(context[both] << _WORD_BITS | ids[1:][both])
-            if keys:
-                key, n = np.unique(np.concatenate(keys), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(n.astype(np.int64))], ["key", "n"])
+                counts.update(ngrams(word_codes(tokens(text), codes.value), length))
+                if len(counts) >= COUNTED_AT_ONCE:
+                    yield listed(counts)
+                    counts = Counter()
+        yield listed(counts)
 
-    found = docs.filter("train").select("body").mapInArrow(count, "key long, n long")
-    return found.groupBy("key").agg(F.sum("n").alias("n"))
+    found = docs.filter("train").select("body").mapInArrow(count, "gram binary, second int, last int, n long")
+    return found.groupBy("gram", "second", "last").agg(F.sum("n").alias("n"))
 
 
-def build(counts: DataFrame, docs: DataFrame, order: int, share: int = ARC_SHARE) -> tuple[Automaton, int, int]:
-    """The automaton, the number of training tokens and of distinct ones. ``counts``: as of :func:`word_counts`."""
+def build(counts: DataFrame, docs: DataFrame, order: int, share: int = ARC_SHARE, folder: str | None = None) -> tuple[Automaton, int, int]:
+    """The automaton, the number of training tokens and of distinct ones. ``counts``: as of :func:`word_counts`.
+
+    What the words and n-grams without an arc add is written to ``folder``/rare: gram, known, base, path.
+    """
+    spark = docs.sparkSession
+    folder = folder or run_folder(spark, "language_model")
     all_train, all_total, distinct = counts.agg(F.sum("train"), F.sum("total"), F.count_if(F.col("train") > 0)).first()
     all_train, all_total = all_train or 0, all_total or 0
     common = counts.filter(F.col("total") * share >= all_total).toArrow().sort_by("word")
     words = {w: i for i, w in enumerate(common["word"].to_pylist())}
+    codes = {w: i.to_bytes(_CODE_BYTES) for w, i in words.items()}
     n = common["train"].to_numpy().astype(float)
-    own = np.log10(n + ADDED)
     whole = math.log10(all_train + ADDED * (distinct + 1))
-    model = Automaton(words, own.tolist(), (n > 0).tolist(), {w: (0, p) for w, p in enumerate((own - whole).tolist())})
-    kept: list[np.ndarray] = []
-    arcs = list(range(len(words)))  # of the n-grams of one length, in order of their numbers
-    for _ in range(order - 1):
-        seen = ngram_counts(docs, words, kept).filter(F.col("n") * share >= all_train).toArrow().sort_by("key")
-        key, more = seen["key"].to_numpy(), seen["n"].to_numpy().astype(float)
-        context, word = key >> _WORD_BITS, (key & ((1 << _WORD_BITS) - 1)).tolist()
-        used, place = np.unique(context, return_inverse=True)
-        # A context's failure arc leads where its own last arc led so far: to the longest shorter context.
-        lower = [model.arcs[arcs[c]][0] for c in used.tolist()]
-        prob = (more - DISCOUNT) / n[context]
-        shorter = 10 ** np.array([model.log_prob(lower[i], w) for i, w in zip(place.tolist(), word, strict=True)])
-        left = 1 - np.bincount(place, prob, len(used))
-        free = 1 - np.bincount(place, shorter, len(used))
-        first = len(model.fail)
-        model.fail += lower
-        model.penalty += np.log10(np.maximum(left, 1e-12) / np.maximum(free, 1e-12)).tolist()
-        for state, c in enumerate(used.tolist(), first):
-            model.arcs[arcs[c]] = (state, model.arcs[arcs[c]][1])
-        arcs = [(first + i) << _WORD_BITS | w for i, w in zip(place.tolist(), word, strict=True)]
-        for arc, i, w, log in zip(arcs, place.tolist(), word, np.log10(prob).tolist(), strict=True):
-            model.arcs[arc] = (model.next_state(lower[i], w), log)
-        kept.append(key)
-        n = more
+    own = (np.log10(n + ADDED) - whole).tolist()
+    arcs = {w: (0, p) for w, p in enumerate(own)}
+    model = Automaton(words, own, (n > 0).tolist(), arcs, codes, set(codes.values()), order)
+    shared = spark.sparkContext.broadcast(codes)
+
+    coded = map_rows(counts.select("train", "word"), lambda word: (word_codes([word], shared.value)[0],), "train long, gram binary", ["gram"], [pa.binary()])
+    # Each n-gram with the log10 probability of its last word after the others.
+    lower = cut_lineage(spark, coded.select("gram", "train", (F.log10(F.col("train") + ADDED) - whole).alias("log")), f"{folder}/single")
+    added = lambda df, path: df.select("gram", F.lit(False).alias("known"), F.lit(0.0).alias("base"), path.alias("path"))
+    rare = [lower.filter(F.length("gram") > _CODE_BYTES).select("gram", (F.col("train") > 0).alias("known"), F.col("log").alias("base"), F.col("log").alias("path"))]
+    arc_of = {c: words[w] for w, c in codes.items()}  # of the n-grams of one length
+    for length in range(2, order + 1):
+        seen = ngram_counts(docs, shared, length).withColumn("suffix", F.substr("gram", F.col("second") + 1))
+        shorter = lower.select(F.col("gram").alias("suffix"), F.col("log").alias("shorter"))
+        seen = cut_lineage(spark, seen.join(shorter, "suffix").select("gram", "last", "n", "shorter"), f"{folder}/seen{length}")
+        seen = seen.withColumn("context", F.substr("gram", F.lit(1), F.col("last")))
+        left = F.count(F.lit(1)) * DISCOUNT / F.sum("n")
+        free = 1 - F.sum(F.pow(F.lit(10.0), "shorter"))
+        contexts = seen.groupBy("context").agg(F.sum("n").alias("whole"), F.log10(F.greatest(left, F.lit(1e-12)) / F.greatest(free, F.lit(1e-12))).alias("penalty"))
+        contexts = cut_lineage(spark, contexts, f"{folder}/contexts{length}")
+        often = lambda name, n, words: (F.length(name) == _CODE_BYTES * words) & (F.col(n) * share >= all_train)
+        # All common words are arcs, however few of their places are in training rows.
+        has_state = F.length("context") == _CODE_BYTES if length == 2 else often("context", "whole", length - 1)
+        has_arc = often("gram", "n", length)
+        log = F.log10((F.col("n") - DISCOUNT) / F.col("whole"))
+
+        states: dict[bytes, int] = {}
+        for context, penalty in _pairs(contexts.filter(has_state).select("context", "penalty")):
+            arc = arc_of[context]
+            # A context's failure arc leads where its own last arc led so far: to the longest shorter context.
+            model.fail.append(model.arcs[arc][0])
+            model.penalty.append(penalty)
+            states[context] = len(model.fail) - 1
+        for context, state in states.items():
+            model.arcs[arc_of[context]] = (state, model.arcs[arc_of[context]][1])
+        found = _pairs(seen.filter(has_arc).join(contexts, "context").select("gram", log))
+        arc_of = {}
+        for gram, prob in found:
+            state, word = states[gram[:-_CODE_BYTES]], int.from_bytes(gram[-_CODE_BYTES:])
+            arc_of[gram] = state << _WORD_BITS | word
+            model.arcs[arc_of[gram]] = (model.next_state(model.fail[state], word), prob)
+        model.with_arc.update(arc_of)
+
+        lower = seen.join(contexts, "context").select("gram", "n", "shorter", "penalty", log.alias("log"))
+        rare.append(added(contexts.filter(~has_state).withColumnRenamed("context", "gram"), F.col("penalty")))
+        rare.append(added(lower.filter(~has_arc), F.col("log") - F.col("penalty") - F.col("shorter")))
+    write_table(reduce(DataFrame.unionByName, rare), f"{folder}/rare")
     return model, all_train, distinct
 
 
+def _pairs(df: DataFrame) -> Iterator[tuple]:
+    """The rows of a small table of two columns, in order of the first."""
+    found = df.toArrow()
+    found = found.sort_by(found.column_names[0])
+    return zip(found.column(0).to_pylist(), found.column(1).to_pylist(), strict=True)
+
+
 def score_texts(docs: DataFrame, train: Column, id_col: str = "doc_id", text_col: str = "text", order: int = 2, share: int = ARC_SHARE) -> DataFrame:
     """Per row: its id, n_tokens, n_known, train_tokens, base_score and score (log10 probabilities of the text).
 
@@ -200,35 +256,33 @@ def score_texts(docs: DataFrame, train: Column, id_col: str = "doc_id", text_col
     rows = docs.select(F.col(id_col).alias("id"), body(text_col).alias("body"), F.coalesce(train, F.lit(False)).alias("train"))
     folder = run_folder(spark, "language_model")
     counts = cut_lineage(spark, word_counts(rows), f"{folder}/words")
-    model, all_train, distinct = build(counts, rows, order, share)
+    model, all_train, _ = build(counts, rows, order, share, folder)
     shared = spark.sparkContext.broadcast(model)
     kind = docs.schema[id_col].dataType.simpleString()
 
     def score(source: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
-        rare_type = pa.list_(pa.struct([("word", pa.binary()), ("n", pa.int64())]))
+        rare_type = pa.list_(pa.struct([("gram", pa.binary()), ("n", pa.int64())]))
         for batch in source:
             made = list(map(model.score, batch.column(1).to_pylist()))
             columns = list(zip(*made, strict=True)) if made else [()] * 5
-            rare = pa.array([[{"word": w, "n": n} for w, n in r.items()] for r in columns[4]], rare_type)
+            rare = pa.array([[{"gram": g, "n": n} for g, n in r.items()] for r in columns[4]], rare_type)
             arrays = [batch.column(0), *(pa.array(c, t) for c, t in zip(columns[:4], (pa.int64(), pa.int64(), pa.float64(), pa.float64()), strict=True)), rare]
             yield pa.RecordBatch.from_arrays(arrays, ["id", "n_tokens", "n_known", "logs", "path", "rare"])
 
     scored = rows.select("id", "body").mapInArrow(
-        score, f"id {kind}, n_tokens long, n_known long, logs double, path double, rare array<struct<word:binary,n:long>>"
+        score, f"id {kind}, n_tokens long, n_known long, logs double, path double, rare array<struct<gram:binary,n:long>>"
     )
     scored = cut_lineage(spark, scored.withColumn("row", F.monotonically_increasing_id()), f"{folder}/scored")
-    # Rare words are below the share by definition, so none of them is a hot key.
-    rare = scored.select("row", F.explode("rare").alias("r")).select("row", "r.word", "r.n")
-    rare = rare.join(counts.select("word", F.col("train").alias("count")), "word").groupBy("row").agg(
-        F.sum(F.log10(F.col("count") + ADDED) * F.col("n")).alias("rare_logs"),
-        F.sum(F.when(F.col("count") > 0, F.col("n")).otherwise(0)).alias("rare_known"), F.sum("n").alias("rare_n"),
+    # What has no arc is below the share of the words or training tokens, so none of it is a hot key there.
+    values = spark.read.schema("gram binary, known boolean, base double, path double").parquet(f"{folder}/rare")
+    rare = scored.select("row", F.explode("rare").alias("r")).select("row", "r.gram", "r.n").join(values, "gram").groupBy("row").agg(
+        F.sum(F.when(F.col("known"), F.col("n")).otherwise(0)).alias("rare_known"),
+        F.sum(F.col("base") * F.col("n")).alias("rare_base"), F.sum(F.col("path") * F.col("n")).alias("rare_path"),
     )
-    whole = F.lit(math.log10(all_train + ADDED * (distinct + 1)))
     zero = lambda name: F.coalesce(name, F.lit(0))
     return scored.join(rare, "row", "left").select(
         F.col("id").alias(id_col), "n_tokens", (F.col("n_known") + zero("rare_known")).alias("n_known"),
         F.lit(all_train).cast("long").alias("train_tokens"),
-        (F.col("logs") + zero("rare_logs") - F.col("n_tokens") * whole).alias("base_score"),
-        (F.col("path") + zero("rare_logs") - zero("rare_n") * whole).alias("score"),
+        (F.col("logs") + zero("rare_base")).alias("base_score"), (F.col("path") + zero("rare_path")).alias("score"),
     )

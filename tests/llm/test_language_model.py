@@ -41,6 +41,40 @@ def test_each_state_gives_a_distribution(spark, order):
         assert total + 10 ** (cost + unknown) == pytest.approx(1)
 
 
+def direct_score(train: list[list[bytes]], text: list[bytes], order: int) -> float:
+    """The model written out: each word after the longest context seen, all counts kept."""
+    counts = Counter(tuple(t[i : i + k]) for t in train for k in range(1, order + 1) for i in range(len(t) - k + 1))
+    follow: dict = {}
+    for gram in counts:
+        follow.setdefault(gram[:-1], []).append(gram[-1])
+    n, v = sum(map(len, train)), len(follow.get((), []))
+
+    def prob(context: tuple, word: bytes) -> float:
+        if not context:
+            return (counts[word,] + 0.1) / (n + 0.1 * (v + 1))
+        after = follow.get(context)
+        if not after:
+            return prob(context[1:], word)
+        whole = sum(counts[*context, w] for w in after)
+        if counts[*context, word]:
+            return (counts[*context, word] - 0.75) / whole
+        return 0.75 * len(after) / whole / (1 - sum(prob(context[1:], w) for w in after)) * prob(context[1:], word)
+
+    return sum(math.log10(prob(tuple(text[max(i - order + 1, 0) : i]), w)) for i, w in enumerate(text))
+
+
+@pytest.mark.parametrize("order", [2, 3])
+@pytest.mark.parametrize("share", [lm.ARC_SHARE, 100, 12])
+def test_rare_ngrams_keep_their_counts(spark, order, share):
+    """Also if only some, or hardly any, words and n-grams have arcs."""
+    rng = random.Random(8)
+    texts = [" ".join(rng.choices("abcdefghijkl", [30, 20, 9, 5, 3, 2, 1, 1, 1, 1, 1, 1], k=rng.randint(0, 12))) for _ in range(40)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    split = [lm.tokens(t.encode()) for t in texts]
+    for row in lm.score_texts(docs, F.col("doc_id") % 4 != 0, order=order, share=share).collect():
+        assert row.score == pytest.approx(direct_score([t for i, t in enumerate(split) if i % 4], split[row.doc_id], order))
+
+
 def test_context_helps_on_unseen_texts(spark):
     rng = random.Random(4)
     chain = {w: rng.sample("abcdefghijkl", 3) for w in "abcdefghijkl"}
