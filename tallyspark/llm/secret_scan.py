@@ -3,7 +3,7 @@
 A worklist starts with the text itself. Each layer is scanned; then its URL and
 Unicode escapes are replaced (one new layer), and each base64 run or escaped
 byte string that holds text, or a compressed stream of text, gives a layer of
-its own. That goes on until no layer gives a new one. A layer equal to one it
+its own. Lines of wrapped base64 are also decoded together. That goes on until no layer gives a new one. A layer equal to one it
 came from is not opened again, so self-containing archives end. Findings in
 inner layers are mapped to the part of the original text they came from. A
 layer can be reached before and after the escapes around it are replaced; it is
@@ -39,6 +39,8 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 
 ESCAPES = re.compile(r"(?:%[0-9A-Fa-f]{2})+|(?:\\u[0-9A-Fa-f]{4})+|(?:\\x[0-9A-Fa-f]{2})+|\\U[0-9A-Fa-f]{8}|&#(?:[0-9]{1,7}|[xX][0-9A-Fa-f]{1,6});")
 BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
+#: The next line of wrapped base64, from the line break on.
+NEXT_LINE = re.compile(r"\r?\n[\x20\t]*([A-Za-z0-9+/_-]+)(={0,2})")
 #: Bytes that one text's compressed layers may expand to; what lies beyond is reported as unopened.
 MAX_EXPANDED = 64 << 20
 
@@ -127,6 +129,26 @@ def _unescape(run: str) -> bytes:
     return chr(code).encode() if code < 0x110000 and not 0xD800 <= code < 0xE000 else b""
 
 
+def _base64(run: str) -> bytes | None:
+    """What a run of either base64 alphabet stands for, padded or not."""
+    run = run.rstrip("=").replace("-", "+").replace("_", "/")
+    return None if len(run) % 4 == 1 else binascii.a2b_base64(run + "=" * (-len(run) % 4))
+
+
+def _wrapped(text: str, first: re.Match) -> list[tuple[int, int]]:
+    """The lines' parts that may continue a base64 run: all of one width, the last one up to that."""
+    lines, width, end = [first.span()], len(first[0]), first.end()
+    while not first[0].endswith("=") and (line := NEXT_LINE.match(text, end)):
+        size = len(line[1])
+        if len(lines) > 1 and size > width:
+            break
+        width, end = max(width, size), line.end()
+        lines.append((line.start(1), end))
+        if line[2] or size < width:
+            break
+    return lines
+
+
 class Unwrapper:
     """Gives a text's layers, each once, the text itself first."""
 
@@ -164,11 +186,21 @@ class Unwrapper:
         text = layer.text
         if "%" in text or "\\" in text or "&#" in text:
             yield from self._escaped(layer)
+        joined = 0
         for m in BASE64.finditer(text):
-            run = m[0].rstrip("=").replace("-", "+").replace("_", "/")
-            if len(run) % 4 == 1:
-                continue
-            yield from self._blob(layer, binascii.a2b_base64(run + "=" * (-len(run) % 4)), *m.span())
+            if (raw := _base64(m[0])) is not None:
+                yield from self._blob(layer, raw, *m.span())
+            if m.start() >= joined and len(lines := _wrapped(text, m)) > 1:
+                joined = lines[-1][0]
+                yield from self._joined(layer, lines)
+
+    def _joined(self, layer: Layer, lines: list[tuple[int, int]]):
+        """A layer for wrapped base64. A word on the line before or after it can look like a part of it."""
+        for part in (lines, lines[:-1], lines[1:], lines[1:-1]):
+            raw = _base64("".join(layer.text[a:b] for a, b in part)) if len(part) > 1 else None
+            if raw is not None and (found := list(self._blob(layer, raw, part[0][0], part[-1][1]))):
+                yield from found
+                return
 
     def _escaped(self, layer: Layer):
         """One layer with all readable escapes replaced, and a layer for each escaped compressed stream."""

@@ -54,6 +54,32 @@ def test_layers():
     assert ("assign", inner) in hidden(inner)
 
 
+def test_wrapped_base64_is_decoded_as_a_whole():
+    """Plain and compressed, at the widths of MIME and PEM, between lines that look like base64 themselves."""
+    rng = random.Random(9)
+    text = " ".join("".join(rng.choices("ghijklmn", k=7)) for _ in range(40))
+    for width, end in ((76, "\n"), (64, "\r\n"), (64, "\n  ")):
+        for cut in range(30, 60, 3):
+            for raw in (f"{text[:cut]} {SECRET} {text}".encode(), gzip.compress(f"{text} {SECRET}".encode())):
+                once = base64.b64encode(raw).decode()
+                run = end.join(once[i : i + width] for i in range(0, len(once), width))
+                for before, after in (("see ", " there"), ("-----BEGIN CERTIFICATE-----\n", "\n-----END"), ("x\n", "\nthere")):
+                    whole = before + run + after
+                    found = [whole[a:b] for k, a, b in secret_scan.find_secrets(whole)[1] if k == "assign"]
+                    assert any(f.startswith(run[:width]) and run.rstrip("=") in f for f in found)
+
+
+def test_nested_wrapped_base64_stays_cheap():
+    for lines in (2, 3, 10):
+        text = SECRET * 3
+        for _ in range(20):
+            text = base64.b64encode(text.encode()).decode()
+            width = max(-(-len(text) // lines // 4) * 4, 16)
+            text = "\n".join(text[i : i + width] for i in range(0, len(text), width))
+        assert len(list(secret_scan.Unwrapper().layers(text))) < 2000
+        assert ("assign", 0, len(text)) in secret_scan.find_secrets(text)[1]
+
+
 def test_layers_reached_in_several_ways_are_opened_once():
     """Each layer can be entered before and after its escapes are replaced, which doubles the ways at every level."""
     text = SECRET
