@@ -7,18 +7,21 @@ its own. Lines of wrapped base64 are also decoded together. That goes on until n
 came from is not opened again, so self-containing archives end. Findings in
 inner layers are mapped to the part of the original text they came from. A
 layer can be reached before and after the escapes around it are replaced; it is
-opened once for each part of the original text.
+opened once for each part of the original text. Long compressed texts are read
+in pieces, cut where nothing that is searched for can lie across.
 """
 
 from __future__ import annotations
 
 import binascii
 import bz2
+import codecs
 import hashlib
 import lzma
 import re
 import zlib
 from bisect import bisect_right
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -41,7 +44,9 @@ ESCAPES = re.compile(r"(?:%[0-9A-Fa-f]{2})+|(?:\\u[0-9A-Fa-f]{4})+|(?:\\x[0-9A-F
 BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
 #: The next line of wrapped base64, from the line break on.
 NEXT_LINE = re.compile(r"\r?\n[\x20\t]*([A-Za-z0-9+/_-]+)(={0,2})")
-#: Bytes that one text's compressed layers may expand to; what lies beyond is reported as unopened.
+#: Where no finding, escape or base64 run goes on: after a character that none of them has, or between two plain words.
+BREAK = re.compile(r"""[^A-Za-z0-9+/_.=\-"'\x20:%\\&#;\r\n\t]|[A-Za-z0-9]\x20(?=[A-Za-z0-9])|\n(?=\n)""")
+#: Bytes of a compressed stream that are expanded at a time.
 MAX_EXPANDED = 64 << 20
 
 
@@ -91,30 +96,72 @@ def scan(text: str) -> list[tuple[str, int, int]]:
     return found + [("hex", *m.span()) for m in HEX.finditer(text)]
 
 
-def _readable(raw: bytes) -> str | None:
-    """The text that ``raw`` holds, if it is text."""
+def _texts(chunks: Iterator[bytes]) -> Iterator[str]:
+    """The text in a stream of bytes; a ValueError if it is not text."""
+    decoder = codecs.getincrementaldecoder("utf-8")()
+    for chunk in chunks:
+        text = decoder.decode(chunk)
+        if not (text.isprintable() or all(c.isprintable() or c.isspace() for c in text)):
+            raise ValueError("not text")
+        yield text
+    decoder.decode(b"", True)
+
+
+def _is_text(chunks: Iterator[bytes]) -> bool:
     try:
-        text = raw.decode()
-    except UnicodeDecodeError:
-        return None
-    return text if text and (text.isprintable() or all(c.isprintable() or c.isspace() for c in text)) else None
+        return sum(map(len, _texts(chunks))) > 0
+    except ValueError:
+        return False
 
 
-def _expand(raw: bytes, most: int) -> tuple[bytes | None, bool]:
-    """What a gzip, zlib, bzip2 or xz stream holds; whether ``most`` bytes were not enough."""
+def _pieces(texts: Iterator[str], size: int) -> Iterator[str]:
+    """A text in pieces of about ``size``, longer where it has no break."""
+    kept = ""
+    for text in texts:
+        kept += text
+        window = 1 << 12
+        while len(kept) >= size:
+            ends = [m.end() for m in BREAK.finditer(kept, max(len(kept) - window, 0), len(kept))]
+            if ends:
+                yield kept[: ends[-1]]
+                kept = kept[ends[-1] :]
+            if ends or window >= len(kept):
+                break
+            window *= 8
+    if kept:
+        yield kept
+
+
+def _opener(raw: bytes):
+    """A decompressor for a gzip, zlib, bzip2 or xz stream that starts like ``raw``."""
     if raw[:2] == b"\x1f\x8b" or raw[:1] == b"\x78" and len(raw) > 2 and (raw[0] * 256 + raw[1]) % 31 == 0:
-        opener = zlib.decompressobj(47)
-    elif raw[:3] == b"BZh":
-        opener = bz2.BZ2Decompressor()
-    elif raw[:6] == b"\xfd7zXZ\x00":
-        opener = lzma.LZMADecompressor()
-    else:
-        return None, False
-    try:
-        out = opener.decompress(raw, most + 1)
-    except (zlib.error, OSError, EOFError, lzma.LZMAError):
-        return None, False
-    return (None, True) if len(out) > most else (out, False)
+        return zlib.decompressobj(47)
+    if raw[:3] == b"BZh":
+        return bz2.BZ2Decompressor()
+    return lzma.LZMADecompressor() if raw[:6] == b"\xfd7zXZ\x00" else None
+
+
+def _expand(chunks: Iterator[bytes], size: int) -> Iterator[bytes]:
+    """What all members of a compressed stream hold, at most ``size`` bytes at a time."""
+    data, first = b"", True
+    while True:
+        while len(data) < 6 and (chunk := next(chunks, None)) is not None:
+            data = (data + chunk).lstrip(b"\0")
+        if (opener := _opener(data)) is None:
+            return
+        while not opener.eof:
+            try:
+                out = opener.decompress(data, size)
+            except (zlib.error, OSError, lzma.LZMAError):
+                if first:
+                    raise
+                return  # what follows the last member is not one
+            data = getattr(opener, "unconsumed_tail", b"")
+            if out:
+                yield out
+            elif not data and not opener.eof and (data := next(chunks, None)) is None:
+                return
+        data, first = opener.unused_data.lstrip(b"\0"), False
 
 
 def _unescape(run: str) -> bytes:
@@ -153,34 +200,51 @@ class Unwrapper:
     """Gives a text's layers, each once, the text itself first."""
 
     def __init__(self, max_expanded: int = MAX_EXPANDED) -> None:
-        self.room = max_expanded
+        self.size = max_expanded
         self.unopened = 0
 
     def layers(self, text: str):
-        work, seen = [Layer(text)], set()
+        # Of each layer on the way to the current one, the inner layers still to come.
+        work, seen = [iter([Layer(text)])], set()
         while work:
-            layer = work.pop()
-            yield layer
-            for inner in self._inner(layer):
-                if not inner.text:
+            layer = next(work[-1], None)
+            if layer is None:
+                work.pop()
+                continue
+            if not layer.text and layer.parent is not None:
+                continue
+            if layer.parent is not None:
+                place = (hashlib.sha256(layer.text.encode("utf-8", "surrogatepass")).digest(), *layer.span(0, len(layer.text)))
+                if place in seen or layer.parent.inside(layer.text):
                     continue
-                place = (hashlib.sha256(inner.text.encode("utf-8", "surrogatepass")).digest(), *inner.span(0, len(inner.text)))
-                if place not in seen and not layer.inside(inner.text):
-                    seen.add(place)
-                    work.append(inner)
+                seen.add(place)
+            yield layer
+            work.append(self._inner(layer))
 
     def _blob(self, layer: Layer, raw: bytes, start: int, end: int):
-        """A layer for readable bytes found at ``start:end``, through any compression around them."""
+        """Layers for readable bytes found at ``start:end``, through any compression around them."""
+        stream: Callable[[], Iterator[bytes]] = lambda: iter((raw,))
         seen = set()
-        while (text := _readable(raw)) is None:
-            out, full = _expand(raw, self.room)
-            self.unopened += full
-            if out is None or (digest := hashlib.sha256(raw).digest()) in seen:
-                return
-            seen.add(digest)
-            self.room -= len(out)
-            raw = out
-        yield Layer(text, layer, (0,), ((start, end),), (False,))
+        try:
+            while not _is_text(stream()):
+                if _opener(next(stream(), b"")[:6]) is None:
+                    self.unopened += bool(seen) and self._is_long(stream())
+                    return
+                digest = hashlib.sha256()
+                for chunk in stream():
+                    digest.update(chunk)
+                if digest.digest() in seen:
+                    return
+                seen.add(digest.digest())
+                stream = lambda outer=stream: _expand(outer(), self.size)
+        except (zlib.error, OSError, lzma.LZMAError):
+            return
+        for text in _pieces(_texts(stream()), self.size):
+            yield Layer(text, layer, (0,), ((start, end),), (False,))
+
+    def _is_long(self, chunks: Iterator[bytes]) -> bool:
+        length = 0
+        return any((length := length + len(chunk)) > self.size for chunk in chunks)
 
     def _inner(self, layer: Layer):
         text = layer.text
@@ -233,7 +297,7 @@ class Unwrapper:
 
 
 def find_secrets(text: str, max_expanded: int = MAX_EXPANDED) -> tuple[list, list, int]:
-    """Findings of the text as it stands, all findings with those of inner layers, and the streams left unopened.
+    """Findings of the text as it stands, all findings with those of inner layers, and the number of long streams without text.
 
     A finding is (kind, start, end) in code points of ``text``; both lists are
     in order of start, kind and end.
@@ -255,8 +319,8 @@ def secret_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
     ``base`` holds what the text shows as it stands, ``spans`` that and what its
     encoded layers hold. A null text counts as empty and gives empty arrays.
-    Compressed layers are opened up to ``max_expanded`` bytes a text; streams
-    beyond it are counted in ``unopened``.
+    Compressed layers are read whole, ``max_expanded`` bytes at a time;
+    ``unopened`` counts those longer than that which hold no text.
     """
     item = pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())])
     kind = docs.schema[id_col].dataType.simpleString()

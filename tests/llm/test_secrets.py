@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import base64
+import bz2
 import gzip
+import lzma
 import random
 import re
 import zlib
@@ -99,6 +101,28 @@ def test_a_stream_beyond_the_room_is_reported():
     assert secret_scan.find_secrets(bomb, max_expanded=1 << 20)[2] == 1
 
 
+def test_long_streams_are_read_to_the_end():
+    """In pieces that cut no secret and no inner layer, with nothing taken from the streams after them."""
+    rng = random.Random(10)
+    word = lambda: "".join(rng.choices("ghijklmn", k=rng.randint(1, 9)))
+    for pack in (gzip.compress, zlib.compress, bz2.compress, lzma.compress, lambda raw: bz2.compress(gzip.compress(raw))):
+        for _ in range(20):
+            inner = base64.b64encode(f"{word()} {SECRET} {word() * 9}".encode()).decode()
+            for secret in (SECRET, "password = 'hunter2abc", inner, "\n".join(inner[i : i + 40] for i in range(0, len(inner), 40))):
+                text = " ".join(word() for _ in range(rng.randint(100, 200))) + f" {secret} é " + word()
+                blobs = [base64.b64encode(pack(x.encode())).decode() for x in (text, SECRET)]
+                whole = " , ".join(blobs)
+                found = secret_scan.find_secrets(whole, max_expanded=64)
+                assert found[1:] == (secret_scan.find_secrets(whole)[1], 0)
+                assert {whole[a:b] for k, a, b in found[1] if k == "assign"} >= set(blobs)
+
+
+def test_all_members_of_a_stream_are_read():
+    for pack in (gzip.compress, bz2.compress, lzma.compress):
+        blob = base64.b64encode(pack(b"first ") + pack(SECRET.encode()) + b"\0\0").decode()
+        assert hidden(blob) == [("assign", blob)]
+
+
 def test_odd_rows(docs, no_docs, texts):
     got = {r.doc_id: r for r in secret_scan.secret_spans(docs).collect()}
     assert len(got) == len(texts)
