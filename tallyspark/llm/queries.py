@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyspark.llm import bpe, exact_dedup, language_model, mixing, quality, secret_scan, sharding, simhash, topk, warc
+from tallyspark.llm import bpe, exact_dedup, language_model, mixing, quality, secret_scan, sharding, simhash, topk, vector_codes, warc
 from tallyspark.llm.rows import table
 from tallyspark.plans.storage import run_folder
 
@@ -98,3 +98,16 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of equal documents, of which the one with the largest id stays."""
     return exact_dedup.exact_duplicates(table(spark, data_dir, "documents"), keep="largest")
+
+
+def vector_code_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's code with its error, the error of all vectors with its label, and a digest of the codebooks."""
+    coded, books = vector_codes.compress_vectors(table(spark, data_dir, "embeddings"))
+    by_label = coded.groupBy(F.col("label").alias("of_label")).agg(F.sum("error").alias("label_error"))
+    return coded.join(by_label, F.col("label").eqNullSafe(F.col("of_label"))).select(
+        F.col("id").alias("vec_id"),
+        F.lower(F.array_join(F.transform("code", lambda c: F.lpad(F.hex(c), 2, "0")), "")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(vector_codes.codebook_digest(books)).alias("codebooks_sha256"),
+    )
