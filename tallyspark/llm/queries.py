@@ -11,7 +11,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyspark.llm import bpe, exact_dedup, language_model, mixing, quality, secret_scan, sharding, simhash, topk, vector_codes, warc
+from tallyspark.llm import (
+    bpe, exact_dedup, language_model, mixing, quality, repeated_text, secret_scan, sharding, simhash, topk, vector_codes, warc,
+)
 from tallyspark.llm.rows import table
 from tallyspark.plans.storage import run_folder
 
@@ -111,3 +113,10 @@ def vector_code_digests(spark: SparkSession, data_dir: str) -> DataFrame:
         "label_error",
         F.lit(vector_codes.codebook_digest(books)).alias("codebooks_sha256"),
     )
+
+
+def repeated_text_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document is removed as repeated text, and a digest of what stays."""
+    cut = repeated_text.remove_repeats(table(spark, data_dir, "documents"))
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, s: total + s["end"] - s["start"])
+    return cut.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
