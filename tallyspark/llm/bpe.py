@@ -14,7 +14,7 @@ import codecs
 import hashlib
 import json
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -206,6 +206,11 @@ class Encoder:
         special = sorted(vocabulary.special, key=len, reverse=True)
         self.special = re.compile("(" + "|".join(map(re.escape, special)) + ")") if special else None
 
+    def forget(self) -> None:
+        """Frees all that was remembered; the vocabulary stays."""
+        self.recent, self.older = {}, {}
+        self.vocabulary.known.clear()
+
     def _chunk(self, chunk: str) -> bytes:
         tokens = self.older.get(chunk)
         if tokens is None:
@@ -250,29 +255,31 @@ def encoder(path: str) -> Encoder:
     return Encoder(Vocabulary(path))
 
 
-def _tokens(vocabulary_path: str, decode: bool):
+def _coded(vocabulary_path: str, outputs: Callable[[list[bytes], Vocabulary], dict[str, pa.Array]]) -> Callable:
+    """Encodes texts and turns a batch's token ids into columns. Workers outlive their tasks, so what they remember is freed."""
+
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = encoder(vocabulary_path)
-        for batch in batches:
-            ids, texts = [], []
-            for text in batch.column(1).to_pylist():
-                raw = coder.encode(text or "")
-                ids.append(raw)
-                if decode:
-                    back = Decoder(coder.vocabulary).feed(np.frombuffer(raw, "<u4").tolist(), True)
-                    texts.append(hashlib.sha256(back.encode()).hexdigest())
-            if decode:
-                arrays = [pa.array([len(i) // 4 for i in ids], pa.int64()), pa.array([hashlib.sha256(i).hexdigest() for i in ids]), pa.array(texts, pa.string())]
-                names = ["n_tokens", "ids_sha256", "decoded_sha256"]
-            else:
-                flat = np.frombuffer(b"".join(ids), "<u4").astype(np.int32)
-                ends = np.cumsum([0, *(len(i) // 4 for i in ids)], dtype=np.int32)
-                arrays, names = [pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))], ["tokens"]
-            yield pa.RecordBatch.from_arrays([batch.column(0), *arrays], [batch.schema.names[0], *names])
+        try:
+            for batch in batches:
+                columns = outputs([coder.encode(text or "") for text in batch.column(1).to_pylist()], coder.vocabulary)
+                yield pa.RecordBatch.from_arrays([batch.column(0), *columns.values()], [batch.schema.names[0], *columns])
+        finally:
+            coder.forget()
 
     return run
 
 
+def _decoded(ids: list[bytes], vocabulary: Vocabulary) -> list[str]:
+    return [Decoder(vocabulary).feed(np.frombuffer(raw, "<u4").tolist(), True) for raw in ids]
+
+
+def _token_lists(ids: list[bytes]) -> pa.Array:
+    flat = np.frombuffer(b"".join(ids), "<u4").astype(np.int32)
+    ends = np.cumsum([0, *(len(i) // 4 for i in ids)], dtype=np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))
+
+
 def encode_texts(docs: DataFrame, vocabulary_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per row: its id and ``tokens``, the text's token ids. A null text counts as empty and has none.
 
@@ -280,14 +287,33 @@ def encode_texts(docs: DataFrame, vocabulary_path: str, id_col: str = "doc_id",
     must be able to read ``vocabulary_path``.
     """
     kind = docs.schema[id_col].dataType.simpleString()
-    return docs.select(id_col, text_col).mapInArrow(_tokens(vocabulary_path, False), f"`{id_col}` {kind}, tokens array<int>")
+    return docs.select(id_col, text_col).mapInArrow(
+        _coded(vocabulary_path, lambda ids, _: {"tokens": _token_lists(ids)}), f"`{id_col}` {kind}, tokens array<int>"
+    )
+
+
+def encode_and_decode(docs: DataFrame, vocabulary_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Per row: its id, ``tokens`` as of :func:`encode_texts`, and ``text``, decoded from them."""
+    kind = docs.schema[id_col].dataType.simpleString()
+    both = lambda ids, vocabulary: {"tokens": _token_lists(ids), "text": pa.array(_decoded(ids, vocabulary), pa.string())}
+    return docs.select(id_col, text_col).mapInArrow(_coded(vocabulary_path, both), f"`{id_col}` {kind}, tokens array<int>, text string")
 
 
 def round_trip_digests(docs: DataFrame, vocabulary_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per row: its id, the number of tokens, and SHA-256 digests of the token ids and of the text decoded from them."""
     kind = docs.schema[id_col].dataType.simpleString()
+    digest = lambda data: hashlib.sha256(data).hexdigest()
+
+    def digests(ids: list[bytes], vocabulary: Vocabulary) -> dict[str, pa.Array]:
+        texts = [digest(text.encode()) for text in _decoded(ids, vocabulary)]
+        return {
+            "n_tokens": pa.array([len(i) // 4 for i in ids], pa.int64()),
+            "ids_sha256": pa.array(map(digest, ids), pa.string()),
+            "decoded_sha256": pa.array(texts, pa.string()),
+        }
+
     return docs.select(id_col, text_col).mapInArrow(
-        _tokens(vocabulary_path, True), f"`{id_col}` {kind}, n_tokens long, ids_sha256 string, decoded_sha256 string"
+        _coded(vocabulary_path, digests), f"`{id_col}` {kind}, n_tokens long, ids_sha256 string, decoded_sha256 string"
     )
 
 

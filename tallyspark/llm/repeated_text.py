@@ -80,7 +80,8 @@ class Anchors:
             step = min(covered, self.reach - covered)
             least = np.minimum(least[:-step], least[step:])
             covered += step
-        at = np.unique(least & np.uint64((1 << 20) - 1)).astype(np.int64)
+        at = (least & np.uint64((1 << 20) - 1)).astype(np.int64)
+        at = at[np.flatnonzero(np.diff(at, prepend=-1))]  # later windows never choose earlier places
         return at, hashed[at]
 
 
