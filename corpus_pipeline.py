@@ -36,8 +36,8 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 
 def training_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Token ids of each text."""
-    return bpe.encode_texts(docs, queries.vocabulary_path())
+    """Token ids of each text, and the text decoded from them."""
+    return bpe.encode_and_decode(docs, queries.vocabulary_path())
 
 
 STAGES = [
