@@ -29,14 +29,14 @@ from tallyspark.plans.storage import cut_lineage, run_folder
 #: Letters of words, A-Z lower-cased: all of them are one byte in Latin-1.
 LETTERS = "A-Za-zÀ-ÿ"
 #: Distinct words that a task counts before it hands them on, which bounds its memory.
-COUNTED_AT_ONCE = 1 << 18
+COUNTED_AT_ONCE = 1 << 17
 #: Words of one branch that are searched at once.
 BLOCK = 50_000
 #: Letters by how often they occur in the languages of the alphabet; those whose counts tell most come first.
 _COMMON = "etaoinrshldcumfpgwybvkxjqz"
 _TRIE_GROUPS = 20
 #: Pairs of branches or words that are looked at together.
-_PAIRS = 1 << 18
+_PAIRS = 1 << 15
 #: Differences of the two large groups' counts between near words: each unordered pair of branches once.
 _STEPS = [(0, 0), (1, 0), (0, 1), (1, -1)]
 
@@ -60,9 +60,9 @@ def word_counts(docs: DataFrame, text_col: str, least_letters: int) -> DataFrame
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = Counter()
         for batch in batches:
-            for text in batch.column(0).to_pylist():
+            for text in batch.column(0):
                 # Bytes are lower-cased from A to Z only.
-                counts.update(words.findall(text.lower().decode()))
+                counts.update(words.findall(text.as_py().lower().decode()))
                 if len(counts) >= COUNTED_AT_ONCE:
                     yield listed(counts)
                     counts = Counter()
