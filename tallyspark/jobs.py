@@ -20,9 +20,10 @@ from tallyspark.operators import maintenance as M
 from tallyspark.operators import quality as Q
 from tallyspark.operators import reports as R
 from tallyspark.operators import sessions as S
+from tallyspark.operators import timelines as TL
 from tallyspark.operators import facts as FA
 from tallyspark.operators.ordering import display_order
-from tallyspark.plans import dashboard, extracts, incremental, publishing
+from tallyspark.plans import dashboard, extracts, incremental, moves, publishing
 from tallyspark.functions.exprs import known_total
 from tallyspark.plans.storage import job_folder, run_folder
 from tallyspark.sources import legacy
@@ -318,7 +319,7 @@ def merge_live_events(spark, data_dir):
         read_table(spark, data_dir, "poll_events"),
         read_table(spark, data_dir, "sessions"),
         read_table(spark, data_dir, "votes"),
-        f"{job_folder(spark, 'merge_live_events', data_dir)}/merged_votes",
+        job_folder(spark, "merge_live_events", data_dir),
         run_folder(spark, "merge_live_events"),
     )
 
@@ -515,3 +516,60 @@ def class_silence_report(spark, data_dir):
 def tap_bursts(spark, data_dir):
     """Bursts of taps on one button within a session."""
     return Q.tap_bursts(read_table(spark, data_dir, "votes"), read_table(spark, data_dir, "sessions"))
+
+
+# ---------------------------------------------------------------- moments and changes
+
+
+dashboard_cube = _facts_report(R.dashboard_cube)
+mood_shift_days = _facts_report(TL.mood_shift_days)
+
+
+def peak_open_sessions(spark, data_dir):
+    """Per school and day: the most sessions open at one moment."""
+    return TL.peak_open_sessions(read_table(spark, data_dir, "sessions"))
+
+
+def board_as_of(spark, data_dir):
+    """The live board as it stood at 08:00 on every Monday."""
+    t = _t(spark, data_dir)
+    return TL.board_as_of(t.sessions, t.classes, t.votes)
+
+
+def live_mood_alerts(spark, data_dir):
+    """Sessions in which half of ten or more votes were bad at some moment, kept up to date from the event stream."""
+    classes = read_table(spark, data_dir, "classes")
+    folder = job_folder(spark, "mood_alerts", data_dir)
+    events = ST.table_stream(spark, data_dir, "poll_events", POLL_EVENTS)
+    _drain(ST.start_mood_alerts(events, classes, f"{folder}/log", f"{folder}/_checkpoint", trigger={"availableNow": True}))
+    schema = ST.alert_rows(ST.alert_state(read_table(spark, data_dir, "poll_events")), classes).schema
+    latest = read_latest(spark, f"{folder}/log", schema, ["school_id", "session_id"])
+    return latest.where(F.col("active")).drop("active")
+
+
+def expire_open_sessions(spark, data_dir):
+    """Sessions of the event stream with their end; one left open for twelve hours has expired."""
+    folder = job_folder(spark, "session_spans", data_dir)
+    keys = ["school_id", "session_id"]
+    spans = ST.session_spans(ST.table_stream(spark, data_dir, "poll_events", POLL_EVENTS))
+    _drain(ST.to_changelog(spans, f"{folder}/log", f"{folder}/_checkpoint", keys=keys))
+    return ST.ended_sessions(read_latest(spark, f"{folder}/log", spans.schema, keys))
+
+
+# ---------------------------------------------------------------- moving rows between tables
+
+
+def migrate_to_shared_tables(spark, data_dir):
+    """Votes with old and new ids, after all tables were written with ids that are unique across schools."""
+    return moves.migrate_to_shared_tables(spark, _t(spark, data_dir), run_folder(spark, "migrate_to_shared_tables"))
+
+
+def archive_school_year(spark, data_dir):
+    """Sessions closed before the school year 2024/25, moved to the per-session log; writes the next tables."""
+    return moves.archive_school_year(spark, _t(spark, data_dir), run_folder(spark, "archive_school_year"))
+
+
+def merge_duplicate_classes(spark, data_dir):
+    """The next sessions after classes with the same name, but for spacing, case and Unicode form, became one."""
+    t = _t(spark, data_dir)
+    return moves.merge_duplicate_classes(spark, t.classes, t.sessions, run_folder(spark, "merge_duplicate_classes"))

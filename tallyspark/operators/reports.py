@@ -858,3 +858,28 @@ def session_first_vote_delay(sessions: DataFrame, votes: DataFrame) -> DataFrame
         F.percentile(in_order, F.lit(0.5)).alias("median_seconds"),
         F.percentile(in_order, F.lit(0.9)).alias("p90_seconds"),
     )
+
+
+def dashboard_cube(votes: DataFrame, sessions: DataFrame, classes: DataFrame) -> DataFrame:
+    """Fact counts for every combination of day, phase and class, each split by value or summed over.
+
+    ``by_date``, ``by_phase`` and ``by_class`` tell which are split; a
+    dimension summed over is NULL. Facts without a time are in no day but in
+    all other rows. Facts are counted per session and day, then per value of
+    all three dimensions, before the eight groupings multiply the rows.
+    """
+    dims = {"date": "by_date", "phase": "by_phase", "class_name": "by_class"}
+    counts = [*COUNT_COLUMNS, "other_count"]
+    finest = (
+        fact_counts(votes, sessions, classes, by={"date": F.to_date("voted_at")})
+        .withColumn("other_count", F.col("all_votes") - known_total())
+        .groupBy("school_id", *dims)
+        .agg(*summed_counts(counts))
+    )
+    sets = [["school_id", *(d for i, d in enumerate(dims) if chosen >> i & 1)] for chosen in range(8)]
+    return (
+        finest.groupingSets([[F.col(c) for c in s] for s in sets], "school_id", *dims)
+        .agg(*[(F.grouping(d) == 0).alias(flag) for d, flag in dims.items()], *summed_counts(counts))
+        .where(~F.col("by_date") | F.col("date").isNotNull())
+        .select("school_id", *dims.values(), *dims, *counts, known_total().alias("total_votes"))
+    )

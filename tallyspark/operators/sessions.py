@@ -252,7 +252,8 @@ def class_silence_report(classes: DataFrame, sessions: DataFrame, min_days: int
     since = F.coalesce("last_session_date", F.to_date("created_at"))
     return (
         classes.join(last, CLASS_KEY, "left")
-        .join(days, "school_id")
+        .join(days, "school_id", "left")
+        .withColumn("days", F.coalesce("days", F.array().cast("array<date>")))
         .withColumn("_since", since)
         .withColumn("silent_days", F.size(F.filter("days", lambda d: F.col("_since").isNull() | (d > F.col("_since")))).cast("bigint"))
         .where(F.col("silent_days") >= min_days)

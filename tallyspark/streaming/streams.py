@@ -10,12 +10,14 @@ Once the input has drained, each stream equals its batch twin.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyspark.functions.exprs import known_total, label_counts
-from tallyspark.functions.labels import COUNT_COLUMNS, UNKNOWN_CLASS, VOTE_LABELS
+from tallyspark.functions.labels import COUNT_COLUMNS, SCHLECHT, UNKNOWN_CLASS, VOTE_LABELS
 from tallyspark.operators.facts import CLASS_KEY, SESSION_KEY, fact_counts, fact_sessions, vote_facts
 from tallyspark.operators.reports import daily_vote_counts
 from tallyspark.sources.schemas import POLL_EVENTS, VOTES
@@ -53,8 +55,11 @@ def table_stream(spark: SparkSession, data_dir: str, name: str, schema, **kw) ->
     folder is streamed from that folder, so files added later are picked up.
     """
     path = f"{data_dir.rstrip('/')}/{name}.parquet"
-    files = spark.read.schema(schema).parquet(path).inputFiles()
-    if len(files) == 1 and files[0].rstrip("/").endswith(f"/{name}.parquet"):
+    stored = spark.read.schema(schema).parquet(path)
+    row = stored.select("_metadata.file_name").first()
+    # One row tells, however many files there are; only a table without rows needs its files listed.
+    names = [row.file_name] if row else [f.rpartition("/")[2] for f in stored.inputFiles()]
+    if names == [f"{name}.parquet"]:
         return file_stream(spark, data_dir, schema, f"{name}.parquet", **kw)
     return file_stream(spark, path, schema, **kw)
 
@@ -305,3 +310,105 @@ def start_live_board(
         live_board_state(event_stream(spark, events)), path, checkpoint, trigger={"processingTime": refresh},
         prepare=lambda batch: board_rows(batch, classes), keys=SESSION_KEY,
     )
+
+
+def alert_state(events: DataFrame) -> DataFrame:
+    """Per session: its first opening, whether it was discarded, and the time of each counted vote and whether it is bad.
+
+    The tally's history is kept, not only its sums, as a late vote can change when a share was first reached.
+    """
+    kind = F.col("kind")
+    counted = (kind == "vote") & F.col("vote").isin(*VOTE_LABELS)
+    return events.groupBy(*SESSION_KEY).agg(
+        F.min(F.when(kind == "open", F.struct("event_time", F.col("class_id").isNull().alias("no_class"), "class_id"))).alias("opening"),
+        F.bool_or(kind == "discard").alias("discarded"),
+        F.collect_list(F.when(counted, F.struct(F.col("event_time").alias("at"), (F.col("vote") == SCHLECHT).cast("bigint").alias("bad")))).alias("taps"),
+    )
+
+
+def first_alert(taps: Column, min_votes: int, min_share: float) -> Column:
+    """The earliest moment at which enough of at least ``min_votes`` votes were bad: at, votes, bad; NULL if none.
+
+    Votes of the same time count together.
+    """
+    tally = lambda acc: F.struct(acc["at"].alias("at"), acc["votes"].alias("votes"), acc["bad"].alias("bad"))
+    reached = lambda acc: F.when((acc["votes"] >= min_votes) & (acc["bad"] * 100 >= acc["votes"] * min_share), tally(acc))
+    step = lambda at, votes, bad, alert: F.struct(at.alias("at"), votes.alias("votes"), bad.alias("bad"), alert.alias("alert"))
+    zero, no_time = F.lit(0).cast("bigint"), F.lit(None).cast("timestamp_ntz")
+    none = F.lit(None).cast("struct<at:timestamp_ntz,votes:bigint,bad:bigint>")
+    return F.aggregate(
+        F.array_sort(taps),
+        step(no_time, zero, zero, none),
+        lambda acc, tap: step(
+            tap["at"], acc["votes"] + 1, acc["bad"] + tap["bad"], F.coalesce(acc["alert"], F.when(tap["at"] > acc["at"], reached(acc)))
+        ),
+        lambda acc: F.coalesce(acc["alert"], reached(acc)),
+    )
+
+
+def alert_rows(state: DataFrame, classes: DataFrame, min_votes: int = 10, min_share: float = 50) -> DataFrame:
+    """Alerts of changed sessions; ``active`` is false where a discard withdrew one or none is due."""
+    return (
+        state.withColumn("alert", first_alert(F.col("taps"), min_votes, min_share))
+        .withColumn("class_id", F.col("opening.class_id"))
+        .join(classes.select(*CLASS_KEY, "class_name"), CLASS_KEY, "left")
+        .select(
+            *SESSION_KEY,
+            "class_id",
+            F.coalesce(F.nullif(F.col("class_name"), F.lit("")), F.lit(UNKNOWN_CLASS)).alias("class_name"),
+            F.col("alert.at").alias("alert_at"),
+            F.col("alert.votes").alias("votes_then"),
+            F.col("alert.bad").alias("schlecht_then"),
+            (F.col("opening").isNotNull() & ~F.col("discarded") & F.col("alert").isNotNull()).alias("active"),
+        )
+    )
+
+
+def start_mood_alerts(
+    stream: DataFrame, classes: DataFrame, path: str, checkpoint: str, trigger: dict | None = None, **limits
+) -> StreamingQuery:
+    """Keep the alerts of a lifecycle event stream; refreshed every ten seconds if no trigger is given.
+
+    They are read with :func:`tallyspark.streaming.changelog.read_latest`; rows with ``active`` false are no alerts.
+    """
+    return to_changelog(
+        alert_state(stream), path, checkpoint, trigger=trigger or {"processingTime": LIVE_REFRESH},
+        prepare=lambda batch: alert_rows(batch, classes, **limits), keys=SESSION_KEY,
+    )
+
+
+# The row of the session log that holds the latest event time of all schools; no session has a negative id.
+CLOCK_SESSION = -1
+
+
+def session_spans(events: DataFrame) -> DataFrame:
+    """Per session: first opening, last close or discard, whether it was discarded. One more row holds the latest event time of all.
+
+    That row lets a session expire although no event of its own arrives.
+    """
+    kind = F.col("kind")
+    clock = F.struct(F.lit("").alias("school_id"), F.lit(CLOCK_SESSION).cast("bigint").alias("session_id"), F.lit("clock").alias("kind"), "event_time")
+    both = events.select(F.explode(F.array(F.struct("school_id", "session_id", "kind", "event_time"), clock)).alias("e")).select("e.*")
+    return both.groupBy(*SESSION_KEY).agg(
+        F.min(F.when(kind == "open", F.col("event_time"))).alias("started_at"),
+        F.max(F.when(kind.isin("close", "discard"), F.col("event_time"))).alias("ended_at"),
+        F.bool_or(kind == "discard").alias("discarded"),
+        F.max(F.when(kind == "clock", F.col("event_time"))).alias("clock"),
+    )
+
+
+def ended_sessions(spans: DataFrame, max_open: timedelta = timedelta(hours=12)) -> DataFrame:
+    """Opened sessions with their end and state: discarded, closed, expired (open for ``max_open``) or open.
+
+    A close or discard counts however late it arrives, so it also corrects an expiry.
+    """
+    now = spans.where(F.col("session_id") == CLOCK_SESSION).select(F.max("clock")).scalar()
+    limit = F.col("started_at") + F.lit(max_open)
+    expired = F.col("ended_at").isNull() & (limit <= now)
+    return spans.where(F.col("started_at").isNotNull()).select(
+        *SESSION_KEY,
+        "started_at",
+        F.when(expired, limit).otherwise(F.col("ended_at")).alias("ended_at"),
+        F.when(F.col("discarded"), F.lit("discarded")).when(F.col("ended_at").isNotNull(), F.lit("closed"))
+        .when(expired, F.lit("expired")).otherwise(F.lit("open")).alias("state"),
+    )

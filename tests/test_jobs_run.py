@@ -26,7 +26,7 @@ def test_job_runs_on_odd_rows(spark, data_root, name):
 # Jobs reading a file stream need the source folder to exist, so they are left out.
 READ_ONLY = [
     n for n in job_names()
-    if not n.startswith(("stream_", "ingest_", "live_board")) and n != "incremental_daily_refresh"
+    if not n.startswith(("stream_", "ingest_", "live_", "expire_")) and n != "incremental_daily_refresh"
 ]
 
 

@@ -9,6 +9,15 @@ from tallyspark import jobs
 COLUMNS = {
     "active_session_count": "school_id string, open_sessions bigint",
     "active_sessions": "school_id string, session_id bigint, phase string, started_at timestamp_ntz, class_name string, gut_count bigint, mittel_count bigint, schlecht_count bigint, total_votes bigint",
+    "archive_school_year": "school_id string, session_id bigint, log_id bigint, logged_at timestamp_ntz, phase string, gut_count bigint, mittel_count bigint, schlecht_count bigint",
+    "board_as_of": "as_of timestamp_ntz, school_id string, session_id bigint, phase string, started_at timestamp_ntz, class_name string, gut_count bigint, mittel_count bigint, schlecht_count bigint, total_votes bigint",
+    "dashboard_cube": "school_id string, by_date boolean, by_phase boolean, by_class boolean, date date, phase string, class_name string, gut_count bigint, mittel_count bigint, schlecht_count bigint, other_count bigint, total_votes bigint",
+    "expire_open_sessions": "school_id string, session_id bigint, started_at timestamp_ntz, ended_at timestamp_ntz, state string",
+    "live_mood_alerts": "school_id string, session_id bigint, class_id bigint, class_name string, alert_at timestamp_ntz, votes_then bigint, schlecht_then bigint",
+    "merge_duplicate_classes": "school_id string, session_id bigint, class_id bigint, phase string, started_at timestamp_ntz, ended_at timestamp_ntz, is_discarded boolean",
+    "migrate_to_shared_tables": "school_id string, old_vote_id bigint, old_session_id bigint, vote_id bigint, session_id bigint, class_id bigint, vote string, voted_at timestamp_ntz",
+    "mood_shift_days": "school_id string, class_name string, shift_date date, days_before bigint, days_after bigint, pct_before double, pct_after double, score double, is_shift boolean",
+    "peak_open_sessions": "school_id string, date date, peak_open bigint, peak_at timestamp_ntz, peak_ended bigint",
     "append_votes": "school_id string, vote_id bigint, session_id bigint, vote string, voted_at timestamp_ntz",
     "apply_class_requests": "school_id string, class_id bigint, class_name string, created_at timestamp_ntz",
     "apply_session_requests": "school_id string, session_id bigint, class_id bigint, phase string, started_at timestamp_ntz, ended_at timestamp_ntz, is_discarded boolean",

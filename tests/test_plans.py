@@ -24,6 +24,7 @@ REPORTS = [
     "class_participation", "approx_session_size_quantiles", "data_quality_report",
     "session_quality_report", "legacy_repeat_groups", "session_duration_profile", "late_vote_report",
     "class_monthly_trend", "phase_gap_by_class", "class_participation_trend", "session_first_vote_delay",
+    "dashboard_cube", "mood_shift_days", "peak_open_sessions", "board_as_of",
 ]
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import time
+from datetime import datetime, timedelta
 from pathlib import Path
 
 from pyspark.sql import functions as F
@@ -313,3 +314,46 @@ def test_live_board_starts_with_its_refresh_and_keeps_skipped_times(spark, scrat
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert [r.since for r in board] == ["2024-03-31 02:30"]
+
+
+def test_mood_alerts_in_any_order_and_withdrawn(spark, tiny_dir, scratch):
+    """Events land shuffled and in two goes; a discard that arrives last withdraws its alert."""
+    events = read_table(spark, tiny_dir, "poll_events")
+    classes = read_table(spark, tiny_dir, "classes")
+    out, ckpt = f"{scratch}/alerts", f"{scratch}/ckpt"
+    start = lambda s: ST.start_mood_alerts(s, classes, out, ckpt, trigger={"availableNow": True}, min_votes=4)
+    run_in_two_goes(spark, events, schemas.POLL_EVENTS, scratch, start)
+    schema = ST.alert_rows(ST.alert_state(events), classes).schema
+    alerts = lambda: read_latest(spark, out, schema, ["school_id", "session_id"]).where("active").drop("active")
+    found = alerts().collect()
+    assert len(found) >= 3
+    sql = SQL["live_mood_alerts"].replace("votes_then >= 10", "votes_then >= 4")
+    assert diff(alerts(), tiny_dir, sql) is None
+
+    gone = found[0]
+    discard = [(gone.school_id, gone.session_id, "discard", None, None, None, gone.alert_at)]
+    spark.createDataFrame(discard, schemas.POLL_EVENTS).write.mode("append").parquet(f"{scratch}/landing")
+    drain(start(ST.file_stream(spark, f"{scratch}/landing", schemas.POLL_EVENTS)))
+    assert {(r.school_id, r.session_id) for r in alerts().collect()} == {(r.school_id, r.session_id) for r in found[1:]}
+
+
+def test_sessions_expire_and_late_closes_win(spark, scratch):
+    """Events made up for the test. A session expires when any other school's event is late enough."""
+    at = lambda hour: datetime(2025, 7, 14) + timedelta(hours=hour)
+    event = lambda school, session, kind, hour: (school, session, kind, 1 if kind == "open" else None, None, None, at(hour))
+    landing, out, ckpt = f"{scratch}/landing", f"{scratch}/spans", f"{scratch}/ckpt"
+
+    def after(*rows) -> dict:
+        spark.createDataFrame(rows, schemas.POLL_EVENTS).write.mode("append").parquet(landing)
+        spans = ST.session_spans(ST.file_stream(spark, landing, schemas.POLL_EVENTS))
+        # Every second batch is a base, so bases are read too.
+        drain(ST.to_changelog(spans, out, ckpt, keys=ST.SESSION_KEY, base_every=2))
+        found = ST.ended_sessions(read_latest(spark, out, spans.schema, ST.SESSION_KEY))
+        return {(r.school_id, r.session_id): (r.state, r.ended_at) for r in found.collect()}
+
+    assert after(event("a", 1, "open", 8), event("a", 2, "open", 9), event("b", 1, "vote", 10)) == {
+        ("a", 1): ("open", None), ("a", 2): ("open", None)
+    }
+    assert after(event("b", 1, "vote", 20)) == {("a", 1): ("expired", at(20)), ("a", 2): ("open", None)}
+    assert after(event("a", 1, "close", 9), event("a", 1, "vote", 19)) == {("a", 1): ("closed", at(9)), ("a", 2): ("open", None)}
+    assert after(event("a", 2, "discard", 30), event("a", 2, "close", 31)) == {("a", 1): ("closed", at(9)), ("a", 2): ("discarded", at(31))}
