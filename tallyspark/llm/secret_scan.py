@@ -3,7 +3,10 @@
 A worklist starts with the text itself. Each layer is scanned; then its URL and
 Unicode escapes are replaced (one new layer), and each base64 run or escaped
 byte string that holds text, or a compressed stream of text, gives a layer of
-its own. Lines of wrapped base64 are also decoded together. That goes on until no layer gives a new one. A layer equal to one it
+its own. Lines of wrapped base64 are also decoded together. A payload can touch
+characters that look like base64 too, as in a path; unless a run is clean text,
+it is decoded at all four alignments, and layers that may hold something are
+kept. That goes on until no layer gives a new one. A layer equal to one it
 came from is not opened again, so self-containing archives end. Findings in
 inner layers are mapped to the part of the original text they came from. A
 layer can be reached before and after the escapes around it are replaced; it is
@@ -46,6 +49,11 @@ BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
 NEXT_LINE = re.compile(r"\r?\n[\x20\t]*([A-Za-z0-9+/_-]+)(={0,2})")
 #: Where no finding, escape or base64 run goes on: after a character that none of them has, or between two plain words.
 BREAK = re.compile(r"""[^A-Za-z0-9+/_.=\-"'\x20:%\\&#;\r\n\t]|[A-Za-z0-9]\x20(?=[A-Za-z0-9])|\n(?=\n)""")
+VISIBLE = re.compile(r"[!-~]")
+#: How gzip, zlib, bzip2 and xz streams begin.
+STREAM = re.compile(rb"\x1f\x8b\x08|\x78[\x01\x5e\x9c\xda]|BZh[1-9]|\xfd7zXZ\0")
+#: Memory that an xz stream may ask for; larger ones are reported as unopened.
+MAX_DICTIONARY = 128 << 20
 #: Bytes of a compressed stream that are expanded at a time.
 MAX_EXPANDED = 64 << 20
 
@@ -96,22 +104,37 @@ def scan(text: str) -> list[tuple[str, int, int]]:
     return found + [("hex", *m.span()) for m in HEX.finditer(text)]
 
 
-def _texts(chunks: Iterator[bytes]) -> Iterator[str]:
-    """The text in a stream of bytes; a ValueError if it is not text."""
-    decoder = codecs.getincrementaldecoder("utf-8")()
+def _texts(chunks: Iterator[bytes], errors: str = "strict") -> Iterator[str]:
+    """The text in a stream of bytes, without NULs, so that wide characters read like plain ones; a ValueError if it is not text."""
+    decoder = codecs.getincrementaldecoder("utf-8")(errors)
     for chunk in chunks:
-        text = decoder.decode(chunk)
-        if not (text.isprintable() or all(c.isprintable() or c.isspace() for c in text)):
-            raise ValueError("not text")
-        yield text
-    decoder.decode(b"", True)
+        yield decoder.decode(chunk).replace("\0", "")
+    yield decoder.decode(b"", True)
 
 
 def _is_text(chunks: Iterator[bytes]) -> bool:
+    """Whether bytes are UTF-8 with anything visible in it."""
+    visible = False
     try:
-        return sum(map(len, _texts(chunks))) > 0
+        for text in _texts(chunks):
+            visible = visible or VISIBLE.search(text) is not None
     except ValueError:
         return False
+    return visible
+
+
+def _is_clean(raw: bytes | None) -> bool:
+    """Whether bytes are printable text and nothing else."""
+    try:
+        text = (raw or b"").decode()
+    except UnicodeDecodeError:
+        return False
+    return bool(text) and (text.isprintable() or all(c.isprintable() or c.isspace() for c in text))
+
+
+def _may_hold(text: str) -> bool:
+    """Whether there is anything to report or to decode in a text."""
+    return bool(scan(text) or BASE64.search(text) or ESCAPES.search(text))
 
 
 def _pieces(texts: Iterator[str], size: int) -> Iterator[str]:
@@ -138,7 +161,7 @@ def _opener(raw: bytes):
         return zlib.decompressobj(47)
     if raw[:3] == b"BZh":
         return bz2.BZ2Decompressor()
-    return lzma.LZMADecompressor() if raw[:6] == b"\xfd7zXZ\x00" else None
+    return lzma.LZMADecompressor(memlimit=MAX_DICTIONARY) if raw[:6] == b"\xfd7zXZ\x00" else None
 
 
 def _expand(chunks: Iterator[bytes], size: int) -> Iterator[bytes]:
@@ -221,14 +244,20 @@ class Unwrapper:
             yield layer
             work.append(self._inner(layer))
 
-    def _blob(self, layer: Layer, raw: bytes, start: int, end: int):
-        """Layers for readable bytes found at ``start:end``, through any compression around them."""
+    def _blob(self, layer: Layer, raw: bytes, start: int, end: int, loose: bool = False):
+        """Layers for readable bytes found at ``start:end``, through any compression around them.
+
+        Bytes that are no text are still searched if they come from a compressed stream, or if ``loose``.
+        """
         stream: Callable[[], Iterator[bytes]] = lambda: iter((raw,))
         seen = set()
         try:
             while not _is_text(stream()):
                 if _opener(next(stream(), b"")[:6]) is None:
                     self.unopened += bool(seen) and self._is_long(stream())
+                    if seen or loose:
+                        for text in filter(_may_hold, _pieces(_texts(stream(), "replace"), self.size)):
+                            yield Layer(text, layer, (0,), ((start, end),), (False,))
                     return
                 digest = hashlib.sha256()
                 for chunk in stream():
@@ -237,7 +266,8 @@ class Unwrapper:
                     return
                 seen.add(digest.digest())
                 stream = lambda outer=stream: _expand(outer(), self.size)
-        except (zlib.error, OSError, lzma.LZMAError):
+        except (zlib.error, OSError, lzma.LZMAError) as problem:
+            self.unopened += "limit" in str(problem)
             return
         for text in _pieces(_texts(stream()), self.size):
             yield Layer(text, layer, (0,), ((start, end),), (False,))
@@ -252,12 +282,35 @@ class Unwrapper:
             yield from self._escaped(layer)
         joined = 0
         for m in BASE64.finditer(text):
+            understood = False
             if (raw := _base64(m[0])) is not None:
-                yield from self._blob(layer, raw, *m.span())
+                for inner in self._blob(layer, raw, *m.span()):
+                    understood = understood or _is_clean(raw) or _opener(raw[:6]) is not None or _may_hold(inner.text)
+                    yield inner
+            if not understood:
+                yield from self._aligned(layer, m)
             if m.start() >= joined and len(lines := _wrapped(text, m)) > 1:
                 joined = lines[-1][0]
                 yield from self._joined(layer, lines)
 
+    def _aligned(self, layer: Layer, run: re.Match):
+        """Layers for what a base64 run holds at any of the four alignments, mapped to the characters that hold it."""
+        letters = run[0].rstrip("=")
+        for skipped in range(4):
+            length = len(letters) - skipped
+            raw = _base64(letters[skipped : skipped + length - (length % 4 == 1)])
+            start = run.start() + skipped
+            text = raw.decode("latin-1")
+            if _may_hold(text):
+                # Three bytes stand in four characters.
+                source = tuple((at, min(at + 4, run.end())) for at in range(start, start + length, 4))[: -(-len(raw) // 3)]
+                yield Layer(text, layer, tuple(range(0, len(raw), 3)), source, (False,) * len(source))
+            elif "\0" in text and _may_hold(wide := text.replace("\0", "")):
+                yield Layer(wide, layer, (0,), ((start, run.end()),), (False,))
+            for stream in STREAM.finditer(raw):
+                if skipped or stream.start():
+                    yield from self._blob(layer, raw[stream.start() :], start + stream.start() * 4 // 3, run.end())
+
     def _joined(self, layer: Layer, lines: list[tuple[int, int]]):
         """A layer for wrapped base64. A word on the line before or after it can look like a part of it."""
         for part in (lines, lines[:-1], lines[1:], lines[1:-1]):
@@ -286,7 +339,7 @@ class Unwrapper:
             try:
                 piece = raw.decode()
             except UnicodeDecodeError:
-                yield from self._blob(layer, raw, *m.span())
+                yield from self._blob(layer, raw, *m.span(), loose=True)
                 continue
             put(layer.text[at : m.start()], at, m.start(), True)
             put(piece, *m.span(), False)

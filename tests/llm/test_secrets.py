@@ -123,6 +123,41 @@ def test_all_members_of_a_stream_are_read():
         assert hidden(blob) == [("assign", blob)]
 
 
+def test_payloads_with_unprintable_characters():
+    """A byte-order mark, a joined emoji, a soft hyphen, a colour code, a NUL, a bad byte, and UTF-16."""
+    b64 = lambda raw: base64.b64encode(raw).decode()
+    for odd in ("\ufeff", "👩\u200d🔬", "\u00ad", "\x1b[31m", "\0", None):
+        raw = b"\xff\xfe " + SECRET.encode() if odd is None else f"{odd} {SECRET} {odd}".encode()
+        for packed in (raw, gzip.compress(raw), bz2.compress(raw), lzma.compress(raw)):
+            assert [k for k, _ in hidden(b64(packed))] == ["assign"], (odd, packed)
+    for raw in (SECRET.encode("utf-16"), SECRET.encode("utf-16-le"), SECRET.encode("utf-16-be")):
+        assert [k for k, _ in hidden(b64(raw))] == [k for k, _ in hidden(b64(gzip.compress(raw)))] == ["assign"]
+
+
+def test_payloads_that_touch_other_characters():
+    rng = random.Random(12)
+    for _ in range(40):
+        words = "".join(rng.choices("ghijk ", k=rng.randint(0, 9)))
+        for raw in (f"{words} {SECRET} {words}".encode(), gzip.compress(SECRET.encode()), bz2.compress(SECRET.encode()), lzma.compress(SECRET.encode())):
+            payload = base64.b64encode(raw).decode().rstrip("=")
+            for before, after in (("https://h.example/cb/", ""), ("a/", ""), ("id_", ""), ("", "/x"), ("x-", "/yz"), ("ab/cd/e/", "_")):
+                text = before + payload + after
+                found = [text[a:b] for k, a, b in secret_scan.find_secrets(text)[1] if k == "assign"]
+                assert found and all(f in text[max(len(before) - 4, 0) :] for f in found), text
+
+
+def test_greedy_xz_dictionary_is_reported():
+    filters = [{"id": lzma.FILTER_LZMA2, "dict_size": 512 << 20, "mode": lzma.MODE_FAST, "mf": lzma.MF_HC3, "nice_len": 8}]
+    header = lzma.compress(SECRET.encode(), filters=[{"id": lzma.FILTER_LZMA2, "dict_size": 4096}])
+    small = base64.b64encode(header).decode()
+    assert secret_scan.find_secrets(small)[2] == 0
+    try:
+        blob = base64.b64encode(lzma.compress(SECRET.encode(), filters=filters)).decode()
+    except MemoryError:
+        return
+    assert secret_scan.find_secrets(blob)[2] == 1
+
+
 def test_odd_rows(docs, no_docs, texts):
     got = {r.doc_id: r for r in secret_scan.secret_spans(docs).collect()}
     assert len(got) == len(texts)
