@@ -23,15 +23,13 @@ BUCKET_BITS = 18
 DIMENSIONS = 8
 #: Labelled documents to learn from, at most.
 TRAINING_DOCUMENTS = 3000
-EPOCHS = 4
+EPOCHS = 12
 RATE = 0.4
 SEED = 7
 #: Lengths of hashed runs, in bytes.
 RUNS = (3, 4)
 _PRIME = np.uint64(0x9E3779B97F4A7C15)
 _BASE = np.uint64(1099511628211)
-#: Bucket of a word that repeats the word before it.
-_REPEATED = 1
 
 
 def _bucket(hashed: np.ndarray) -> np.ndarray:
@@ -61,8 +59,7 @@ def features(text: bytes) -> np.ndarray:
         mixed ^= mixed >> np.uint64(29)
         words = np.add.reduceat(mixed * _BASE, starts)
         found.append(_bucket(words))
-        pairs = _bucket(words[:-1] * _BASE + words[1:])
-        found.append(np.where(words[:-1] == words[1:], _REPEATED, pairs))
+        found.append(_bucket(words[:-1] * _BASE + words[1:]))
     return np.concatenate(found)
 
 

@@ -49,6 +49,21 @@ def _ranked(query: np.ndarray, row: np.ndarray, score: np.ndarray, k: int) -> tu
     return query[first], row[first], score[first]
 
 
+def in_play(queries: np.ndarray, least: np.ndarray, sketches: list[np.ndarray], alive: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Rows that some query may still use, and by which, before the first resolution and after each.
+
+    A finer sketch is compared for those rows only.
+    """
+    some = np.flatnonzero(alive.any(axis=0))
+    alive = alive[:, some]
+    yield some, alive
+    for segments, sketch in zip(SEGMENTS, sketches, strict=True):
+        alive = alive & (segment_sketch(queries, segments) @ sketch[:, some] >= least[:, None])
+        left = alive.any(axis=0)
+        some, alive = some[left], alive[:, left]
+        yield some, alive
+
+
 def best_of_block(queries: np.ndarray, query_ids: np.ndarray, rows: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
     """Per query its k best rows of a block: query positions, row positions, scores. ``ids`` must rise."""
     sketches = [segment_sketch(rows, n).T for n in SEGMENTS]
@@ -66,13 +81,11 @@ def best_of_block(queries: np.ndarray, query_ids: np.ndarray, rows: np.ndarray,
             least = np.partition(scores, -k, axis=1)[:, -k]
         # Scores are whole numbers; the rest of the slack is for rounding in the bounds.
         slack = 0.5 + 1e-9 * np.sqrt((part * part).sum(axis=1)) * longest
-        alive = ids[None, :] != own[:, None]
-        for segments, sketch in zip(SEGMENTS, sketches, strict=True):
-            alive &= segment_sketch(part, segments) @ sketch >= (least - slack)[:, None]
-        # The survivors' exact scores; rows that no query of this part can use are left out of the product.
-        some = np.flatnonzero(alive.any(axis=0))
+        for some, alive in in_play(part, least - slack, sketches, ids[None, :] != own[:, None]):
+            pass
+        # The survivors' exact scores, computed as one block.
         exact = part @ rows[some].T
-        query, row = np.nonzero(alive[:, some] & (exact >= least[:, None]))
+        query, row = np.nonzero(alive & (exact >= least[:, None]))
         query, row, score = _ranked(query, some[row], exact[query, row], k)
         found.append((query + start, row, score))
     return tuple(np.concatenate(x) for x in zip(*found, strict=True))

@@ -76,3 +76,18 @@ def test_shards_of_repeated_ids_and_no_rows(spark, no_docs):
     assert len({r.shard for r in rows if r.doc_id == 5}) == 1
     assert sharding.assign_shards(no_docs).count() == 0
     assert [r.shard for r in sharding.assign_shards(df).collect()] == [""] * 5
+
+
+def test_finer_bounds_are_computed_for_fewer_rows():
+    """Vectors in far-apart groups: rows of other groups drop out at the coarser resolutions."""
+    rng = np.random.default_rng(3)
+    centres = np.repeat(np.eye(4) * 400, 8, axis=1)
+    rows = np.concatenate([np.round(c + rng.normal(0, 9, (200, 32))) for c in centres])
+    queries, least = rows[:20], np.partition(rows[:20] @ rows.T, -10, axis=1)[:, -10]
+    sketches = [topk.segment_sketch(rows, n).T for n in topk.SEGMENTS]
+    left = list(topk.in_play(queries, least - 0.5, sketches, np.ones((20, len(rows)), bool)))
+    sizes = [len(some) for some, _ in left]
+    assert sizes == sorted(sizes, reverse=True) and sizes[0] == 800 and sizes[2] <= 200
+    some, alive = left[-1]
+    useful = queries @ rows.T >= least[:, None]
+    assert alive[:, np.isin(some, np.flatnonzero(useful.any(0)))].sum() >= useful.sum()
