@@ -2,16 +2,18 @@
 
 A worklist starts with the text itself. Each layer is scanned; then its URL and
 Unicode escapes are replaced (one new layer), and each base64 run or escaped
-byte string that holds text, or a compressed stream of text, gives a layer of
-its own. Lines of wrapped base64 are also decoded together. A payload can touch
-characters that look like base64 too, as in a path; unless a run is clean text,
-it is decoded at all four alignments, and layers that may hold something are
-kept. That goes on until no layer gives a new one. A layer equal to one it
-came from is not opened again, so self-containing archives end. Findings in
-inner layers are mapped to the part of the original text they came from. A
-layer can be reached before and after the escapes around it are replaced; it is
-opened once for each part of the original text. Long compressed texts are read
-in pieces, cut where nothing that is searched for can lie across.
+byte string that holds text, or a compressed stream, gives a layer of its own.
+Lines of wrapped base64 are also decoded together. A payload can touch
+characters that look like base64 too, as in a path; a run that gives nothing as
+it stands is decoded at all four alignments, and what may hold a finding is
+kept, text or not. That goes on until no layer gives a new one.
+
+A layer equal to one it came from is not opened again, so self-containing
+archives end. Findings in inner layers are mapped to the part of the original
+text they came from. A layer can be reached before and after the escapes around
+it are replaced; it is opened once for each part of the original text. Long
+compressed texts are read in pieces, cut where nothing that is searched for can
+lie across.
 """
 
 from __future__ import annotations
