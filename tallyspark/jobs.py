@@ -23,7 +23,7 @@ from tallyspark.operators import sessions as S
 from tallyspark.operators import timelines as TL
 from tallyspark.operators import facts as FA
 from tallyspark.operators.ordering import display_order
-from tallyspark.plans import dashboard, extracts, incremental, moves, publishing
+from tallyspark.plans import dashboard, extracts, incremental, moves, publishing, summaries
 from tallyspark.functions.exprs import known_total
 from tallyspark.plans.storage import job_folder, run_folder
 from tallyspark.sources import legacy
@@ -536,6 +536,11 @@ def board_as_of(spark, data_dir):
     return TL.board_as_of(t.sessions, t.classes, t.votes)
 
 
+def range_sketches(spark, data_dir):
+    """Votes, rounds, voting classes and round sizes of the last 7, 30 and 365 days, from stored daily summaries."""
+    return summaries.range_sketches(spark, _t(spark, data_dir), run_folder(spark, "range_sketches"))
+
+
 def live_mood_alerts(spark, data_dir):
     """Sessions in which half of ten or more votes were bad at some moment, kept up to date from the event stream."""
     classes = read_table(spark, data_dir, "classes")
