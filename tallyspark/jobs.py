@@ -25,7 +25,7 @@ from tallyspark.operators import facts as FA
 from tallyspark.operators.ordering import display_order
 from tallyspark.plans import dashboard, extracts, incremental, moves, publishing, summaries
 from tallyspark.functions.exprs import known_total
-from tallyspark.plans.storage import job_folder, run_folder
+from tallyspark.plans.storage import cut_lineage, job_folder, run_folder
 from tallyspark.sources import legacy
 from tallyspark.sources.schemas import POLL_EVENTS, VOTES
 from tallyspark.sources.tables import PollTables, load_tables, read_table, stored_columns
@@ -288,11 +288,12 @@ def discard_sessions(spark, data_dir):
 
 def apply_session_requests(spark, data_dir):
     """The next sessions table after all session requests; writes sessions, then votes."""
-    t = _t(spark, data_dir)
+    t, folder = _t(spark, data_dir), run_folder(spark, "apply_session_requests")
     out = M.apply_session_requests(
-        t.sessions, t.classes, t.votes, read_table(spark, data_dir, "session_requests")
+        t.sessions, t.classes, t.votes, read_table(spark, data_dir, "session_requests"),
+        store=lambda judged: cut_lineage(spark, judged, f"{folder}/judged_opens"),
     )
-    return publishing.publish_outcome(spark, out, "sessions", run_folder(spark, "apply_session_requests"))
+    return publishing.publish_outcome(spark, out, "sessions", folder)
 
 
 def replay_request_log(spark, data_dir):

@@ -111,18 +111,20 @@ def tap_bursts(votes: DataFrame, sessions: DataFrame, max_gap: float = 2.5, min_
     count in ``session_votes`` only.
     """
     counted = sessions.where(not_discarded()).select(*SESSION_KEY)
+    # One shuffle by session serves both windows and the groups.
+    by_session = Window.partitionBy(*SESSION_KEY)
     by_label = Window.partitionBy(*SESSION_KEY, "vote").orderBy("voted_at")
     gap = F.make_dt_interval(secs=F.lit(max_gap))
     starts = F.col("voted_at") > F.lag("voted_at").over(by_label) + gap
-    runs = (
-        votes.where(F.col("voted_at").isNotNull())
-        .select(*SESSION_KEY, "vote", "voted_at")
+    return (
+        votes.select(*SESSION_KEY, "vote", "voted_at")
+        .join(counted, SESSION_KEY, "left_semi")
+        .withColumn("session_votes", F.count(F.lit(1)).over(by_session))
+        .where(F.col("voted_at").isNotNull())
         .withColumn("_starts", F.coalesce(starts, F.lit(False)).cast("int"))
         .withColumn("_run", F.sum("_starts").over(by_label))
-        .groupBy(*SESSION_KEY, "vote", "_run")
+        .groupBy(*SESSION_KEY, "vote", "_run", "session_votes")
         .agg(F.min("voted_at").alias("burst_start"), F.max("voted_at").alias("burst_end"), F.count(F.lit(1)).alias("taps"))
         .where(F.col("taps") >= min_taps)
-        .join(counted, SESSION_KEY, "left_semi")
+        .select(*SESSION_KEY, "vote", "burst_start", "burst_end", "taps", "session_votes")
     )
-    totals = votes.groupBy(*SESSION_KEY).agg(F.count(F.lit(1)).alias("session_votes"))
-    return runs.join(totals, SESSION_KEY).select(*SESSION_KEY, "vote", "burst_start", "burst_end", "taps", "session_votes")

@@ -59,3 +59,7 @@ def test_votes_are_aggregated_before_the_session_join(spark, small_dir):
     text = df._jdf.queryExecution().optimizedPlan().toString()
     join_at = text.find("Join Inner")
     assert join_at > 0 and "Aggregate [school_id#" in text[join_at:]
+
+
+def test_tap_bursts_shuffle_votes_once(spark, small_dir):
+    assert plan(jobs.tap_bursts(spark, small_dir)).count("Exchange hashpartitioning") == 1
