@@ -11,6 +11,7 @@ index. Nothing depends on the order or number of tasks, so reruns agree.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
@@ -113,7 +114,7 @@ def plan_source(name: str | None, size: int, target: float, number: int, block_w
 
 
 def slots(spark, sources: list[Source], shard_slots: int = SHARD_SLOTS) -> DataFrame:
-    """All slots of the mix: shard, source number, block, and the words taken (null: the whole block)."""
+    """All slots of the mix: shard, slot, source number, block, and the words taken (null: the whole block)."""
     ends = np.cumsum([s.slots for s in sources])
     total = int(ends[-1]) if len(ends) else 0
     last = np.array([s.last_words for s in sources])
@@ -129,10 +130,10 @@ def slots(spark, sources: list[Source], shard_slots: int = SHARD_SLOTS) -> DataF
                 mine = number == n
                 block[mine] = permuted(own[mine] % sources[n].blocks, sources[n].blocks, n)
             part = own == np.array([s.slots - 1 for s in sources])[number]
-            arrays = [pa.array(slot // shard_slots), pa.array(number.astype(np.int32)), pa.array(block), pa.array(words, mask=~part)]
-            yield pa.RecordBatch.from_arrays(arrays, ["shard", "number", "block", "words"])
+            arrays = [pa.array(slot // shard_slots), pa.array(slot), pa.array(number.astype(np.int32)), pa.array(block), pa.array(words, mask=~part)]
+            yield pa.RecordBatch.from_arrays(arrays, ["shard", "slot", "number", "block", "words"])
 
-    return spark.range(total).mapInArrow(run, "shard long, number int, block long, words long")
+    return spark.range(total).mapInArrow(run, "shard long, slot long, number int, block long, words long")
 
 
 def mix(
@@ -143,9 +144,9 @@ def mix(
     """Per row: its id, size, source_size, target (both of its source), taken, and ``ranges``.
 
     Sizes are counts of words between ASCII white space; a null text has none.
-    ``ranges`` lists the taken stretches of the row's words: first, end (not
-    included), times. No row's words are taken more than ``most`` times,
-    rounded up. Rows that share an id are placed one after the other;
+    ``ranges`` lists the stretches of the row's words that the mix takes: the
+    output shard and slot that hold them, first, end (not included). No row's
+    words are taken more than ``most`` times, rounded up. Rows that share an id are placed one after the other;
     ``row_col``, a number that tells them apart, is returned as ``row`` if
     given. The sources, of which a weighted mix has few, are planned on the driver.
     """
@@ -172,7 +173,7 @@ def mix(
 
     named = spark.createDataFrame([(n, s.name, s.size, float(s.target)) for n, s in enumerate(sources)], "number int, name string, source_size long, target double")
     rows = sized.join(F.broadcast(named), F.col("source").eqNullSafe(F.col("name"))).drop("source", "name")
-    rows = rows.withColumn("stretch", F.pmod(F.xxhash64("id"), F.lit(stretches)))
+    rows = rows.withColumn("stretch", F.pmod(F.xxhash64("id", "size"), F.lit(stretches)))
     # A source's stream is made of stretches; places are counted within each, then shifted.
     before = Window.partitionBy("number", "stretch").orderBy("id", "size", "row").rowsBetween(Window.unboundedPreceding, -1)
     shift = Window.partitionBy("number").orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
@@ -188,45 +189,36 @@ def mix(
         "row", "number", "start", "size",
         F.explode(F.sequence(F.floor(F.col("start") / size), F.floor((F.col("start") + F.col("size") - 1) / size))).alias("block"),
     )
-    used = slots(spark, sources).groupBy("number", "block").agg(F.count_if(F.col("words").isNull()).alias("times"), F.max("words").alias("words"))
-    # The part of a block that lies in the row, in the row's words; ``cut`` is where a block taken in part ends.
+    # The part of a block that lies in the row, in the row's words; a source's last slot may take the block in part.
     first = F.greatest(F.col("block") * size - F.col("start"), F.lit(0))
-    end = F.least((F.col("block") + 1) * size - F.col("start"), F.col("size"))
-    cut = F.greatest(F.least(F.col("block") * size + F.coalesce("words", F.lit(0)) - F.col("start"), F.col("end")), F.col("first"))
-    pieces = parts.join(used, ["number", "block"]).withColumn("first", first).withColumn("end", end).withColumn("cut", cut)
-    piece = lambda a, b, n: F.struct(F.col(a).cast("long").alias("first"), F.col(b).cast("long").alias("end"), n.cast("long").alias("times"))
-    ranges = F.array(piece("first", "cut", F.col("times") + 1), piece("cut", "end", F.col("times")))
-    taken = pieces.select("row", F.filter(ranges, lambda r: (r["end"] > r["first"]) & (r["times"] > 0)).alias("ranges"))
-    taken = taken.groupBy("row").agg(F.array_sort(F.flatten(F.collect_list("ranges"))).alias("ranges"))
-    none = F.array().cast("array<struct<first:long,end:long,times:long>>")
+    end = F.least(F.col("block") * size + F.coalesce("words", size) - F.col("start"), F.col("size"))
+    piece = F.struct("shard", "slot", first.cast("long").alias("first"), end.cast("long").alias("end"))
+    pieces = parts.join(slots(spark, sources), ["number", "block"]).select("row", piece.alias("piece")).filter("piece.end > piece.first")
+    taken = pieces.groupBy("row").agg(F.array_sort(F.collect_list("piece")).alias("ranges"))
+    none = F.array().cast("array<struct<shard:long,slot:long,first:long,end:long>>")
     return placed.join(taken, "row", "left").withColumn("ranges", F.coalesce("ranges", none)).select(
         F.col("id").alias(id_col), "size", "source_size", "target",
-        F.aggregate("ranges", F.lit(0).cast("long"), lambda n, r: n + (r["end"] - r["first"]) * r["times"]).alias("taken"), "ranges",
+        F.aggregate("ranges", F.lit(0).cast("long"), lambda n, r: n + r["end"] - r["first"]).alias("taken"), "ranges",
         *(["row"] if row_col else []),
     )
 
 
-def taken_texts(text: str, ranges: list[tuple[int, int, int]]) -> list[str]:
-    """What a mix takes of a text, one string per pass; a text taken whole stays as it is."""
-    import re
-
+def stretch_texts(text: str, stretches: list[tuple[int, int]]) -> list[str]:
+    """The text of each stretch of words (first, end); one that covers all words is the text as it is."""
     words = [m.span() for m in re.finditer(r"[^\x20\x09-\x0D]+", text)]
-    found = []
-    for turn in range(max((n for _, _, n in ranges), default=0)):
-        joined: list[list[int]] = []
-        for first, end, times in ranges:
-            if times > turn:
-                if joined and joined[-1][1] == first:
-                    joined[-1][1] = end
-                else:
-                    joined.append([first, end])
-        whole = joined == [[0, len(words)]]
-        found.append(text if whole else "\n".join(text[words[a][0] : words[b - 1][1]] for a, b in joined))
-    return found
+    return [text if (first, end) == (0, len(words)) else text[words[first][0] : words[end - 1][1]] for first, end in stretches]
 
 
-def mixed_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", **options) -> DataFrame:
-    """The mix itself: the columns of ``docs``, a row for each pass over a document, with the text taken in it."""
+def mixed_documents(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", place_col: str | None = None, **options
+) -> DataFrame:
+    """The mix itself: the columns of ``docs``, a row for each stretch of a document that a block of the mix holds.
+
+    A document that ends in the next block gives a row in each. Rows of one
+    output shard lie in one partition, slot after slot, so a written mix can
+    be read shard by shard. ``place_col`` adds the stretch's shard, slot,
+    first word and end under that name; the texts of a slot in order are its block.
+    """
     stored, row = numbered(docs, "mix_rows")
     found = mix(stored, id_col, text_col, source_col, row_col=row, **options).select(F.col("row").alias(row), "ranges").filter(F.size("ranges") > 0)
 
@@ -234,7 +226,11 @@ def mixed_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     def cut(texts, ranges):
         import pandas as pd
 
-        return pd.Series([taken_texts(t or "", [(r["first"], r["end"], r["times"]) for r in rs]) for t, rs in zip(texts, ranges, strict=True)])
+        return pd.Series([stretch_texts(t or "", [(r["first"], r["end"]) for r in rs]) for t, rs in zip(texts, ranges, strict=True)])
 
-    taken = F.explode(cut(stored[text_col], found["ranges"])).alias(text_col)
-    return stored.join(found, row).select(*[taken if c == text_col else stored[c] for c in docs.columns])
+    others = F.struct(F.lit(0).alias(row), *[stored[c] for c in docs.columns if c != text_col])
+    parts = stored.join(found, row).select(others.alias("doc"), found["ranges"].alias("place"), cut(stored[text_col], found["ranges"]).alias("text"))
+    parts = parts.select("doc", F.explode(F.arrays_zip("place", "text")).alias("part")).select("doc", "part.place", "part.text")
+    parts = parts.repartition("place.shard").sortWithinPartitions("place.shard", "place.slot", "place.first")
+    columns = [(F.col("text") if c == text_col else F.col("doc").getField(c)).alias(c) for c in docs.columns]
+    return parts.select(*columns, *([F.col("place").alias(place_col)] if place_col else []))

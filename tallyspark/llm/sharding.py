@@ -65,15 +65,20 @@ def directory(sized: DataFrame, limit: int) -> DataFrame:
 def assign_shards(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", limit: int = SHARD_BYTES) -> DataFrame:
     """Per row: its id, text bytes, and its shard's name (hash bits), bytes and rows.
 
-    Every shard holds ``limit`` bytes of text at most, unless one id alone
-    holds more (a larger text, or a repeated or null id): rows of one id stay
-    together. A null text has no bytes. The first shard of a table that fits
+    Every shard holds ``limit`` bytes of text at most, unless a single text
+    is larger. Rows of one id stay together, unless the id is repeated or null
+    and its rows exceed the limit: those are spread. A null text has no bytes. The first shard of a table that fits
     one is named by the empty string.
     """
     spark = docs.sparkSession
     sized = docs.select(
         F.col(id_col).alias("id"), F.coalesce(F.octet_length(text_col), F.lit(0)).cast("long").alias("bytes"),
-        F.xxhash64(F.col(id_col)).alias("hash"),
+        F.xxhash64(F.col(id_col)).alias("own"), F.monotonically_increasing_id().alias("row"),
+    )
+    # At most one id for every ``limit`` bytes of the table.
+    large = sized.groupBy("own").agg(F.sum("bytes").alias("held"), F.count(F.lit(1)).alias("rows")).filter((F.col("held") > limit) & (F.col("rows") > 1))
+    sized = sized.join(large.select("own", F.lit(True).alias("spread")), "own", "left").select(
+        "id", "bytes", F.when(F.col("spread"), F.xxhash64("own", "row")).otherwise(F.col("own")).alias("hash")
     )
     sized = cut_lineage(spark, sized, run_folder(spark, "shard_sizes"))
     shards = directory(sized, limit)

@@ -138,6 +138,8 @@ _RUN = pa.schema([
 ])
 _RUN_DDL = ", ".join(f"{f.name} {'long' if f.type == pa.int64() else 'string'}" for f in _RUN)
 _ORDER = ["url_key", "captured_at", "page"]
+#: Captures that one task merges, roughly; a history has as many ranges as that takes.
+RANGE_CAPTURES = 200_000
 
 
 def _sorted_runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -206,7 +208,9 @@ def capture_history(spark: SparkSession, path: str, id_type: str = "long") -> Da
     """
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(path).select("path", "content")
     runs = cut_lineage(spark, files.mapInArrow(_sorted_runs, _RUN_DDL), run_folder(spark, "capture_runs"))
-    merged = runs.repartitionByRange(*_ORDER).mapInArrow(_merged, _RUN_DDL)
+    ranges = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-runs.count() // RANGE_CAPTURES))
+    # A record's own place comes last in the order, so that captures equal in all else can lie in several ranges.
+    merged = runs.repartitionByRange(ranges, *_ORDER, "archive", "record").mapInArrow(_merged, _RUN_DDL)
     return merged.select(
         F.col("page").cast(id_type).alias("page_id"), "payload_bytes", "payload_digest", "record_type",
         F.col("refers").cast(id_type).alias("refers_to"), "url_key", "url", "captured_at", "archive", "record",

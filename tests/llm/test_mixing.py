@@ -6,6 +6,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tallyspark.llm import mixing
 
@@ -33,7 +34,7 @@ def test_mix(docs, texts):
     for i, size, source_size, target, taken, ranges in rows:
         assert size == len((texts[i] or "").encode().split())
         assert taken <= 2 * size
-        assert taken == sum((b - a) * n for a, b, n in ranges)
+        assert taken == sum(b - a for _, _, a, b in ranges)
         sources.setdefault(None if i % 7 == 0 else i % 4, []).append((size, source_size, target, taken))
     targets = mixing.target_words({None if k is None else f"s{k}": sum(r[0] for r in v) for k, v in sources.items()})
     for k, v in sources.items():
@@ -59,6 +60,27 @@ def test_mixed_documents(docs, texts):
     assert got == taken
 
 
+def test_blocks_of_the_output_shards(docs, texts):
+    """The texts of a slot are one block of a source, in order, and each shard lies in one partition."""
+    found = mixing.mixed_documents(docs, place_col="place", block_words=64)
+    assert found.columns == [*docs.columns, "place"]
+    rows = found.withColumn("partition", F.spark_partition_id()).collect()
+    blocks, homes = {}, {}
+    for r in rows:
+        p = r.place
+        assert r.text.encode().split() == texts[r.doc_id].encode().split()[p.first : p.end]
+        blocks.setdefault((p.shard, p.slot), []).append(r)
+        homes.setdefault(p.shard, set()).add(r.partition)
+    assert all(len(h) == 1 for h in homes.values())
+    assert [p for p in blocks] == sorted(blocks, key=lambda p: (min(homes[p[0]]), p))
+    sizes = Counter()
+    for members in blocks.values():
+        assert len({r.source for r in members}) == 1
+        sizes[sum(r.place.end - r.place.first for r in members)] += 1
+    # All blocks are full but the last one of each source and the one that its last slot takes.
+    assert max(sizes) == 64 and len(sizes) <= 11 and sizes[64] > 0.9 * len(blocks)
+
+
 def test_mixed_documents_with_repeated_ids(spark):
     """Each row's own text is taken, at most twice."""
     rows = [(1, f"a{i} b{i} c{i}", "s") for i in range(20)] + [(None, f"n{i}", "s") for i in range(5)]

@@ -73,7 +73,9 @@ def test_shards_of_repeated_ids_and_no_rows(spark, no_docs):
     df = spark.createDataFrame([(None, "abc"), (None, "abc"), (5, "abcdef"), (5, "a"), (6, None)], "doc_id long, text string")
     rows = sharding.assign_shards(df, limit=4).collect()
     assert len(rows) == 5
-    assert len({r.shard for r in rows if r.doc_id == 5}) == 1
+    held = {r.shard: (r.shard_bytes, r.shard_rows) for r in rows}
+    assert all(size <= 4 or n == 1 for size, n in held.values())
+    assert len({r.shard for r in sharding.assign_shards(df, limit=7).collect() if r.doc_id == 5}) == 1
     assert sharding.assign_shards(no_docs).count() == 0
     assert [r.shard for r in sharding.assign_shards(df).collect()] == [""] * 5
 
