@@ -214,10 +214,11 @@ def mixed_documents(
 ) -> DataFrame:
     """The mix itself: the columns of ``docs``, a row for each stretch of a document that a block of the mix holds.
 
-    A document that ends in the next block gives a row in each. Rows of one
-    output shard lie in one partition, slot after slot, so a written mix can
-    be read shard by shard. ``place_col`` adds the stretch's shard, slot,
-    first word and end under that name; the texts of a slot in order are its block.
+    A document that ends in the next block gives a row in each. ``place_col``
+    adds the stretch's shard, slot, first word and end under that name, and
+    sorts the rows: those of one output shard then lie in one partition, slot
+    after slot, and the texts of a slot are its block. That shuffles the texts
+    once more, so it is left out unless asked for.
     """
     stored, row = numbered(docs, "mix_rows")
     found = mix(stored, id_col, text_col, source_col, row_col=row, **options).select(F.col("row").alias(row), "ranges").filter(F.size("ranges") > 0)
@@ -231,6 +232,7 @@ def mixed_documents(
     others = F.struct(F.lit(0).alias(row), *[stored[c] for c in docs.columns if c != text_col])
     parts = stored.join(found, row).select(others.alias("doc"), found["ranges"].alias("place"), cut(stored[text_col], found["ranges"]).alias("text"))
     parts = parts.select("doc", F.explode(F.arrays_zip("place", "text")).alias("part")).select("doc", "part.place", "part.text")
-    parts = parts.repartition("place.shard").sortWithinPartitions("place.shard", "place.slot", "place.first")
+    if place_col:
+        parts = parts.repartition("place.shard").sortWithinPartitions("place.shard", "place.slot", "place.first")
     columns = [(F.col("text") if c == text_col else F.col("doc").getField(c)).alias(c) for c in docs.columns]
     return parts.select(*columns, *([F.col("place").alias(place_col)] if place_col else []))
