@@ -365,6 +365,11 @@ def publish_school_extracts(spark, data_dir):
     return extracts.publish_school_extracts(spark, _t(spark, data_dir), run_folder(spark, "school_extracts"))
 
 
+def publish_open_data(spark, data_dir):
+    """Daily class results for outsiders, without groups of fewer than ten votes; written apart from all other tables."""
+    return extracts.publish_open_data(spark, _t(spark, data_dir), run_folder(spark, "open_data"))
+
+
 def incremental_daily_refresh(spark, data_dir):
     """Run the incremental refresh over the stored vote files (a first run processes them all)."""
     t = _t(spark, data_dir)

@@ -1,4 +1,4 @@
-"""Per-school extracts of the report facts, one folder per school."""
+"""Report data for others: each school's facts in a folder of its own, and daily results without small groups."""
 
 from __future__ import annotations
 
@@ -14,7 +14,10 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
-from tallyspark.operators.facts import vote_facts
+from tallyspark.functions.exprs import known_total
+from tallyspark.functions.labels import COUNT_COLUMNS
+from tallyspark.operators.facts import fact_counts, vote_facts
+from tallyspark.plans.storage import cut_lineage
 from tallyspark.sources.tables import PollTables
 
 FACTS = StructType(
@@ -69,3 +72,43 @@ def publish_school_extracts(spark: SparkSession, tables: PollTables, out_dir: st
         .groupBy("school_id")
         .agg(F.count(F.lit(1)).alias("fact_rows"))
     )
+
+
+def open_data(tables: PollTables, min_votes: int = 10) -> DataFrame:
+    """Per school, day and class name: label counts, with no row of fewer than ``min_votes`` votes.
+
+    Classes below that are counted together, with NULL as their name. If they
+    are still too few, the smallest other class of the day joins them, so that
+    no count can be found by subtraction; without one they are left out.
+    Votes without a time or with another label are not counted.
+    """
+    day = ["school_id", "date"]
+    groups = (
+        fact_counts(tables.votes, tables.sessions, tables.classes, {"date": F.to_date("voted_at")})
+        .where(F.col("date").isNotNull())
+        .groupBy(*day, "class_name")
+        .agg(*[F.sum(c).alias(c) for c in COUNT_COLUMNS])
+        .withColumn("total_votes", known_total())
+        .where(F.col("total_votes") > 0)
+    )
+    small = F.col("total_votes") < min_votes
+    # Every other class has enough votes by itself, so one of them is always enough.
+    days = groups.groupBy(*day).agg(
+        F.sum(F.when(small, F.col("total_votes"))).alias("small_votes"),
+        F.min(F.when(~small, F.struct("total_votes", "class_name"))).alias("smallest"),
+    )
+    joins = (F.col("small_votes") < min_votes) & F.col("class_name").eqNullSafe(F.col("smallest.class_name"))
+    return (
+        groups.join(days, day)
+        .withColumn("together", small | F.coalesce(joins, F.lit(False)))
+        .withColumn("class_name", F.when(~F.col("together"), F.col("class_name")))
+        .groupBy(*day, "class_name", "together")
+        .agg(F.count(F.lit(1)).alias("classes"), *[F.sum(c).alias(c) for c in [*COUNT_COLUMNS, "total_votes"]])
+        .where(F.col("total_votes") >= min_votes)
+        .drop("together")
+    )
+
+
+def publish_open_data(spark: SparkSession, tables: PollTables, out_dir: str) -> DataFrame:
+    """Write the open data to a new folder that holds nothing else; return it as written."""
+    return cut_lineage(spark, open_data(tables), out_dir)

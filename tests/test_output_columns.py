@@ -66,6 +66,7 @@ COLUMNS = {
     "phase_report": "school_id string, phase string, gut_count bigint, mittel_count bigint, schlecht_count bigint, total_votes bigint, pct_gut double, pct_schlecht double",
     "phase_vote_counts": "school_id string, phase string, vote string, vote_count bigint",
     "publish_school_extracts": "school_id string, fact_rows bigint",
+    "publish_open_data": "school_id string, date date, class_name string, classes bigint, gut_count bigint, mittel_count bigint, schlecht_count bigint, total_votes bigint",
     "range_sketches": "school_id string, start_date date, end_date date, votes bigint, rounds bigint, classes_estimate bigint, p50 bigint, p90 bigint",
     "replay_request_log": "school_id string, session_id bigint, class_id bigint, phase string, started_at timestamp_ntz, ended_at timestamp_ntz, is_discarded boolean",
     "rolling_week_share": "school_id string, date date, window_votes bigint, pct_gut double, pct_schlecht double",
