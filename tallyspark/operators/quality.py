@@ -12,7 +12,7 @@ from pyspark.sql.types import StringType
 
 from tallyspark.functions.exprs import is_open, not_discarded
 from tallyspark.functions.labels import PHASES, VOTE_LABELS
-from tallyspark.operators.facts import CLASS_KEY, SESSION_KEY
+from tallyspark.operators.facts import CLASS_KEY, SESSION_KEY, parted_by_session
 
 
 def data_quality_report(votes: DataFrame, sessions: DataFrame, classes: DataFrame) -> DataFrame:
@@ -31,7 +31,7 @@ def data_quality_report(votes: DataFrame, sessions: DataFrame, classes: DataFram
     )
     c = classes.select(*CLASS_KEY).distinct().withColumn("_class_found", F.lit(True))
     sessions_flagged = s.join(c, CLASS_KEY, "left")
-    joined = votes.join(sessions_flagged, SESSION_KEY, "left")
+    joined = parted_by_session(votes.select(*SESSION_KEY, "vote", "voted_at")).join(sessions_flagged, SESSION_KEY, "left")
     found = F.col("_session_found").isNotNull()
     return joined.groupBy("school_id").agg(
         F.count(F.lit(1)).alias("total_rows"),
@@ -117,7 +117,7 @@ def tap_bursts(votes: DataFrame, sessions: DataFrame, max_gap: float = 2.5, min_
     gap = F.make_dt_interval(secs=F.lit(max_gap))
     starts = F.col("voted_at") > F.lag("voted_at").over(by_label) + gap
     return (
-        votes.select(*SESSION_KEY, "vote", "voted_at")
+        parted_by_session(votes.select(*SESSION_KEY, "vote", "voted_at"), fitting_tasks=1)
         .join(counted, SESSION_KEY, "left_semi")
         .withColumn("session_votes", F.count(F.lit(1)).over(by_session))
         .where(F.col("voted_at").isNotNull())

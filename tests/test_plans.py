@@ -5,13 +5,14 @@ from __future__ import annotations
 import pytest
 
 from tallyspark import jobs
+from tallyspark.operators import facts
 
 
 def plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-# Read-only jobs: building their plan runs nothing.
+# Read-only jobs: building their plan runs nothing but a count of the votes.
 REPORTS = [
     "overall_kpis", "vote_facts", "closed_sessions", "active_sessions", "active_session_count",
     "session_vote_counts", "session_info", "class_status", "class_list", "orphan_sessions",
@@ -63,3 +64,14 @@ def test_votes_are_aggregated_before_the_session_join(spark, small_dir):
 
 def test_tap_bursts_shuffle_votes_once(spark, small_dir):
     assert plan(jobs.tap_bursts(spark, small_dir)).count("Exchange hashpartitioning") == 1
+
+
+@pytest.mark.parametrize("name", ["tap_bursts", "vote_facts", "data_quality_report"])
+def test_single_votes_are_sorted_in_more_parts_the_more_there_are(spark, small_dir, monkeypatch, name):
+    whole = getattr(jobs, name)(spark, small_dir)
+    monkeypatch.setattr(facts, "VOTES_PER_TASK", 5000)
+    parts = -(-spark.read.parquet(f"{small_dir}/votes.parquet").count() // 5000)
+    split = getattr(jobs, name)(spark, small_dir)
+    assert parts > 8
+    assert f", {parts}), REPARTITION_BY_NUM" in plan(split)
+    assert sorted(map(repr, split.collect())) == sorted(map(repr, whole.collect()))
