@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyspark.functions.exprs import label_counts, not_discarded, summed_counts
 from tallyspark.functions.labels import COUNT_COLUMNS, UNKNOWN_CLASS
-from tallyspark.operators.facts import CLASS_KEY, SESSION_KEY, fact_counts
+from tallyspark.operators.facts import CLASS_KEY, SESSION_KEY, fact_counts, parted_by_session
 
 
 def peak_open_sessions(sessions: DataFrame) -> DataFrame:
@@ -87,7 +87,8 @@ def board_as_of(
     shown = sessions.where(not_discarded()).withColumn("asked", asked).withColumn("times", open_at).where(F.size("times") > 0)
     stretch = F.array_min(F.filter("times", lambda t: t >= F.col("voted_at")))
     counts = (
-        votes.join(shown.select(*SESSION_KEY, "times"), SESSION_KEY)
+        parted_by_session(votes.select(*SESSION_KEY, "vote", "voted_at"))
+        .join(shown.select(*SESSION_KEY, "times"), SESSION_KEY)
         .withColumn("until", stretch)
         .where(F.col("until").isNotNull())
         .groupBy(*SESSION_KEY, "until")
