@@ -30,6 +30,7 @@ from tallyspark.operators.facts import (
     CLASS_KEY,
     SESSION_KEY,
     fact_counts,
+    parted_by_session,
     session_vote_totals,
     vote_facts,
 )
@@ -746,7 +747,8 @@ def late_vote_report(votes: DataFrame, sessions: DataFrame, classes: DataFrame)
         .drop("class_id")
     )
     late = (
-        votes.where(F.col("voted_at").isNotNull())
+        parted_by_session(votes.select(*SESSION_KEY, "voted_at"))
+        .where(F.col("voted_at").isNotNull())
         .join(ended, SESSION_KEY, "inner")
         .where(F.col("voted_at") > F.col("ended_at"))
     )

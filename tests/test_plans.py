@@ -66,7 +66,7 @@ def test_tap_bursts_shuffle_votes_once(spark, small_dir):
     assert plan(jobs.tap_bursts(spark, small_dir)).count("Exchange hashpartitioning") == 1
 
 
-@pytest.mark.parametrize("name", ["tap_bursts", "board_as_of", "vote_facts", "data_quality_report"])
+@pytest.mark.parametrize("name", ["tap_bursts", "board_as_of", "late_vote_report", "vote_facts", "data_quality_report"])
 def test_single_votes_are_sorted_in_more_parts_the_more_there_are(spark, small_dir, monkeypatch, name):
     whole = getattr(jobs, name)(spark, small_dir)
     monkeypatch.setattr(facts, "VOTES_PER_TASK", 5000)
