@@ -5,12 +5,14 @@ from __future__ import annotations
 import math
 import random
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tallyspark.llm import language_model as lm
+from tallyspark.plans.storage import shared_root
 
 
 @pytest.mark.parametrize("share", [lm.ARC_SHARE, 400])
@@ -100,3 +102,13 @@ def test_rows_that_share_an_id_are_scored_alone(spark):
 def test_no_rows_and_no_training(docs, no_docs):
     assert lm.score_texts(no_docs, F.lit(True)).count() == 0
     assert {r.n_known for r in lm.score_texts(docs, F.lit(False)).collect()} == {0}
+
+
+def test_stored_tables_stay_small(spark):
+    """Most word pairs occur once, and still take only a few bytes of the tables that a run stores."""
+    rng = random.Random(9)
+    texts = [(i, " ".join(f"word{int(rng.paretovariate(0.6)) % 20_000}" for _ in range(200))) for i in range(1000)]
+    files = lambda: {p: p.stat().st_size for p in Path(shared_root(spark).removeprefix("file:")).glob("language_model/**/*.parquet")}
+    before = files()
+    assert lm.score_texts(spark.createDataFrame(texts, "doc_id long, text string"), F.col("doc_id") % 10 != 0, share=1000).count() == 1000
+    assert 0 < sum(size for path, size in files().items() if path not in before) < 3 * 201_000
